@@ -39,10 +39,11 @@ def count_approx(
     if fraction >= 1.0:
         n = F.count(F.lit(1)).cast("double")
         return df.agg(n.alias("estimate"), n.alias("low"), n.alias("high"))
-    k = F.count_if(F.rand(seed) < F.lit(fraction)).cast("double")
-    p = F.lit(float(fraction))
+    flagged = df.select((F.rand(seed) < F.lit(fraction)).alias("_kept"))
+    counted = flagged.agg(F.count_if("_kept").cast("double").alias("k"))
+    k, p = F.col("k"), F.lit(float(fraction))
     half = F.lit(z) * F.sqrt(k * (F.lit(1.0) - p)) / p
-    return df.agg((k / p).alias("estimate"), (k / p - half).alias("low"), (k / p + half).alias("high"))
+    return counted.select((k / p).alias("estimate"), (k / p - half).alias("low"), (k / p + half).alias("high"))
 
 
 def count_matching(df: DataFrame, predicate: Column, name: str = "n") -> DataFrame:
