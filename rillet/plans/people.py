@@ -22,6 +22,7 @@ from rillet.sources.people import (
     write_quarantine,
 )
 from rillet.sources.sinks import write_json_lines
+from rillet.sources.text import infer_json_columns
 
 
 def accepted_json_people(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,6 +73,11 @@ WHERE loves_pandas
 """
 
 
+def people_json_infer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All JSON person lines as a table with columns and types inferred from the lines."""
+    return infer_json_columns(read_table(spark, tables_dir, "person_json"), "line")
+
+
 def people_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One sentence per accepted JSON person saying whether they love pandas."""
     people = accepted_json_people(spark, tables_dir)

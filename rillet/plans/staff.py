@@ -188,7 +188,9 @@ def staff_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 STAFF_BY_AGE_BAND_SQL = """
 SELECT age > 25 AS over_25, count(*)::BIGINT AS n,
-       list({'name': name, 'age': age, 'department_id': department_id, 'salary': salary, 'batch': batch}) AS rows
+       list({'name': name, 'age': age, 'department_id': department_id, 'salary': salary, 'batch': batch}
+            ORDER BY name NULLS FIRST, age NULLS FIRST, department_id NULLS FIRST, salary NULLS FIRST,
+                     batch NULLS FIRST) AS rows
 FROM staff GROUP BY age > 25
 """
 

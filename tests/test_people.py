@@ -85,3 +85,16 @@ def test_parse_people_text_rules(spark):
     accepted, _ = parse_people_text(df)
     got = {r.line_no: (r.name, r.loves_pandas) for r in accepted.collect()}
     assert got == {i: e for i, (_, e) in enumerate(TEXT_LINES) if e is not None}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_people_json_infer(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    df = people.people_json_infer(spark, tables_dir)
+    assert {"name", "lovesPandas", "_corrupt_record"} <= set(df.columns)
+    n_nonblank = duck_for(tables_dir).execute(
+        "SELECT count(*) FROM person_json WHERE NOT regexp_matches(line, '^[\\x00-\\x20]*$')"
+    ).fetchone()[0]
+    assert df.count() == n_nonblank
+    accepted = duck_rows(duck_for(tables_dir), "SELECT count(*) FROM person_json WHERE json_valid(line) AND json_type(line) = 'OBJECT'")
+    assert df.where("_corrupt_record IS NULL").count() == accepted[0][0]
