@@ -23,6 +23,10 @@ NUMBER_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # Characters at or below U+0020, which java.lang.String.trim removes.
 CONTROL_OR_SPACE = r"[\x00-\x20]"
 
+# The same two character sets spelled out, for Spark's non-regex trims.
+_WHITESPACE_CHARS = " \t\n\x0b\f\r"
+_CONTROL_OR_SPACE_CHARS = "".join(chr(i) for i in range(0x21))
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -32,15 +36,20 @@ def _empty_strings() -> Column:
     return F.array().cast("array<string>")
 
 
-def split_like_java(c: Column | str, pattern: str) -> Column:
+def split_like_java(c: Column | str, pattern: str, separator_chars: str | None = None) -> Column:
     """Split on a regex the way ``String.split(pattern)`` does.
 
     ``""`` gives ``[""]``; a value made only of separators gives ``[]``;
     otherwise trailing separators are ignored and leading ones give a leading
-    empty token.
+    empty token. When every separator is a single character from
+    ``separator_chars``, trailing separators are removed with a plain trim
+    instead of a regular expression.
     """
     c = _col(c)
-    stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
+    if separator_chars is not None:
+        stripped = F.rtrim(c, F.lit(separator_chars))
+    else:
+        stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", _empty_strings())
@@ -50,12 +59,12 @@ def split_like_java(c: Column | str, pattern: str) -> Column:
 
 def split_on_space(c: Column | str) -> Column:
     """Tokens cut at every single U+0020 space (``split(" ")``)."""
-    return split_like_java(c, " ")
+    return split_like_java(c, " ", " ")
 
 
 def split_on_whitespace(c: Column | str) -> Column:
     """Tokens cut at runs of ASCII whitespace (``split("\\\\s+")``)."""
-    return split_like_java(c, ASCII_WHITESPACE + "+")
+    return split_like_java(c, ASCII_WHITESPACE + "+", _WHITESPACE_CHARS)
 
 
 def non_empty(tokens: Column) -> Column:
@@ -88,12 +97,12 @@ def is_blank(c: Column | str) -> Column:
 
     This is ``String.trim().isEmpty``; Spark's ``trim`` only removes spaces.
     """
-    return _col(c).rlike(f"^{CONTROL_OR_SPACE}*\\z")
+    return F.ltrim(_col(c), F.lit(_CONTROL_OR_SPACE_CHARS)) == ""
 
 
 def strip_control(c: Column | str) -> Column:
     """Remove characters at or below U+0020 from both ends (``String.trim``)."""
-    return F.regexp_replace(_col(c), f"^{CONTROL_OR_SPACE}+|{CONTROL_OR_SPACE}+\\z", "")
+    return F.trim(_col(c), F.lit(_CONTROL_OR_SPACE_CHARS))
 
 
 def is_alphanumeric(c: Column | str) -> Column:
@@ -131,4 +140,4 @@ def key_by_first_token(c: Column | str) -> Column:
 
     An empty value, or one that starts with whitespace, gives ``""``.
     """
-    return F.regexp_extract(_col(c), f"^((?:(?!{ASCII_WHITESPACE}).)*)", 1)
+    return F.regexp_extract(_col(c), r"^[^ \t\n\x0B\f\r]*", 0)
