@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rillet.functions.text import is_number, strip_control, to_number
 from rillet.session import fresh_dir, read_table
 from rillet.sources.csv import csv_fields, csv_records, read_csv
-from rillet.sources.people import write_quarantine
+from rillet.sources.sinks import write_with_quarantine
 
 CAR_COLUMNS = ["mpg", "cyl", "disp", "hp", "drat", "wt", "qsec", "vs", "am", "gear", "carb"]
 CAR_TEXT_SCHEMA = ", ".join(f"{c} string" for c in CAR_COLUMNS)
@@ -29,14 +29,14 @@ CAR_TEXT_SCHEMA = ", ".join(f"{c} string" for c in CAR_COLUMNS)
 # ---------------------------------------------------------------- whole files
 
 
-def parse_car_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed car records from whole CSV files ``(path, content)``.
+def flag_car_records(files: DataFrame) -> DataFrame:
+    """Car records from whole CSV files ``(path, content)``, each flagged.
 
     Every file's first record is dropped, header or not. A remaining record
-    is valid when it has at least eleven fields and every field, stripped of
-    control characters and spaces, is a number. Returns ``(valid, rejected)``:
-    valid rows are ``path, record_no`` and the eleven doubles; rejected rows
-    ``path, record_no, record`` (the record text).
+    is accepted when it has at least eleven fields and every field, stripped
+    of control characters and spaces, is a number. Rows carry ``path`` and
+    ``record_no``; accepted rows the eleven doubles, rejected rows the
+    record text in ``record``.
     """
     records = files.select("path", F.posexplode(csv_records("content")).alias("pos", "record")).where("pos > 0")
     fields = F.transform(csv_fields("record"), strip_control)
@@ -45,21 +45,34 @@ def parse_car_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         (F.col("pos") + 1).cast("bigint").alias("record_no"),
         "record",
         fields.alias("_f"),
-    ).withColumn("_ok", (F.size("_f") >= 11) & F.forall("_f", is_number))
-    valid = checked.where("_ok").select(
+    ).withColumn("accepted", (F.size("_f") >= 11) & F.forall("_f", is_number))
+    ok = F.col("accepted")
+    return checked.select(
         "path",
         "record_no",
-        *[F.get(F.col("_f"), i).cast("double").alias(name) for i, name in enumerate(CAR_COLUMNS)],
+        *[F.when(ok, F.get(F.col("_f"), i).cast("double")).alias(name) for i, name in enumerate(CAR_COLUMNS)],
+        F.when(~ok, F.col("record")).alias("record"),
+        "accepted",
     )
-    rejected = checked.where(~F.col("_ok")).select("path", "record_no", "record")
+
+
+def parse_car_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(valid, rejected)`` car records; see :func:`flag_car_records`."""
+    flagged = flag_car_records(files)
+    valid = flagged.where("accepted").select("path", "record_no", *CAR_COLUMNS)
+    rejected = flagged.where(~F.col("accepted")).select("path", "record_no", "record")
     return valid, rejected
 
 
 def car_records_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed car records from every car file; bad records quarantined."""
-    valid, rejected = parse_car_records(read_table(spark, tables_dir, "car_files").select("path", "content"))
-    write_quarantine(rejected, f"{fresh_dir(spark, 'car_records_load')}/rejects")
-    return valid
+    """Typed car records from every car file; bad records quarantined.
+
+    Files are parsed once; valid and rejected records are written together,
+    rejects with their text in ``accepted=false``.
+    """
+    flagged = flag_car_records(read_table(spark, tables_dir, "car_files").select("path", "content"))
+    valid, _ = write_with_quarantine(flagged, f"{fresh_dir(spark, 'car_records_load')}/parsed")
+    return valid.select("path", "record_no", *CAR_COLUMNS)
 
 
 # ---------------------------------------------------------------- CSV reader

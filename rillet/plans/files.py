@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.text import is_alphanumeric, is_number, line_tokens, non_empty, split_on_space, strip_control
 from rillet.session import fresh_dir, read_table
-from rillet.sources.people import write_quarantine
+from rillet.sources.sinks import write_with_quarantine
 
 _WS = r"[ \t\n\x0B\f\r]"
 # DuckDB spelling of the per-line whitespace tokens of a whole file.
@@ -88,31 +88,44 @@ GROUP BY 1, 2
 # ---------------------------------------------------------------- sales
 
 
-def parse_amount_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split sales files into parsed files and rejected ones.
+def flag_amount_files(files: DataFrame) -> DataFrame:
+    """Parse sales files, flagging each as accepted or not.
 
     Tokens are cut at every single space, then stripped of control
-    characters and spaces at both ends; a file is valid when every token is
-    a number. Returns ``(valid, rejected)``: valid rows carry ``n_values``
-    and ``total``, rejected rows ``path`` and ``first_bad_token``.
+    characters and spaces at both ends; a file is accepted when every token
+    is a number. Accepted rows carry ``n_values`` and ``total``, rejected
+    rows ``first_bad_token``.
     """
     tokens = F.transform(split_on_space("content"), strip_control)
     parsed = files.select("path", tokens.alias("_t"))
-    bad = F.filter("_t", lambda t: ~is_number(t))
-    checked = parsed.withColumn("_bad", bad)
-    valid = checked.where(F.size("_bad") == 0).select(
+    checked = parsed.withColumn("_bad", F.filter("_t", lambda t: ~is_number(t)))
+    ok = F.size("_bad") == 0
+    total = F.aggregate(F.transform("_t", lambda t: t.cast("double")), F.lit(0.0), lambda a, x: a + x)
+    return checked.select(
         "path",
-        F.size("_t").cast("bigint").alias("n_values"),
-        F.aggregate(F.transform("_t", lambda t: t.cast("double")), F.lit(0.0), lambda a, x: a + x).alias("total"),
+        F.when(ok, F.size("_t").cast("bigint")).alias("n_values"),
+        F.when(ok, total).alias("total"),
+        F.when(~ok, F.get(F.col("_bad"), 0)).alias("first_bad_token"),
+        ok.alias("accepted"),
     )
-    rejected = checked.where(F.size("_bad") > 0).select("path", F.get(F.col("_bad"), 0).alias("first_bad_token"))
+
+
+def parse_amount_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(valid, rejected)`` sales files; see :func:`flag_amount_files`."""
+    flagged = flag_amount_files(files)
+    valid = flagged.where("accepted").select("path", "n_values", "total")
+    rejected = flagged.where(~F.col("accepted")).select("path", "first_bad_token")
     return valid, rejected
 
 
 def file_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean of the amounts of every valid sales file; invalid files quarantined."""
-    valid, rejected = parse_amount_files(read_table(spark, tables_dir, "sales_files"))
-    write_quarantine(rejected, f"{fresh_dir(spark, 'file_means')}/rejects")
+    """Mean of the amounts of every valid sales file; invalid files quarantined.
+
+    Files are parsed once and written together with their outcome; invalid
+    files keep their path and first bad token in ``accepted=false``.
+    """
+    flagged = flag_amount_files(read_table(spark, tables_dir, "sales_files"))
+    valid, _ = write_with_quarantine(flagged, f"{fresh_dir(spark, 'file_means')}/parsed")
     return valid.select("path", "n_values", (F.col("total") / F.col("n_values")).alias("mean"))
 
 

@@ -58,7 +58,7 @@ def pagerank_ranks(
     work_dir: str,
     iterations: int = 10,
     damping: float = 0.85,
-    checkpoint_every: int = 3,
+    checkpoint_every: int = 5,
 ) -> DataFrame:
     """Ranks after ``iterations`` rounds of ``rank = (1 - d) + d * received``.
 

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from rillet.session import fresh_dir, read_table
 from rillet.sources.people import (
+    flag_people_json,
+    flag_people_text,
     parse_people_json,
     parse_people_text,
     person_json_text,
-    write_quarantine,
 )
-from rillet.sources.sinks import write_json_lines
+from rillet.sources.sinks import write_json_lines, write_with_quarantine
 from rillet.sources.text import infer_json_columns
 
 
@@ -40,18 +41,25 @@ def accepted_text_people(spark: SparkSession, tables_dir: str) -> DataFrame:
 def json_filter_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Panda lovers re-rendered as compact JSON lines; bad lines quarantined.
 
-    Writes the JSON lines to ``<out>/json`` and the rejects to
-    ``<out>/rejects``, and returns the written lines with their location.
+    Each line is parsed once. Kept and rejected rows are written together,
+    partitioned by outcome, under ``<out>/parsed`` (rejects, with their
+    original text, in ``accepted=false``); the kept rows are then written as
+    JSON Lines to ``<out>/json`` and returned with their location.
     """
     lines = read_table(spark, tables_dir, "person_json").select("path", "line_no", "line")
-    accepted, rejected = parse_people_json(lines)
+    flagged = flag_people_json(lines)
     out = fresh_dir(spark, "json_filter_roundtrip")
-    write_quarantine(rejected, f"{out}/rejects")
-    kept = accepted.where("loves_pandas").select("path", "line_no", person_json_text("name", "loves_pandas").alias("json"))
-    kept.write.mode("overwrite").parquet(f"{out}/rows")
-    stored = spark.read.parquet(f"{out}/rows")
-    write_json_lines("json", stored, f"{out}/json")
-    return stored
+    accepted = F.col("accepted")
+    rows = flagged.where(~accepted | F.col("loves_pandas")).select(
+        "path",
+        "line_no",
+        F.when(~accepted, F.col("line")).alias("line"),
+        F.when(accepted, person_json_text("name", "loves_pandas")).alias("json"),
+        "accepted",
+    )
+    kept, _ = write_with_quarantine(rows, f"{out}/parsed")
+    write_json_lines("json", kept, f"{out}/json")
+    return kept.select("path", "line_no", "json")
 
 
 # DuckDB spelling of the acceptance rule, used by the reference SQL below.
@@ -107,13 +115,16 @@ DISTINCT_PEOPLE_SQL = f"SELECT DISTINCT name, loves_pandas FROM ({_JSON_ACCEPTED
 def people_text_load(spark: SparkSession, tables_dir: str, view_name: str = "people") -> DataFrame:
     """Typed people from text lines, served through a named SQL view.
 
-    Rejected lines go to a quarantine folder; the accepted records are
-    registered as the temporary view ``view_name`` and returned by a SQL
-    query over it.
+    Lines are parsed once; accepted and rejected rows are written together,
+    partitioned by outcome (rejects with their text in ``accepted=false``).
+    The accepted records are registered as the temporary view ``view_name``
+    and returned by a SQL query over it.
     """
     lines = read_table(spark, tables_dir, "person_text").select("path", "line_no", "line")
-    accepted, rejected = parse_people_text(lines)
-    write_quarantine(rejected, f"{fresh_dir(spark, 'people_text_load')}/rejects")
+    flagged = flag_people_text(lines).select(
+        "path", "line_no", F.when(~F.col("accepted"), F.col("line")).alias("line"), "name", "loves_pandas", "accepted"
+    )
+    accepted, _ = write_with_quarantine(flagged, f"{fresh_dir(spark, 'people_text_load')}/parsed")
     accepted.select("path", "line_no", "name", "loves_pandas").createOrReplaceTempView(view_name)
     return spark.sql(f"SELECT path, line_no, name, loves_pandas FROM {view_name}")
 

@@ -25,16 +25,16 @@ def _field_type(v: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
 
 
-def parse_people_json(lines: DataFrame, text: str = "line") -> tuple[DataFrame, DataFrame]:
-    """Parse JSON person lines into ``name string, loves_pandas boolean``.
-
-    A line is accepted when it is exactly one JSON object (surrounding
-    whitespace allowed) whose ``name`` is a string, null or absent and whose
-    ``lovesPandas`` is a boolean, null or absent; an absent or null flag means
-    false. Keys match case-sensitively and unknown keys are ignored.
-    Everything else (blank lines, invalid or truncated JSON, non-objects,
-    wrongly typed fields) is rejected. The other columns of ``lines`` are
-    kept on both outputs.
+def flag_people_json(lines: DataFrame, text: str = "line") -> DataFrame:
+    """Parse JSON person lines, flagging each row instead of splitting them.
+
+    Adds ``accepted`` and, for accepted rows, ``name string`` and
+    ``loves_pandas boolean``. A line is accepted when it is exactly one JSON
+    object (surrounding whitespace allowed) whose ``name`` is a string, null
+    or absent and whose ``lovesPandas`` is a boolean, null or absent; an
+    absent or null flag means false. Keys match case-sensitively and unknown
+    keys are ignored. Everything else (blank lines, invalid or truncated
+    JSON, non-objects, wrongly typed fields) is rejected.
     """
     v = F.try_parse_json(F.col(text))
     name_type = _field_type(v, "name")
@@ -42,17 +42,24 @@ def parse_people_json(lines: DataFrame, text: str = "line") -> tuple[DataFrame,
     is_object = F.schema_of_variant(v).startswith("OBJECT<") & F.col(text).rlike(f"}}{_JSON_SPACE}*\\z")
     name_ok = name_type.isNull() | name_type.isin("STRING", "VOID")
     flag_ok = flag_type.isNull() | flag_type.isin("BOOLEAN", "VOID")
-    parsed = lines.withColumn("_v", v).withColumn(
-        "_ok", F.coalesce(is_object & name_ok & flag_ok, F.lit(False))
-    )
-    keep = [c for c in lines.columns]
-    accepted = parsed.where("_ok").select(
-        *keep,
-        F.variant_get("_v", "$.name", "string").alias("name"),
-        F.coalesce(F.variant_get("_v", "$.lovesPandas", "boolean"), F.lit(False)).alias("loves_pandas"),
+    parsed = lines.withColumn("_v", v).withColumn("accepted", F.coalesce(is_object & name_ok & flag_ok, F.lit(False)))
+    return parsed.select(
+        *lines.columns,
+        "accepted",
+        F.when(F.col("accepted"), F.variant_get("_v", "$.name", "string")).alias("name"),
+        F.when(
+            F.col("accepted"), F.coalesce(F.variant_get("_v", "$.lovesPandas", "boolean"), F.lit(False))
+        ).alias("loves_pandas"),
     )
-    rejected = parsed.where(~F.col("_ok")).select(*keep)
-    return accepted, rejected
+
+
+def parse_people_json(lines: DataFrame, text: str = "line") -> tuple[DataFrame, DataFrame]:
+    """``(accepted, rejected)`` JSON person lines; see :func:`flag_people_json`.
+
+    Accepted rows gain ``name`` and ``loves_pandas``; both outputs keep the
+    columns of ``lines``.
+    """
+    return _split(flag_people_json(lines, text), lines.columns, ["name", "loves_pandas"])
 
 
 def person_json_text(name: Column | str, loves_pandas: Column | str) -> Column:
@@ -62,8 +69,8 @@ def person_json_text(name: Column | str, loves_pandas: Column | str) -> Column:
     return F.to_json(F.struct(n.alias("name"), f.alias("lovesPandas")), {"ignoreNullFields": "false"})
 
 
-def parse_people_text(lines: DataFrame, text: str = "line") -> tuple[DataFrame, DataFrame]:
-    """Parse ``name flag`` lines split on runs of ASCII whitespace.
+def flag_people_text(lines: DataFrame, text: str = "line") -> DataFrame:
+    """Parse ``name flag`` lines split on runs of ASCII whitespace, flagging each row.
 
     Accepted when there are at least two tokens and the second is ``true``
     or ``false`` in any ASCII case; further tokens are ignored. ``name`` is
@@ -71,18 +78,22 @@ def parse_people_text(lines: DataFrame, text: str = "line") -> tuple[DataFrame,
     """
     tokens = split_on_whitespace(F.col(text))
     parsed = lines.withColumn("_t", tokens).withColumn(
-        "_ok", F.coalesce((F.size("_t") >= 2) & is_boolean_text(F.get(F.col("_t"), 1)), F.lit(False))
+        "accepted", F.coalesce((F.size("_t") >= 2) & is_boolean_text(F.get(F.col("_t"), 1)), F.lit(False))
     )
-    keep = [c for c in lines.columns]
-    accepted = parsed.where("_ok").select(
-        *keep,
-        F.get(F.col("_t"), 0).alias("name"),
-        (F.lower(F.get(F.col("_t"), 1)) == "true").alias("loves_pandas"),
+    return parsed.select(
+        *lines.columns,
+        "accepted",
+        F.when(F.col("accepted"), F.get(F.col("_t"), 0)).alias("name"),
+        F.when(F.col("accepted"), F.lower(F.get(F.col("_t"), 1)) == "true").alias("loves_pandas"),
     )
-    rejected = parsed.where(~F.col("_ok")).select(*keep)
-    return accepted, rejected
 
 
-def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Store rejected input rows, with their location and original text."""
-    rejected.write.mode("overwrite").parquet(path)
+def parse_people_text(lines: DataFrame, text: str = "line") -> tuple[DataFrame, DataFrame]:
+    """``(accepted, rejected)`` text person lines; see :func:`flag_people_text`."""
+    return _split(flag_people_text(lines, text), lines.columns, ["name", "loves_pandas"])
+
+
+def _split(flagged: DataFrame, keep: list[str], parsed: list[str]) -> tuple[DataFrame, DataFrame]:
+    accepted = flagged.where("accepted").select(*keep, *parsed)
+    rejected = flagged.where(~F.col("accepted")).select(*keep)
+    return accepted, rejected

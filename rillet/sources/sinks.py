@@ -43,3 +43,19 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     spark = SparkSession.getActiveSession() or df.sparkSession
     return spark.read.parquet(path)
+
+
+def write_with_quarantine(flagged: DataFrame, path: str, flag: str = "accepted") -> tuple[DataFrame, DataFrame]:
+    """Write accepted and rejected rows in one pass and read both back.
+
+    ``flagged`` holds every input row with a boolean ``flag`` column. The rows
+    are written once, partitioned by the flag (``<path>/<flag>=true`` and
+    ``<path>/<flag>=false``), so the input is parsed a single time however
+    many outputs are read. Returns ``(accepted, rejected)`` over the written
+    table, without the flag column.
+    """
+    flagged.write.mode("overwrite").partitionBy(flag).parquet(path)
+    spark = flagged.sparkSession
+    stored = spark.read.schema(flagged.schema).parquet(path)
+    columns = [c for c in flagged.columns if c != flag]
+    return stored.where(F.col(flag)).select(*columns), stored.where(~F.col(flag)).select(*columns)

@@ -98,3 +98,18 @@ def test_people_json_infer(spark, request, which):
     assert df.count() == n_nonblank
     accepted = duck_rows(duck_for(tables_dir), "SELECT count(*) FROM person_json WHERE json_valid(line) AND json_type(line) = 'OBJECT'")
     assert df.where("_corrupt_record IS NULL").count() == accepted[0][0]
+
+
+def test_quarantine_keeps_rejected_text(spark):
+    from rillet.session import fresh_dir
+    from rillet.sources.people import flag_people_json
+    from rillet.sources.sinks import write_with_quarantine
+
+    # Made-up lines: one valid person, one truncated line and one blank line.
+    lines = spark.createDataFrame(
+        [("f", 1, '{"name": "A", "lovesPandas": true}'), ("f", 2, '{"name": "B", "lov'), ("f", 3, "  ")],
+        "path string, line_no long, line string",
+    )
+    accepted, rejected = write_with_quarantine(flag_people_json(lines), fresh_dir(spark, "test_quarantine"))
+    assert [(r.line_no, r.name, r.loves_pandas) for r in accepted.collect()] == [(1, "A", True)]
+    assert sorted((r.line_no, r.line) for r in rejected.collect()) == [(2, '{"name": "B", "lov'), (3, "  ")]
