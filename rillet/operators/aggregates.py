@@ -135,3 +135,15 @@ def ordered_concat(
     """
     entries = F.array_sort(F.collect_list(F.struct(*[F.col(o) for o in order], F.col(value).alias("_v"))))
     return df.groupBy(*keys).agg(F.array_join(F.transform(entries, lambda e: e["_v"]), separator).alias(name))
+
+
+def conform(df: DataFrame, schema: str) -> DataFrame:
+    """Name positional columns after a DDL schema and cast them to its types.
+
+    ``schema`` lists ``name type`` pairs in column order; casts are ANSI, so a
+    value that does not fit fails the job rather than turning NULL.
+    """
+    fields = [f.strip().split(" ", 1) for f in schema.split(",")]
+    if len(fields) != len(df.columns):
+        raise ValueError(f"schema has {len(fields)} fields, frame has {len(df.columns)} columns")
+    return df.select(*[F.col(c).cast(t.strip()).alias(n) for c, (n, t) in zip(df.columns, fields)])
