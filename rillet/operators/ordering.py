@@ -71,3 +71,18 @@ def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
     as a per-task top-n, so memory is bounded by ``n``.
     """
     return df.orderBy(F.rand(seed)).limit(n)
+
+
+def first_rows_by_file(lines: DataFrame, n: int, path: str = "path", line_no: str = "line_no") -> DataFrame:
+    """The first ``n`` rows ordered by ``(path, line_no)``, pruned by file first.
+
+    Per-file row counts give each file's starting offset in that order; only
+    files starting before row ``n`` can contribute, and there are at most
+    ``n`` of them, so that file list is a bounded broadcast. The top-n then
+    runs over those files' rows only instead of the whole table.
+    """
+    per_file = lines.groupBy(path).agg(F.count(F.lit(1)).alias("_n"))
+    running = F.sum("_n").over(Window.orderBy(path).rowsBetween(Window.unboundedPreceding, 0))
+    wanted = per_file.select(path, (running - F.col("_n")).alias("_start")).where(F.col("_start") < n).select(path)
+    candidates = lines.join(F.broadcast(wanted), path, "left_semi")
+    return candidates.orderBy(path, line_no).limit(n)

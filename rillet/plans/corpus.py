@@ -153,7 +153,9 @@ def write_tokens_with_audit(lines: DataFrame, out_dir: str) -> tuple[int, DataFr
     """Write every token of every non-blank line, one per text line, to ``out_dir/tokens``.
 
     The blank-line counter is an observed metric of that same write, so it
-    costs no second pass; it is also stored in ``out_dir/audit``. Returns the
+    costs no second pass; it is also stored in ``out_dir/audit``. The write
+    is a single result stage, and Spark applies a result task's metrics only
+    once per partition, so retried tasks do not inflate the count. Returns the
     blank count and the distinct tokens, read back from the written files
     (tokens never contain a line feed, so the text round trip is exact).
     """

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.text import first_char
-from rillet.operators.ordering import sample_exact, top_rows
+from rillet.operators.ordering import first_rows_by_file, sample_exact, top_rows
 from rillet.session import read_table
 
 
@@ -25,9 +25,10 @@ def _word_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 def initial_histogram(spark: SparkSession, tables_dir: str, n_lines: int = 150_000) -> DataFrame:
     """Words per first character among the first ``n_lines`` lines in file order.
 
-    Empty lines count toward ``n_lines`` but are not grouped.
+    Empty lines count toward ``n_lines`` but are not grouped. Files that
+    start after the first ``n_lines`` rows are pruned before the top-n.
     """
-    first = _word_list(spark, tables_dir).orderBy("path", "line_no").limit(n_lines)
+    first = first_rows_by_file(_word_list(spark, tables_dir), n_lines)
     return (
         first.where(F.col("value") != "")
         .groupBy(first_char("value").alias("initial"))

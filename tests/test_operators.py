@@ -177,3 +177,13 @@ def test_conform_and_pair_text(spark):
         conform(spark.createDataFrame([("x", "y")], "_1 string, _2 string"), "id int, name string").collect()
     pairs = spark.createDataFrame([("de", 21), ("", 5), ("a,b", 1)], "w string, n long")
     assert [r[0] for r in pairs.select(format_pair("w", "n")).collect()] == ["(de,21)", "(,5)", "(a,b,1)"]
+
+
+def test_first_rows_by_file_matches_plain_top_n(spark):
+    from rillet.operators.ordering import first_rows_by_file
+
+    rows = [(f"f{p}", i, f"w{p}-{i}") for p in (3, 1, 2) for i in range(1, 6 + p)]
+    df = spark.createDataFrame(rows, "path string, line_no long, value string").repartition(4)
+    for n in (1, 6, 7, 13, 100):
+        got = [tuple(r) for r in first_rows_by_file(df, n).collect()]
+        assert got == sorted(rows)[:n]
