@@ -14,7 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.text import is_alphanumeric, is_number, line_tokens, non_empty, split_on_space, strip_control
+from rillet.functions.text import (
+    is_alphanumeric,
+    is_number,
+    line_tokens,
+    non_empty,
+    split_on_space,
+    strip_control,
+    text_lines,
+)
 from rillet.session import fresh_dir, read_table
 from rillet.sources.sinks import write_with_quarantine
 
@@ -85,6 +93,31 @@ GROUP BY 1, 2
 """
 
 
+def mail_line_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per e-mail file, the length of each line in order, their number and total.
+
+    Lines split at LF, CRLF or a lone CR, with no extra line after a final
+    terminator; lengths are in code points.
+    """
+    mail = read_table(spark, tables_dir, "mail_files")
+    lengths = F.transform(text_lines("content"), lambda line: F.length(line))
+    return mail.select(
+        "path",
+        lengths.alias("lengths"),
+        F.size(lengths).cast("bigint").alias("n_lines"),
+        F.aggregate(lengths, F.lit(0).cast("bigint"), lambda acc, n: acc + n).alias("total_chars"),
+    )
+
+
+MAIL_LINE_LENGTHS_SQL = """
+SELECT path, list_transform(l, lambda x: length(x)::INTEGER) AS lengths, len(l)::BIGINT AS n_lines,
+       coalesce(list_sum(list_transform(l, lambda x: length(x))), 0)::BIGINT AS total_chars
+FROM (SELECT path, CASE WHEN content = '' THEN []::VARCHAR[]
+             ELSE regexp_split_to_array(regexp_replace(content, '(\\r\\n|\\r|\\n)$', ''), '\\r\\n|\\r|\\n') END AS l
+      FROM mail_files)
+"""
+
+
 # ---------------------------------------------------------------- sales
 
 

@@ -252,3 +252,29 @@ BUCKET_BY_HOST_SQL = f"""
 SELECT src, {_sql_host('src')} AS host, {_sql_bucket(_sql_host('src'), 4)} AS bucket
 FROM link_rows
 """
+
+
+def host_bucket_sizes(spark: SparkSession, tables_dir: str, n_buckets: int = 4) -> DataFrame:
+    """Rows, link targets and distinct source hosts in each host bucket.
+
+    Shows how evenly host bucketing spreads the adjacency rows. Hosts are
+    counted in two levels, first per ``(bucket, host)``, so a bucket holding
+    a very common host is still reduced in parallel.
+    """
+    links = with_host_bucket(_links(spark, tables_dir), "src", n_buckets)
+    per_host = links.groupBy("bucket", "host").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.coalesce(F.size("dsts"), F.lit(0))).alias("t")
+    )
+    return per_host.groupBy("bucket").agg(
+        F.sum("n").cast("bigint").alias("n_rows"),
+        F.sum("t").cast("bigint").alias("n_targets"),
+        F.count("host").alias("n_hosts"),
+    )
+
+
+HOST_BUCKET_SIZES_SQL = f"""
+SELECT bucket, count(*)::BIGINT AS n_rows, sum(coalesce(len(dsts), 0))::BIGINT AS n_targets,
+       count(DISTINCT host)::BIGINT AS n_hosts
+FROM (SELECT dsts, {_sql_host('src')} AS host, {_sql_bucket(_sql_host('src'), 4)} AS bucket FROM link_rows)
+GROUP BY bucket
+"""

@@ -97,3 +97,14 @@ SELECT n.value AS noun, v.value AS verb
 FROM (SELECT value FROM lexicon WHERE list_name = 'nouns') AS n
 CROSS JOIN (SELECT value FROM lexicon WHERE list_name = 'verbs') AS v
 """
+
+
+def lexicon_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each entry occurs in each lexicon list (repeated entries show up)."""
+    lexicon = read_table(spark, tables_dir, "lexicon")
+    return lexicon.groupBy("list_name", "value").agg(F.count(F.lit(1)).alias("count"))
+
+
+LEXICON_VALUE_COUNTS_SQL = """
+SELECT list_name, value, count(*)::BIGINT AS count FROM lexicon GROUP BY list_name, value
+"""

@@ -11,12 +11,14 @@ CASES = [
     (files.token_stats, files.TOKEN_STATS_SQL),
     (files.mail_word_counts, files.MAIL_WORD_COUNTS_SQL),
     (files.mail_word_count_by_label, files.MAIL_WORD_COUNT_BY_LABEL_SQL),
+    (files.mail_line_lengths, files.MAIL_LINE_LENGTHS_SQL),
     (files.file_means, files.FILE_MEANS_SQL),
     (files.sales_total_by_shop_month, files.SALES_TOTAL_BY_SHOP_MONTH_SQL),
     (wordlists.initial_histogram, wordlists.INITIAL_HISTOGRAM_SQL),
     (wordlists.take_first_words, wordlists.TAKE_FIRST_WORDS_SQL),
     (wordlists.verbs_starting_with_a, wordlists.VERBS_STARTING_WITH_A_SQL),
     (wordlists.noun_verb_pairs, wordlists.NOUN_VERB_PAIRS_SQL),
+    (wordlists.lexicon_value_counts, wordlists.LEXICON_VALUE_COUNTS_SQL),
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     (links.link_row_stats, links.LINK_ROW_STATS_SQL),
     (links.url_hosts, links.URL_HOSTS_SQL),
     (links.bucket_by_host, links.BUCKET_BY_HOST_SQL),
+    (links.host_bucket_sizes, links.HOST_BUCKET_SIZES_SQL),
 ]
 
 
