@@ -47,11 +47,11 @@ def part_profile(df: DataFrame, text: str, part: Column | None = None) -> DataFr
     give no row.
     """
     p = F.spark_partition_id() if part is None else part
-    tokens = split_on_whitespace(F.col(text))
-    token_chars = F.aggregate(tokens, F.lit(0).cast("bigint"), lambda acc, t: acc + F.length(t))
-    return df.groupBy(p.alias("part")).agg(
+    tokens = df.select(p.alias("part"), split_on_whitespace(F.col(text)).alias("_t"))
+    token_chars = F.aggregate("_t", F.lit(0).cast("bigint"), lambda acc, t: acc + F.length(t))
+    return tokens.groupBy("part").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.sum(F.size(tokens)).cast("bigint").alias("n_tokens"),
+        F.sum(F.size("_t")).cast("bigint").alias("n_tokens"),
         F.sum(token_chars).cast("bigint").alias("n_chars"),
     )
 

@@ -320,11 +320,11 @@ def line_lengths_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
         "path", "run", F.transform("lines", lambda s: F.length(s["value"])).alias("lengths")
     )
     files = runs.groupBy("path").agg(F.array_sort(F.collect_list(F.struct("run", "lengths"))).alias("runs"))
-    lengths = F.flatten(F.transform("runs", lambda r: r["lengths"]))
-    return files.select(
+    lengths = files.select("path", F.flatten(F.transform("runs", lambda r: r["lengths"])).alias("lengths"))
+    return lengths.select(
         "path",
-        lengths.alias("lengths"),
-        F.aggregate(lengths, F.lit(0).cast("bigint"), lambda acc, n: acc + n).alias("total_chars"),
+        "lengths",
+        F.aggregate("lengths", F.lit(0).cast("bigint"), lambda acc, n: acc + n).alias("total_chars"),
     )
 
 

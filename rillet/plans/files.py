@@ -43,11 +43,11 @@ _SQL_LINE_TOKENS = (
 def token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per e-mail file: whitespace tokens and purely alphanumeric tokens."""
     mail = read_table(spark, tables_dir, "mail_files")
-    tokens = line_tokens("content")
-    return mail.select(
+    tokens = mail.select("path", line_tokens("content").alias("t"))
+    return tokens.select(
         "path",
-        F.size(tokens).cast("bigint").alias("n_words"),
-        F.size(F.filter(tokens, is_alphanumeric)).cast("bigint").alias("n_alnum"),
+        F.size("t").cast("bigint").alias("n_words"),
+        F.size(F.filter("t", is_alphanumeric)).cast("bigint").alias("n_alnum"),
     )
 
 
@@ -100,12 +100,12 @@ def mail_line_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     terminator; lengths are in code points.
     """
     mail = read_table(spark, tables_dir, "mail_files")
-    lengths = F.transform(text_lines("content"), lambda line: F.length(line))
-    return mail.select(
+    lengths = mail.select("path", F.transform(text_lines("content"), lambda line: F.length(line)).alias("lengths"))
+    return lengths.select(
         "path",
-        lengths.alias("lengths"),
-        F.size(lengths).cast("bigint").alias("n_lines"),
-        F.aggregate(lengths, F.lit(0).cast("bigint"), lambda acc, n: acc + n).alias("total_chars"),
+        "lengths",
+        F.size("lengths").cast("bigint").alias("n_lines"),
+        F.aggregate("lengths", F.lit(0).cast("bigint"), lambda acc, n: acc + n).alias("total_chars"),
     )
 
 

@@ -9,8 +9,8 @@ collapsed once into weighted edges ``(src, dst, w)``, where ``w`` sums
 ``occurrences / row size`` over the source's rows. Because each round is
 linear in the sender's rank, this sends exactly what pairing every rank entry
 with every adjacency row would send, without producing those pairs. The
-edges are hash-partitioned by source and persisted, so each round shuffles
-only the rank table; sums per target are pre-aggregated in every map task,
+edges are hash-partitioned by source and persisted (a lost block is rebuilt
+from the source table), so each round shuffles only the rank table; sums per target are pre-aggregated in every map task,
 which absorbs hub pages. The ranks are written to shared storage every few
 rounds to keep the plan and the recovery lineage short.
 """
@@ -68,9 +68,7 @@ def pagerank_ranks(
     """
     spark = adjacency.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges_path = f"{work_dir}/edges"
-    weighted_edges(adjacency).write.mode("overwrite").parquet(edges_path)
-    edges = spark.read.parquet(edges_path).repartition(n_parts, "src").persist()
+    edges = weighted_edges(adjacency).repartition(n_parts, "src").persist()
     ranks = initial_ranks(adjacency)
     try:
         for i in range(1, iterations + 1):

@@ -36,14 +36,17 @@ def flag_people_json(lines: DataFrame, text: str = "line") -> DataFrame:
     keys are ignored. Everything else (blank lines, invalid or truncated
     JSON, non-objects, wrongly typed fields) is rejected.
     """
-    v = F.try_parse_json(F.col(text))
+    parsed = lines.select(*lines.columns, F.try_parse_json(F.col(text)).alias("_v"))
+    v = F.col("_v")
     name_type = _field_type(v, "name")
     flag_type = _field_type(v, "lovesPandas")
     is_object = F.schema_of_variant(v).startswith("OBJECT<") & F.col(text).rlike(f"}}{_JSON_SPACE}*\\z")
     name_ok = name_type.isNull() | name_type.isin("STRING", "VOID")
     flag_ok = flag_type.isNull() | flag_type.isin("BOOLEAN", "VOID")
-    parsed = lines.withColumn("_v", v).withColumn("accepted", F.coalesce(is_object & name_ok & flag_ok, F.lit(False)))
-    return parsed.select(
+    checked = parsed.select(
+        *lines.columns, "_v", F.coalesce(is_object & name_ok & flag_ok, F.lit(False)).alias("accepted")
+    )
+    return checked.select(
         *lines.columns,
         "accepted",
         F.when(F.col("accepted"), F.variant_get("_v", "$.name", "string")).alias("name"),
