@@ -10,9 +10,11 @@ collapsed once into weighted edges ``(src, dst, w)``, where ``w`` sums
 linear in the sender's rank, this sends exactly what pairing every rank entry
 with every adjacency row would send, without producing those pairs. The
 edges are hash-partitioned by source and persisted (a lost block is rebuilt
-from the source table), so each round shuffles only the rank table; sums per target are pre-aggregated in every map task,
-which absorbs hub pages. The ranks are written to shared storage every few
-rounds to keep the plan and the recovery lineage short.
+from the source table), so each round shuffles only the rank table. Sources
+with very many edges are split over several salted partitions, and sums
+per target are pre-aggregated in every map task, which absorbs hub targets.
+The ranks are written to shared storage every few rounds to keep the plan
+and the recovery lineage short.
 """
 
 from __future__ import annotations
@@ -53,27 +55,66 @@ def initial_ranks(adjacency: DataFrame) -> DataFrame:
     return rows.groupBy("src").agg(F.count(F.lit(1)).cast("double").alias("rank"))
 
 
+def split_hot_sources(edges: DataFrame, n_parts: int, edges_per_split: int | None = None) -> DataFrame:
+    """``(src, n_splits)`` for sources with more than ``edges_per_split`` edges.
+
+    By default a split holds ``total_edges / (4 * n_parts)`` edges, so at most
+    ``4 * n_parts`` sources can be hot whatever the size of the graph; that
+    bound is what lets the table be broadcast.
+    """
+    per_src = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_n"))
+    if edges_per_split is None:
+        total = per_src.agg(F.sum("_n")).first()[0] or 0
+        edges_per_split = max(1, total // (4 * n_parts))
+    return per_src.where(F.col("_n") > edges_per_split).select(
+        "src", F.ceil(F.col("_n") / F.lit(edges_per_split)).cast("int").alias("n_splits")
+    )
+
+
 def pagerank_ranks(
     adjacency: DataFrame,
     work_dir: str,
     iterations: int = 10,
     damping: float = 0.85,
     checkpoint_every: int = 5,
+    edges_per_split: int | None = None,
 ) -> DataFrame:
     """Ranks after ``iterations`` rounds of ``rank = (1 - d) + d * received``.
 
     Ranks start at 1.0 per adjacency row and are never normalised. A node that
     receives nothing in a round drops out; a node without adjacency rows
     keeps its rank but sends nothing. Returns ``(url, rank)``.
+
+    Sources with very many edges (hub pages) are salted: their edges are
+    spread over ``n_splits`` salts by target hash and their rank row is
+    repeated once per salt, so no join partition holds a whole hub.
     """
     spark = adjacency.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = weighted_edges(adjacency).repartition(n_parts, "src").persist()
+    edges = weighted_edges(adjacency).persist()
+    hot_table = split_hot_sources(edges, n_parts, edges_per_split).persist()
+    if hot_table.count() > 0:
+        hot = F.broadcast(hot_table)
+        salt = F.when(F.col("n_splits").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col("n_splits")))
+        salted = edges.join(hot, "src", "left").select("src", salt.cast("int").alias("salt"), "dst", "w")
+
+        def senders(ranks: DataFrame) -> DataFrame:
+            splits = F.coalesce(F.col("n_splits"), F.lit(1))
+            return ranks.join(hot, "src", "left").select(
+                "src", F.explode(F.sequence(F.lit(0), splits - 1)).alias("salt"), "rank"
+            )
+    else:
+        salted = edges.select("src", F.lit(0).alias("salt"), "dst", "w")
+
+        def senders(ranks: DataFrame) -> DataFrame:
+            return ranks.select("src", F.lit(0).alias("salt"), "rank")
+
+    salted = salted.repartition(n_parts, "src", "salt").persist()
     ranks = initial_ranks(adjacency)
     try:
         for i in range(1, iterations + 1):
             received = (
-                ranks.join(edges, "src")
+                senders(ranks).join(salted, ["src", "salt"])
                 .groupBy(F.col("dst").alias("src"))
                 .agg(F.sum(F.col("rank") * F.col("w")).alias("received"))
             )
@@ -81,6 +122,8 @@ def pagerank_ranks(
             if i % checkpoint_every == 0 or i == iterations:
                 ranks = materialize(ranks, f"{work_dir}/ranks_{i}")
     finally:
+        salted.unpersist()
+        hot_table.unpersist()
         edges.unpersist()
     return ranks.select(F.col("src").alias("url"), "rank")
 

@@ -62,6 +62,25 @@ def test_pagerank_small_graph(spark):
     assert sum(got.values()) == pytest.approx(18.467374, abs=1e-5)
 
 
+@pytest.mark.parametrize("edges_per_split", [1, 2])
+def test_pagerank_with_salted_hot_sources(spark, edges_per_split):
+    adjacency = spark.createDataFrame(SMALL_GRAPH, "src string, dsts array<string>")
+    work = fresh_dir(spark, "test_pagerank_salted")
+    got = dict(links.pagerank_ranks(adjacency, work, edges_per_split=edges_per_split).collect())
+    for url, rank in SMALL_GRAPH_RANKS.items():
+        assert got[url] == pytest.approx(rank, abs=1e-6)
+
+
+def test_hot_sources_are_bounded(spark):
+    edges = spark.createDataFrame(
+        [("hub", f"t{i}", 1.0) for i in range(100)] + [(f"s{i}", "hub", 1.0) for i in range(20)],
+        "src string, dst string, w double",
+    )
+    hot = {r.src: r.n_splits for r in links.split_hot_sources(edges, 4).collect()}
+    assert hot == {"hub": 15}
+    assert len(hot) <= 4 * 4
+
+
 def test_pagerank_drops_pages_that_receive_nothing(spark):
     adjacency = spark.createDataFrame(
         [("a", ["b"]), ("b", ["a", "b"]), ("c", ["a"]), ("d", []), ("e", None)], "src string, dsts array<string>"
