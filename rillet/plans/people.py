@@ -39,16 +39,21 @@ def accepted_text_people(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_filter_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Panda lovers re-rendered as compact JSON lines; bad lines quarantined.
+    """Panda lovers re-rendered as compact JSON lines; bad lines quarantined."""
+    lines = read_table(spark, tables_dir, "person_json").select("path", "line_no", "line")
+    return write_panda_lovers(lines, fresh_dir(spark, "json_filter_roundtrip"))
+
+
+def write_panda_lovers(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Keep panda lovers among JSON person lines and write them as JSON Lines.
 
     Each line is parsed once. Kept and rejected rows are written together,
-    partitioned by outcome, under ``<out>/parsed`` (rejects, with their
+    partitioned by outcome, under ``<out_dir>/parsed`` (rejects, with their
     original text, in ``accepted=false``); the kept rows are then written as
-    JSON Lines to ``<out>/json`` and returned with their location.
+    JSON Lines to ``<out_dir>/json``. Returns ``(path, line_no, json)`` of
+    the kept rows.
     """
-    lines = read_table(spark, tables_dir, "person_json").select("path", "line_no", "line")
     flagged = flag_people_json(lines)
-    out = fresh_dir(spark, "json_filter_roundtrip")
     accepted = F.col("accepted")
     rows = flagged.where(~accepted | F.col("loves_pandas")).select(
         "path",
@@ -57,8 +62,8 @@ def json_filter_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(accepted, person_json_text("name", "loves_pandas")).alias("json"),
         "accepted",
     )
-    kept, _ = write_with_quarantine(rows, f"{out}/parsed")
-    write_json_lines("json", kept, f"{out}/json")
+    kept, _ = write_with_quarantine(rows, f"{out_dir}/parsed")
+    write_json_lines("json", kept, f"{out_dir}/json")
     return kept.select("path", "line_no", "json")
 
 
@@ -159,7 +164,17 @@ SELECT 'text', path, line_no, name, loves_pandas FROM ({PEOPLE_TEXT_LOAD_SQL}) A
 def staff_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every staff record as one JSON line with nulls written out."""
     staff = read_table(spark, tables_dir, "staff").select("name", "age", "department_id", "salary", "batch")
-    rendered = staff.select(F.to_json(F.struct(*staff.columns), {"ignoreNullFields": "false"}).alias("json"))
-    out = fresh_dir(spark, "staff_to_json")
-    write_json_lines("json", rendered, out)
-    return spark.read.option("lineSep", "\n").text(out).select(F.col("value").alias("json"))
+    return write_records_as_json(staff, fresh_dir(spark, "staff_to_json"))
+
+
+def write_records_as_json(records: DataFrame, out_dir: str) -> DataFrame:
+    """Write every row as one JSON object per line, NULL fields written as null.
+
+    Returns the written lines as a ``json`` column, read back from the
+    folder; JSON escapes line breaks inside strings, so each object is one
+    line.
+    """
+    rendered = records.select(F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"}).alias("json"))
+    write_json_lines("json", rendered, out_dir)
+    spark = records.sparkSession
+    return spark.read.option("lineSep", "\n").text(out_dir).select(F.col("value").alias("json"))
