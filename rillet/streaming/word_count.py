@@ -11,6 +11,15 @@ batch is re-run after a failure, so a restart never double-counts. The
 current table keeps, for each word, the row of the latest epoch.
 Progress (source offsets, state and committed epochs) lives in the
 checkpoint folder, so a stopped query resumes where it left off.
+
+The running counts are keyed state with one entry per distinct word. For a
+vocabulary that outgrows executor memory, run the session with the RocksDB
+state store (``spark.sql.streaming.stateStore.providerClass`` set to
+``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``)
+before the query first starts; the choice is recorded in the checkpoint.
+The current-table read groups every epoch's changes by word; compact it by
+writing ``current_word_counts`` out as a new table when the epoch folders
+pile up.
 """
 
 from __future__ import annotations
