@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from rillet.functions.casts import strict_boolean, strict_double
 from rillet.functions.text import (

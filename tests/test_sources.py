@@ -7,7 +7,6 @@ import tempfile
 
 import pytest
 from conftest import duck_for
-from pyspark.sql import functions as F
 
 from rillet.plans import corpus, files, staff
 from rillet.session import fresh_dir
