@@ -7,6 +7,7 @@ external programs, never for what a built-in expression can do.
 
 from __future__ import annotations
 
+import os
 import subprocess
 import threading
 from collections.abc import Callable, Iterator, Sequence
@@ -14,6 +15,7 @@ from typing import Any
 
 import pandas as pd
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -88,17 +90,31 @@ def map_groups(
     return df.groupBy(*keys).applyInPandas(fn, schema)
 
 
-def pipe_through(df: DataFrame, text: str, command: Sequence[str]) -> DataFrame:
+def ship_script(spark, path: str) -> str:
+    """Send a script file to every executor; returns the name to pass as ``shipped``."""
+    spark.sparkContext.addFile(path)
+    return os.path.basename(path)
+
+
+def pipe_through(
+    df: DataFrame,
+    text: str,
+    command: Sequence[str],
+    shipped: str | None = None,
+) -> DataFrame:
     """Stream each partition's text lines through an external command.
 
     One process per partition reads one line per row on stdin; each line it
     prints becomes a row ``line``. The command is resolved on the executor
-    and a non-zero exit status fails the task. Values must not contain line
-    breaks, as the protocol is line based.
+    and a non-zero exit status fails the task. With ``shipped``, the name of
+    a file sent by :func:`ship_script`, its local path on the executor is
+    appended to the command (for example ``["sh"]`` or ``["Rscript"]``).
+    Values must not contain line breaks, as the protocol is line based.
     """
-    cmd = list(command)
+    base = list(command)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cmd = base + [SparkFiles.get(shipped)] if shipped is not None else base
         proc = subprocess.Popen(cmd, stdin=subprocess.PIPE, stdout=subprocess.PIPE)
 
         def feed() -> None:

@@ -81,3 +81,18 @@ def test_fold_by_key_matches_brute_force(spark):
         want[k] = (n + (v is not None), t + (v or 0.0))
     assert {r.k: (r.n, r.total) for r in got.collect()} == want
     assert len(pdf) == 200
+
+
+def test_pipe_through_a_shipped_script(spark, tmp_path):
+    from rillet.operators.extend import ship_script
+
+    # A made-up user script: prints each line upper-cased, and one extra
+    # line per partition so output may outnumber input.
+    script = tmp_path / "shout.sh"
+    script.write_text("tr '[:lower:]' '[:upper:]'\necho END\n")
+    name = ship_script(spark, str(script))
+    df = spark.createDataFrame([("ab",), ("c d",), ("",)], "value string").repartition(2)
+    got = sorted(r.line for r in pipe_through(df, "value", ["sh"], shipped=name).collect())
+    n_parts = df.rdd.getNumPartitions()
+    assert sorted(x for x in got if x != "END") == sorted(["AB", "C D", ""])
+    assert got.count("END") == n_parts
