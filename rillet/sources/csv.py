@@ -49,7 +49,7 @@ def read_csv(
     With ``header`` the first non-comment, non-blank record of every file is
     its header. ``multiline`` lets quoted fields hold line breaks; each file
     is then read whole by one task. Select every schema column when using
-    ``DROPMALFORMED``: with column pruning Spark judges field counts only
+    ``DROPMALFORMED``: with column pruning Spark checks field counts only
     over the columns a query reads.
     """
     reader = (
