@@ -1,9 +1,9 @@
 """Text Column expressions with JVM string semantics.
 
 Every function here returns a native Spark ``Column``; nothing leaves the JVM.
-The tokenisers reproduce ``java.lang.String.split`` as used by classic Spark
-word-count programs: leading and inner empty tokens are kept, trailing empty
-tokens are dropped, and an empty string yields one empty token. Spark's own
+The tokenisers reproduce ``java.lang.String.split``: leading and inner empty
+tokens are kept, trailing empty tokens are dropped, and an empty string
+yields one empty token. Spark's own
 ``split`` keeps trailing empties, so plain ``F.split`` would over-count.
 """
 

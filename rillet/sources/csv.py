@@ -1,9 +1,8 @@
 """CSV input: Spark's CSV reader with a chosen dialect, and CSV held in whole files.
 
 ``read_csv`` is the reader a user points at a folder of CSV files. Its
-defaults follow the classic CSV wrapper this library mirrors: no header, comma
-separator, double-quote quoting, UTF-8 and ``#`` comment lines. Each row
-carries the file it came from.
+defaults are no header, comma separator, double-quote quoting, UTF-8 and
+``#`` comment lines. Each row carries the file it came from.
 
 ``csv_records`` and ``csv_fields`` split CSV text that is already held as one
 value per file (a whole-file read) into records and fields with Java regular
