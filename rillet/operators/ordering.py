@@ -64,12 +64,18 @@ def sample_fraction(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
+def sample_exact(df: DataFrame, n: int, seed: int, key: Sequence[str] | None = None) -> DataFrame:
     """Exactly ``min(n, rows)`` distinct rows, uniformly, without replacement.
 
     Orders by a seeded random key and keeps the first ``n``, which Spark runs
-    as a per-task top-n, so memory is bounded by ``n``.
+    as a per-task top-n, so memory is bounded by ``n``. With ``key`` (columns
+    that identify a row) the random key is a seeded hash of them, so the same
+    seed draws the same rows however the table is split into partitions;
+    otherwise it is ``rand(seed)``, which depends on the split.
     """
+    if key:
+        ranks = [F.xxhash64(F.lit(seed), *[F.col(k) for k in key]), *[F.col(k) for k in key]]
+        return df.orderBy(*ranks).limit(n)
     return df.orderBy(F.rand(seed)).limit(n)
 
 

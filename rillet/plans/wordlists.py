@@ -57,8 +57,12 @@ FROM word_list ORDER BY path, line_no LIMIT 20
 
 
 def sample_words_exact(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 11) -> DataFrame:
-    """Exactly ``min(n, rows)`` word-list lines drawn uniformly without replacement."""
-    return sample_exact(_word_list(spark, tables_dir), n, seed)
+    """Exactly ``min(n, rows)`` word-list lines drawn uniformly without replacement.
+
+    Lines are identified by ``(path, line_no)``, so the draw depends only on
+    the seed and the table, not on how it is partitioned.
+    """
+    return sample_exact(_word_list(spark, tables_dir), n, seed, key=["path", "line_no"])
 
 
 def verbs_starting_with_a(spark: SparkSession, tables_dir: str) -> DataFrame:

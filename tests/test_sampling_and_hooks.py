@@ -29,6 +29,19 @@ def test_sample_words_exact(spark, sf001):
     assert sorted(map(tuple, rows)) == sorted(map(tuple, again))
 
 
+def test_keyed_exact_sample_ignores_partitioning(spark, sf001):
+    from rillet.operators.ordering import sample_exact
+
+    words = spark.read.parquet(f"{sf001}/word_list.parquet")
+    draws = [
+        sorted(map(tuple, sample_exact(words.repartition(n), 100, 5, key=["path", "line_no"]).collect()))
+        for n in (1, 7)
+    ]
+    assert draws[0] == draws[1] and len(draws[0]) == 100
+    other_seed = sorted(map(tuple, sample_exact(words, 100, 6, key=["path", "line_no"]).collect()))
+    assert other_seed != draws[0]
+
+
 def test_sample_words_exact_small_input(spark):
     df = spark.createDataFrame([("p", i, str(i)) for i in range(10)], "path string, line_no long, value string")
     from rillet.operators.ordering import sample_exact
