@@ -20,10 +20,8 @@ ASCII_WHITESPACE = r"[ \t\n\x0B\f\r]"
 # least one digit overall), optional exponent.
 NUMBER_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
-# Characters at or below U+0020, which java.lang.String.trim removes.
-CONTROL_OR_SPACE = r"[\x00-\x20]"
-
-# The same two character sets spelled out, for Spark's non-regex trims.
+# The ASCII whitespace characters above, and the characters at or below
+# U+0020 that java.lang.String.trim removes, for Spark's non-regex trims.
 _WHITESPACE_CHARS = " \t\n\x0b\f\r"
 _CONTROL_OR_SPACE_CHARS = "".join(chr(i) for i in range(0x21))
 
