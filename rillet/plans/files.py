@@ -203,3 +203,53 @@ SELECT split_part(path, '/', 3) AS shop, split_part(split_part(path, '/', 5), '_
 FROM ({_SQL_VALID_FILES}) AS v
 GROUP BY 1, 2
 """
+
+
+# Month names as they appear in sales file names, January first.
+MONTH_NAMES = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+
+
+def late_sales_files(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Sales files last modified more than ``days`` days after their month ended.
+
+    The month comes from the path (``sales/<region>/<shop>/<year>/<month>_<n>``).
+    Days are whole UTC days between the end of the month and the modification
+    instant, so the result does not depend on the session time zone. Files
+    whose path names no known month are left out.
+    """
+    sales = read_table(spark, tables_dir, "sales_files").select("path", "modified_at")
+    parts = F.split("path", "/")
+    month = F.substring_index(F.get(parts, 4), "_", 1)
+    month_no = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), month)
+    year = F.get(parts, 3).try_cast("int")
+    month_end = F.last_day(F.make_date(year, month_no.cast("int"), F.lit(1)))
+    modified_day = F.floor(F.unix_seconds("modified_at") / 86400)
+    dated = sales.select(
+        "path",
+        F.get(parts, 2).alias("shop"),
+        month.alias("month"),
+        (modified_day - F.unix_date(month_end)).cast("int").alias("days_late"),
+        month_no.alias("_m"),
+        year.alias("_y"),
+    )
+    return dated.where((F.col("_m") > 0) & F.col("_y").isNotNull() & (F.col("days_late") > days)).drop("_m", "_y")
+
+
+LATE_SALES_FILES_SQL = """
+SELECT path, shop, month, days_late
+FROM (
+    SELECT path, split_part(path, '/', 3) AS shop, split_part(split_part(path, '/', 5), '_', 1) AS month,
+           (floor(epoch(modified_at) / 86400)
+            - date_diff('day', DATE '1970-01-01',
+                        last_day(make_date(TRY_CAST(split_part(path, '/', 4) AS INTEGER),
+                                           list_position(['jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug',
+                                                          'sep', 'oct', 'nov', 'dec'],
+                                                         split_part(split_part(path, '/', 5), '_', 1)),
+                                           1))))::INTEGER AS days_late
+    FROM sales_files
+    WHERE list_position(['jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', 'sep', 'oct', 'nov', 'dec'],
+                        split_part(split_part(path, '/', 5), '_', 1)) IS NOT NULL
+      AND TRY_CAST(split_part(path, '/', 4) AS INTEGER) IS NOT NULL
+)
+WHERE days_late > 30
+"""

@@ -14,6 +14,7 @@ CASES = [
     (files.mail_line_lengths, files.MAIL_LINE_LENGTHS_SQL),
     (files.file_means, files.FILE_MEANS_SQL),
     (files.sales_total_by_shop_month, files.SALES_TOTAL_BY_SHOP_MONTH_SQL),
+    (files.late_sales_files, files.LATE_SALES_FILES_SQL),
     (wordlists.initial_histogram, wordlists.INITIAL_HISTOGRAM_SQL),
     (wordlists.take_first_words, wordlists.TAKE_FIRST_WORDS_SQL),
     (wordlists.verbs_starting_with_a, wordlists.VERBS_STARTING_WITH_A_SQL),
