@@ -62,10 +62,9 @@ def split_hot_sources(edges: DataFrame, n_parts: int, edges_per_split: int | Non
     ``4 * n_parts`` sources can be hot whatever the size of the graph; that
     bound is what lets the table be broadcast.
     """
-    per_src = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_n"))
     if edges_per_split is None:
-        total = per_src.agg(F.sum("_n")).first()[0] or 0
-        edges_per_split = max(1, total // (4 * n_parts))
+        edges_per_split = max(1, edges.count() // (4 * n_parts))
+    per_src = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_n"))
     return per_src.where(F.col("_n") > edges_per_split).select(
         "src", F.ceil(F.col("_n") / F.lit(edges_per_split)).cast("int").alias("n_splits")
     )
@@ -96,7 +95,8 @@ def pagerank_ranks(
     if hot_table.count() > 0:
         hot = F.broadcast(hot_table)
         salt = F.when(F.col("n_splits").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col("n_splits")))
-        salted = edges.join(hot, "src", "left").select("src", salt.cast("int").alias("salt"), "dst", "w")
+        sending = edges.join(hot, "src", "left").select("src", salt.cast("int").alias("salt"), "dst", "w")
+        keys = ["src", "salt"]
 
         def senders(ranks: DataFrame) -> DataFrame:
             splits = F.coalesce(F.col("n_splits"), F.lit(1))
@@ -104,17 +104,22 @@ def pagerank_ranks(
                 "src", F.explode(F.sequence(F.lit(0), splits - 1)).alias("salt"), "rank"
             )
     else:
-        salted = edges.select("src", F.lit(0).alias("salt"), "dst", "w")
+        sending = edges
+        keys = ["src"]
 
         def senders(ranks: DataFrame) -> DataFrame:
-            return ranks.select("src", F.lit(0).alias("salt"), "rank")
+            return ranks
 
-    salted = salted.repartition(n_parts, "src", "salt").persist()
+    # Partitioned on exactly the join keys, so rounds shuffle only the ranks;
+    # the hash join builds on the rank side and streams the edges unsorted.
+    partitioned = sending.repartition(n_parts, *keys).persist()
     ranks = initial_ranks(adjacency)
     try:
         for i in range(1, iterations + 1):
             received = (
-                senders(ranks).join(salted, ["src", "salt"])
+                senders(ranks)
+                .hint("shuffle_hash")
+                .join(partitioned, keys)
                 .groupBy(F.col("dst").alias("src"))
                 .agg(F.sum(F.col("rank") * F.col("w")).alias("received"))
             )
@@ -122,7 +127,7 @@ def pagerank_ranks(
             if i % checkpoint_every == 0 or i == iterations:
                 ranks = materialize(ranks, f"{work_dir}/ranks_{i}")
     finally:
-        salted.unpersist()
+        partitioned.unpersist()
         hot_table.unpersist()
         edges.unpersist()
     return ranks.select(F.col("src").alias("url"), "rank")
