@@ -221,33 +221,35 @@ def lookup_department_salaries(spark: SparkSession, tables_dir: str, department_
 LOOKUP_DEPARTMENT_SALARIES_SQL = "SELECT salary FROM staff WHERE department_id = 7"
 
 
-# The fold a user supplies to ``fold_by_key``: the state is (number of
-# salaries, their sum, their maximum); NULL salaries leave it unchanged.
-def _salary_zero() -> tuple:
-    return (0, 0.0, None)
-
+def user_fold_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Salaries folded per department id with user zero, step and merge functions.
 
-def _salary_step(state: tuple, salary) -> tuple:
-    n, total, top = state
-    if salary is None:
-        return state
-    return (n + 1, total + salary, salary if top is None or salary > top else top)
+    The state is (number of salaries, their sum, their maximum); NULL salaries
+    leave it unchanged. The functions are defined here rather than at module
+    level so that they travel to the Python workers by value and the package
+    need not be installed there.
+    """
 
+    def zero() -> tuple:
+        return (0, 0.0, None)
 
-def _salary_merge(a: tuple, b: tuple) -> tuple:
-    tops = [t for t in (a[2], b[2]) if t is not None]
-    return (a[0] + b[0], a[1] + b[1], max(tops) if tops else None)
+    def step(state: tuple, salary) -> tuple:
+        n, total, top = state
+        if salary is None:
+            return state
+        return (n + 1, total + salary, salary if top is None or salary > top else top)
 
+    def merge(a: tuple, b: tuple) -> tuple:
+        tops = [t for t in (a[2], b[2]) if t is not None]
+        return (a[0] + b[0], a[1] + b[1], max(tops) if tops else None)
 
-def user_fold_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Salaries folded per department id with user zero, step and merge functions."""
     return fold_by_key(
         _staff(spark, tables_dir),
         "department_id",
         "salary",
-        _salary_zero,
-        _salary_step,
-        _salary_merge,
+        zero,
+        step,
+        merge,
         "n_salaries bigint, total double, max_salary double",
     )
 

@@ -109,3 +109,27 @@ def test_pipe_through_a_shipped_script(spark, tmp_path):
     n_parts = df.rdd.getNumPartitions()
     assert sorted(x for x in got if x != "END") == sorted(["AB", "C D", ""])
     assert got.count("END") == n_parts
+
+
+def test_python_side_jobs_need_no_package_on_workers(tmp_path, sf001):
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = tmp_path / "run_jobs.py"
+    script.write_text(
+        "import sys\n"
+        f"sys.path.insert(0, {repo!r})\n"
+        "from pyspark.sql import SparkSession\n"
+        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "from rillet.plans import corpus, staff\n"
+        f"assert staff.user_fold_by_key(spark, {sf001!r}).count() > 0\n"
+        f"assert corpus.pipe_command(spark, {sf001!r}).count() > 0\n"
+        "print('jobs ran')\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run(
+        [sys.executable, str(script)], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=900
+    )
+    assert "jobs ran" in done.stdout, done.stderr[-3000:]
