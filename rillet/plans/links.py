@@ -110,15 +110,15 @@ def pagerank_ranks(
         def senders(ranks: DataFrame) -> DataFrame:
             return ranks
 
-    # Partitioned on exactly the join keys, so rounds shuffle only the ranks;
-    # the hash join builds on the rank side and streams the edges unsorted.
-    partitioned = sending.repartition(n_parts, *keys).persist()
+    # Partitioned and sorted on exactly the join keys: small rank tables are
+    # broadcast, and larger ones meet the edges in a sort-merge join that
+    # neither shuffles nor sorts the cached edges again.
+    partitioned = sending.repartition(n_parts, *keys).sortWithinPartitions(*keys).persist()
     ranks = initial_ranks(adjacency)
     try:
         for i in range(1, iterations + 1):
             received = (
                 senders(ranks)
-                .hint("shuffle_hash")
                 .join(partitioned, keys)
                 .groupBy(F.col("dst").alias("src"))
                 .agg(F.sum(F.col("rank") * F.col("w")).alias("received"))
