@@ -70,6 +70,58 @@ def split_hot_sources(edges: DataFrame, n_parts: int, edges_per_split: int | Non
     )
 
 
+class RankGraph:
+    """Weighted edges laid out for repeated rank rounds.
+
+    ``partitioned`` holds the edges hash-partitioned and sorted on ``keys``
+    (``src``, plus ``salt`` when hub sources are split), persisted;
+    ``senders`` turns a rank table into the rows that meet it.
+    """
+
+    def __init__(self, adjacency: DataFrame, n_parts: int, edges_per_split: int | None = None):
+        self.edges = weighted_edges(adjacency).persist()
+        self.hot_table = split_hot_sources(self.edges, n_parts, edges_per_split).persist()
+        if self.hot_table.count() > 0:
+            hot = F.broadcast(self.hot_table)
+            salt = F.when(F.col("n_splits").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col("n_splits")))
+            sending = self.edges.join(hot, "src", "left").select("src", salt.cast("int").alias("salt"), "dst", "w")
+            self.keys = ["src", "salt"]
+            self._hot = hot
+        else:
+            sending = self.edges
+            self.keys = ["src"]
+            self._hot = None
+        # Partitioned and sorted on exactly the join keys: small rank tables
+        # are broadcast, and larger ones meet the edges in a sort-merge join
+        # that neither shuffles nor sorts the cached edges again. The cache is
+        # filled now, so rounds are planned against its known layout.
+        self.partitioned = sending.repartition(n_parts, *self.keys).sortWithinPartitions(*self.keys).persist()
+        self.partitioned.count()
+
+    def senders(self, ranks: DataFrame) -> DataFrame:
+        if self._hot is None:
+            return ranks
+        splits = F.coalesce(F.col("n_splits"), F.lit(1))
+        return ranks.join(self._hot, "src", "left").select(
+            "src", F.explode(F.sequence(F.lit(0), splits - 1)).alias("salt"), "rank"
+        )
+
+    def round(self, ranks: DataFrame, damping: float) -> DataFrame:
+        """One round: every rank sends along its edges; receivers get (1 - d) + d * total."""
+        received = (
+            self.senders(ranks)
+            .join(self.partitioned, self.keys)
+            .groupBy(F.col("dst").alias("src"))
+            .agg(F.sum(F.col("rank") * F.col("w")).alias("received"))
+        )
+        return received.select("src", (F.lit(1.0 - damping) + F.lit(damping) * F.col("received")).alias("rank"))
+
+    def release(self) -> None:
+        self.partitioned.unpersist()
+        self.hot_table.unpersist()
+        self.edges.unpersist()
+
+
 def pagerank_ranks(
     adjacency: DataFrame,
     work_dir: str,
@@ -88,48 +140,16 @@ def pagerank_ranks(
     spread over ``n_splits`` salts by target hash and their rank row is
     repeated once per salt, so no join partition holds a whole hub.
     """
-    spark = adjacency.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = weighted_edges(adjacency).persist()
-    hot_table = split_hot_sources(edges, n_parts, edges_per_split).persist()
-    if hot_table.count() > 0:
-        hot = F.broadcast(hot_table)
-        salt = F.when(F.col("n_splits").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col("n_splits")))
-        sending = edges.join(hot, "src", "left").select("src", salt.cast("int").alias("salt"), "dst", "w")
-        keys = ["src", "salt"]
-
-        def senders(ranks: DataFrame) -> DataFrame:
-            splits = F.coalesce(F.col("n_splits"), F.lit(1))
-            return ranks.join(hot, "src", "left").select(
-                "src", F.explode(F.sequence(F.lit(0), splits - 1)).alias("salt"), "rank"
-            )
-    else:
-        sending = edges
-        keys = ["src"]
-
-        def senders(ranks: DataFrame) -> DataFrame:
-            return ranks
-
-    # Partitioned and sorted on exactly the join keys: small rank tables are
-    # broadcast, and larger ones meet the edges in a sort-merge join that
-    # neither shuffles nor sorts the cached edges again.
-    partitioned = sending.repartition(n_parts, *keys).sortWithinPartitions(*keys).persist()
+    n_parts = int(adjacency.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    graph = RankGraph(adjacency, n_parts, edges_per_split)
     ranks = initial_ranks(adjacency)
     try:
         for i in range(1, iterations + 1):
-            received = (
-                senders(ranks)
-                .join(partitioned, keys)
-                .groupBy(F.col("dst").alias("src"))
-                .agg(F.sum(F.col("rank") * F.col("w")).alias("received"))
-            )
-            ranks = received.select("src", (F.lit(1.0 - damping) + F.lit(damping) * F.col("received")).alias("rank"))
+            ranks = graph.round(ranks, damping)
             if i % checkpoint_every == 0 or i == iterations:
                 ranks = materialize(ranks, f"{work_dir}/ranks_{i}")
     finally:
-        partitioned.unpersist()
-        hot_table.unpersist()
-        edges.unpersist()
+        graph.release()
     return ranks.select(F.col("src").alias("url"), "rank")
 
 

@@ -9,9 +9,9 @@ from rillet.plans import corpus, files, links, staff, wordlists
 PYTHON_OPERATORS = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
 
 
-def plan_text(df, capsys) -> str:
+def plan_text(df, capsys, mode: str = "formatted") -> str:
     capsys.readouterr()
-    df.explain(mode="formatted")
+    df.explain(mode=mode)
     return capsys.readouterr().out
 
 
@@ -64,3 +64,27 @@ def test_word_count_reads_only_the_text_column(spark, sf001, capsys):
     text = plan_text(corpus.count_words(lines, split_on_space("value")), capsys)
     assert "ReadSchema: struct<value:string>" in text
     assert "partial_count" in text
+
+
+@pytest.mark.parametrize("edges_per_split", [1, 10**12], ids=["salted", "plain"])
+def test_pagerank_rounds_do_not_reshuffle_edges(spark, sf001, capsys, edges_per_split):
+    import re
+
+    from rillet.session import fresh_dir
+    from rillet.sources.sinks import materialize
+
+    adjacency = spark.read.parquet(f"{sf001}/link_rows.parquet")
+    graph = links.RankGraph(adjacency, 8, edges_per_split)
+    ranks = materialize(links.initial_ranks(adjacency), fresh_dir(spark, "test_round"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(graph.round(ranks, 0.85), capsys, mode="simple")
+        keys = list(graph.keys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        graph.release()
+    assert "SortMergeJoin" in text
+    key_pattern = ", ".join(rf"{k}#\d+" for k in keys)
+    shuffles = re.findall(rf"Exchange hashpartitioning\({key_pattern}, 8\), ENSURE_REQUIREMENTS", text)
+    assert len(shuffles) == 1, text
