@@ -128,6 +128,15 @@ def first_char(c: Column | str) -> Column:
     return F.substring(_col(c), 1, 1)
 
 
+def characters(c: Column | str) -> Column:
+    """The code points of a string as an array of one-character strings.
+
+    ``posexplode`` it to get one row per character with its position; an
+    emoji is one character, and ``""`` gives an empty array.
+    """
+    return F.split(_col(c), "")
+
+
 def starts_with_char(c: Column | str, prefix: str) -> Column:
     """Case-sensitive prefix test without trimming."""
     return _col(c).startswith(prefix)

@@ -187,3 +187,13 @@ def test_first_rows_by_file_matches_plain_top_n(spark):
     for n in (1, 6, 7, 13, 100):
         got = [tuple(r) for r in first_rows_by_file(df, n).collect()]
         assert got == sorted(rows)[:n]
+
+
+def test_characters_round_trip_through_ordered_concat(spark):
+    from rillet.functions.text import characters
+
+    greeting = "Hola, món! 😀"
+    df = spark.createDataFrame([(greeting,), ("",)], "s string")
+    chars = df.select(F.posexplode(characters("s")).alias("pos", "ch"))
+    assert chars.count() == len(greeting)
+    assert ordered_concat(chars.repartition(3), "ch", ["pos"], "").first().text == greeting
