@@ -134,7 +134,8 @@ def characters(c: Column | str) -> Column:
     ``posexplode`` it to get one row per character with its position; an
     emoji is one character, and ``""`` gives an empty array.
     """
-    return F.split(_col(c), "")
+    c = _col(c)
+    return F.when(c == "", _empty_strings()).otherwise(F.split(c, ""))
 
 
 def starts_with_char(c: Column | str, prefix: str) -> Column:
