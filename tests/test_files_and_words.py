@@ -70,3 +70,14 @@ def test_amount_parsing(spark):
     got = {r.path: (r.n_values, round(r.total, 6)) for r in valid.collect()}
     assert got == {"ok1": (3, 0.5), "ok2": (5, 1009.75), "ok3": (1, 7.0)}
     assert {r.path for r in rejected.collect()} == {p for p, _ in rows if p.startswith("bad")}
+
+
+def test_late_sales_files_ignore_the_session_time_zone(spark, sf001):
+    want = duck_rows(duck_for(sf001), files.LATE_SALES_FILES_SQL)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    for zone in ("America/Los_Angeles", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            assert_same_bag(spark_rows(files.late_sales_files(spark, sf001)), want)
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", previous)
