@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.session import shared_root
@@ -32,9 +32,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def broadcast_if_small(stored: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of a few narrow columns for broadcast if its row count allows."""
-    return F.broadcast(stored) if stored.limit(max_rows + 1).count() <= max_rows else stored
+def broadcast_if_small(df: DataFrame, stored: DataFrame | None = None, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df``, a table of a few narrow columns, for broadcast if its row count allows.
+
+    Counted are the rows of ``stored``, a stored table that ``df`` was made from
+    without adding to it, or else those of ``df``, which then is the stored table.
+    """
+    counted = df if stored is None else stored
+    return F.broadcast(df) if counted.limit(max_rows + 1).count() <= max_rows else df
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value evaluated once per row, even where ``use`` needs it in a lambda."""
+    return F.transform(F.array(value), use)[0]
 
 
 def meeting_rows(keyed: DataFrame, max_rows: int = 1024) -> DataFrame:
@@ -61,23 +71,34 @@ def meeting_rows(keyed: DataFrame, max_rows: int = 1024) -> DataFrame:
     )
 
 
-def by_group(rows: DataFrame, keys: list[str], each: Callable[[pa.Table], pa.Table | None], schema: str) -> DataFrame:
-    """Apply ``each`` to the rows of every group as one Arrow table.
+def over_groups(
+    rows: DataFrame, keys: list[str], each: Callable[[pa.Table, np.ndarray], pa.Table | None], schema: str
+) -> DataFrame:
+    """Apply ``each`` to Arrow tables of whole groups, with the row numbers that bound the groups.
 
     ``keys`` are integer columns. Groups arrive one after the other from sorted
-    partitions, so a task holds one group at a time.
+    partitions, so a task holds few groups at a time.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, keys):
-            cuts = np.append(_group_starts(table, keys), table.num_rows)
-            made = [out for a, b in zip(cuts[:-1], cuts[1:]) if (out := each(table.slice(a, b - a))) is not None]
-            if made:
-                yield from pa.concat_tables(made).combine_chunks().to_batches()
+            made = each(table, np.append(_group_starts(table, keys), table.num_rows))
+            if made is not None:
+                yield from made.combine_chunks().to_batches()
 
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
+def by_group(rows: DataFrame, keys: list[str], each: Callable[[pa.Table], pa.Table | None], schema: str) -> DataFrame:
+    """Apply ``each`` to the rows of every single group as one Arrow table."""
+
+    def run(table: pa.Table, cuts: np.ndarray) -> pa.Table | None:
+        made = [out for a, b in zip(cuts[:-1], cuts[1:]) if (out := each(table.slice(a, b - a))) is not None]
+        return pa.concat_tables(made) if made else None
+
+    return over_groups(rows, keys, run, schema)
+
+
 def _group_starts(table: pa.Table, keys: list[str]) -> np.ndarray:
     changed = np.zeros(max(table.num_rows - 1, 0), bool)
     for k in keys:
@@ -111,6 +132,20 @@ def pairs_to_compare(block: np.ndarray, lo: int, hi: int) -> tuple[np.ndarray, n
     return np.repeat(left, len(right)), np.tile(right, len(left))
 
 
+def pairs_within_groups(table: pa.Table, cuts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs that :func:`pairs_to_compare` gives for each group, for all groups of a table at once."""
+    end = np.repeat(cuts[1:], np.diff(cuts))
+    one_block = table["lo"].to_numpy() == table["hi"].to_numpy()
+    block = table["block"].to_numpy()
+    a = np.arange(len(end))
+    for step in range(1, len(end)):
+        a = a[a + step < end[a]]
+        if not len(a):
+            break
+        across = one_block[a] | (block[a] != block[a + step])
+        yield a[across], a[across] + step
+
+
 def smallest_linked(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each row, the smallest id that the index pairs (a, b) connect it with, itself included."""
     label = ids.copy()

@@ -89,3 +89,10 @@ def shingles(words: np.ndarray, begins: np.ndarray, size: int = 5) -> tuple[np.n
             word = np.where(short & (first + k >= end), np.uint64(0), word)
         h = h * _ROOT + word
     return mixed(h), out_begins
+
+
+def sequence_hashes(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """One hash for the word sequence of each text."""
+    place = np.arange(len(words)) - np.repeat(begins[:-1], np.diff(begins))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(words + mixed(place.astype(np.uint64) + _ROOT)))])
+    return mixed(sums[begins[1:]] - sums[begins[:-1]])
