@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from math import log2
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ from rillet.llm.tokens import mixed, sequence_hashes, word_hashes
 # SimHash bits, of all 192, in which two lines may differ and still be compared as texts.
 NEAR_BITS = 0.15
 
-# What separates words: ASCII characters other than letters and digits.
-SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# The code points that stand for words when texts are compared word by word.
+_FIRST_LETTER, _LETTERS = 0x3400, 0xD7FF - 0x3400
 
 # For each byte value, a 64-bit number whose eight bytes are the value's bits.
 _BIT_LANES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
@@ -42,7 +43,7 @@ def drop_repeated_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     min_words: int = 5,
-    similarity: float = 0.9,
+    similarity: float = 0.85,
 ) -> DataFrame:
     """The documents without lines that occur before, in them or in a document with a smaller id.
 
@@ -50,8 +51,8 @@ def drop_repeated_lines(
     other columns stay as they are. A line of fewer than ``min_words`` words is
     always kept, as such lines repeat in unrelated texts. Lines are compared
     without case, punctuation and spacing; lines that are not equal are similar
-    if their edit distance is at most ``1 - similarity`` of the longer one's
-    length. A null text stays null and has no lines. Documents are never dropped,
+    if at most ``1 - similarity`` of the longer one's words have to be inserted,
+    deleted or replaced to turn one into the other. A null text stays null and has no lines. Documents are never dropped,
     even if no line is left. Ids must be unique.
     """
     lines = cut_lineage(repeated_lines(docs, id_col, text_col, min_words, similarity))
@@ -124,7 +125,7 @@ def _similar_lines(docs: DataFrame, once: DataFrame, distinct: DataFrame, simila
     texts = cut_lineage(
         docs.join(broadcast_if_small(places), "doc")
         .select(F.explode(F.transform("places", lambda p: F.struct(p["id"], F.get(lines, p["line"]).alias("text")))))
-        .select("col.id", F.regexp_replace(F.lower("col.text"), SEPARATORS, " ").alias("text"))
+        .select("col.id", _word_letters("col.text").alias("text"))
     )
     pairs = near.join(texts, "id").join(texts.select(F.col("id").alias("peer"), F.col("text").alias("other")), "peer")
     longer = F.greatest(F.length("text"), F.length("other"))
@@ -132,6 +133,14 @@ def _similar_lines(docs: DataFrame, once: DataFrame, distinct: DataFrame, simila
     return allowed.where("levenshtein(text, other, allowed) between 0 and allowed").select("id", "peer")
 
 
+@F.pandas_udf("string")
+def _word_letters(texts: pd.Series) -> pd.Series:
+    """Each text with one letter per word, so that an edit distance counts words."""
+    words, begins = word_hashes(texts.tolist())
+    letters = (words % np.uint64(_LETTERS) + np.uint64(_FIRST_LETTER)).astype("<u4").tobytes().decode("utf-32-le")
+    return pd.Series([letters[a:b] for a, b in zip(begins[:-1], begins[1:])], dtype=object)
+
+
 def _lines(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

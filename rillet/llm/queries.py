@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import chat, decontamination, language, line_dedup, ngram_join, packing, vectors
+from rillet.llm import chat, decontamination, language, line_dedup, ngram_join, packing, personal_data, vectors
 from rillet.session import read_table
 
 
@@ -88,3 +88,28 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of all personal data in every document, with counts per kind."""
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = personal_data.personal_data(read_table(spark, tables_dir, "documents"))
+    ranks = F.create_map(*[F.lit(x) for i, k in enumerate([*personal_data.PATTERNS, "id"]) for x in (k, i)])
+    ordered = F.array_sort(
+        F.transform(
+            F.concat("spans", "learned"),
+            lambda s: F.struct(s["start"].alias("start"), ranks[s["kind"]].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")),
+        )
+    )
+    return found.select(
+        "doc_id",
+        *[
+            (F.size("spans") - F.size(F.array_remove("spans.kind", kind))).cast("long").alias(f"n_{kind}")
+            for kind in personal_data.PATTERNS
+        ],
+        F.sha2(written(F.col("spans")), 256).alias("base_sha256"),
+        written(ordered).alias("spans"),
+    )
