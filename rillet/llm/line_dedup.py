@@ -125,7 +125,7 @@ def _similar_lines(docs: DataFrame, once: DataFrame, distinct: DataFrame, simila
     texts = cut_lineage(
         docs.join(broadcast_if_small(places), "doc")
         .select(F.explode(F.transform("places", lambda p: F.struct(p["id"], F.get(lines, p["line"]).alias("text")))))
-        .select("col.id", _word_letters("col.text").alias("text"))
+        .select("col.id", F.pandas_udf(_word_letters, "string")("col.text").alias("text"))
     )
     pairs = near.join(texts, "id").join(texts.select(F.col("id").alias("peer"), F.col("text").alias("other")), "peer")
     longer = F.greatest(F.length("text"), F.length("other"))
@@ -133,7 +133,6 @@ def _similar_lines(docs: DataFrame, once: DataFrame, distinct: DataFrame, simila
     return allowed.where("levenshtein(text, other, allowed) between 0 and allowed").select("id", "peer")
 
 
-@F.pandas_udf("string")
 def _word_letters(texts: pd.Series) -> pd.Series:
     """Each text with one letter per word, so that an edit distance counts words."""
     words, begins = word_hashes(texts.tolist())
@@ -190,7 +189,7 @@ def simhashes(words: np.ndarray, begins: np.ndarray, chosen: np.ndarray) -> np.n
 def _nearest(table: pa.Table, cuts: np.ndarray) -> pa.Table | None:
     """Each line and the one most like it among those of its group with smaller ids, if near at all."""
     ids = table["id"].to_numpy()
-    simhash = [table[c].to_numpy() for c in ("s0", "s1", "s2")]
+    simhash = [table[c].to_numpy().view(np.uint64) for c in ("s0", "s1", "s2")]
     best, peer = np.full(len(ids), 192), np.full(len(ids), -1)
     for a, b in pairs_within_groups(table, cuts):
         differ = sum(np.bitwise_count(s[a] ^ s[b]).astype(np.int64) for s in simhash)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import chat, decontamination, language, line_dedup, ngram_join, packing, personal_data, vectors
+from rillet.llm import chat, decontamination, language, line_dedup, ngram_join, packing, pages, personal_data, urls, vectors
 from rillet.session import read_table
 
 
@@ -113,3 +113,22 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(written(F.col("spans")), 256).alias("base_sha256"),
         written(ordered).alias("spans"),
     )
+
+
+# The rules of the whole-table URL query, by action, host and path.
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's URL with the rule or the word model's verdict on it."""
+    table = read_table(spark, tables_dir, "pages")
+    title = F.regexp_extract("html", r"(?i)<title>([^<]*)", 1)
+    words = table.select(F.explode(F.split(F.lower(title), r"[^\p{L}]+")).alias("word")).where("word != ''")
+    return urls.judge_urls(table, URL_RULES, words.groupBy("word").count())
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    table = read_table(spark, tables_dir, "pages")
+    found = table.select("page_id", "url", pages.main_text("html", pages.default_model()).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
