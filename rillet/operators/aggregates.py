@@ -46,16 +46,6 @@ def count_approx(
     return counted.select((k / p).alias("estimate"), (k / p - half).alias("low"), (k / p + half).alias("high"))
 
 
-def count_matching(df: DataFrame, predicate: Column, name: str = "n") -> DataFrame:
-    """Number of rows for which the predicate is true."""
-    return df.agg(F.count_if(predicate).alias(name))
-
-
-def sum_values(df: DataFrame, value: Column | str, name: str = "total") -> DataFrame:
-    """Global sum that is 0, not NULL, for an empty table."""
-    return df.agg(F.coalesce(F.sum(_col(value)), F.lit(0)).alias(name))
-
-
 def max_row(df: DataFrame, order: Column | str) -> DataFrame:
     """The whole row with the largest ``order`` value; no row if all are NULL.
 
@@ -79,64 +69,6 @@ def keyed_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def group_values(df: DataFrame, keys: Sequence[str], value: str, name: str = "values") -> DataFrame:
-    """All values of each key in one array, NULLs and repeats kept, sorted with NULLs first.
-
-    Values are wrapped in a struct so that ``collect_list`` keeps NULLs.
-    The array of a key is one value in one row: callers must expect keys
-    whose arrays fit in a task's memory.
-    """
-    wrapped = F.collect_list(F.struct(F.col(value).alias("v")))
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.transform(F.array_sort(wrapped), lambda s: s["v"]).alias(name),
-    )
-
-
-def group_rows(df: DataFrame, key: Column, key_name: str, name: str = "rows") -> DataFrame:
-    """Whole rows gathered under a computed key, with the group size."""
-    return df.groupBy(key.alias(key_name)).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.collect_list(F.struct(*[F.col(c) for c in df.columns])).alias(name),
-    )
-
-
-def pairs_to_map(
-    df: DataFrame,
-    keys: Sequence[str],
-    map_key: str,
-    map_value: str,
-    name: str = "map",
-) -> DataFrame:
-    """Per group, a map from ``map_key`` to the largest ``map_value`` seen for it.
-
-    Repeated map keys are reduced first in their own aggregation, keyed by
-    ``(group, map_key)``, so a hot group is spread over many tasks before the
-    per-group map is assembled.
-    """
-    per_key = df.groupBy(*keys, map_key).agg(F.max(map_value).alias("_v"))
-    return per_key.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(map_key), F.col("_v")))).alias(name)
-    )
-
-
-def ordered_concat(
-    df: DataFrame,
-    value: str,
-    order: Sequence[str],
-    separator: str,
-    keys: Sequence[str] = (),
-    name: str = "text",
-) -> DataFrame:
-    """Concatenate values in an explicit order, separators only between items.
-
-    The result does not depend on partitioning, unlike a fold whose zero is
-    not neutral.
-    """
-    entries = F.array_sort(F.collect_list(F.struct(*[F.col(o) for o in order], F.col(value).alias("_v"))))
-    return df.groupBy(*keys).agg(F.array_join(F.transform(entries, lambda e: e["_v"]), separator).alias(name))
-
-
 def conform(df: DataFrame, schema: str) -> DataFrame:
     """Name positional columns after a DDL schema and cast them to its types.
 

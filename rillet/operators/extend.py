@@ -7,6 +7,7 @@ external programs, never for what a built-in expression can do.
 
 from __future__ import annotations
 
+import contextlib
 import os
 import subprocess
 import threading
@@ -46,9 +47,9 @@ def fold_by_key(
     small state per task instead of all its rows. ``state_schema`` is the
     DDL of the state fields; the result has ``key`` followed by them.
     """
-    key_type = df.schema[key].dataType.simpleString()
     state_fields = [f.strip().split(" ")[0] for f in state_schema.split(",")]
-    partial_schema = f"{key} {key_type}, {state_schema}"
+    # Keys travel as text: pandas would turn integers into floats beside a null.
+    partial_schema = f"{key} string, {state_schema}"
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         states: dict[Any, tuple] = {}
@@ -56,7 +57,7 @@ def fold_by_key(
         for pdf in batches:
             for k, v in zip(pdf[key].tolist(), pdf[value].tolist()):
                 v = None if v is None or (isinstance(v, float) and v != v) else v
-                if k is None or (isinstance(k, float) and k != k):
+                if k is None:
                     null_key_state = step(zero() if null_key_state is None else null_key_state, v)
                 else:
                     states[k] = step(states[k] if k in states else zero(), v)
@@ -72,22 +73,9 @@ def fold_by_key(
             state = merge(state, tuple(None if (isinstance(x, float) and x != x) else x for x in row))
         return pd.DataFrame([(pdf[key].iloc[0], *state)], columns=[key, *state_fields])
 
-    partials = df.select(key, value).mapInPandas(partial, partial_schema)
-    return partials.groupBy(key).applyInPandas(combine, partial_schema)
-
-
-def map_groups(
-    df: DataFrame,
-    keys: Sequence[str],
-    fn: Callable[[pd.DataFrame], pd.DataFrame],
-    schema: str,
-) -> DataFrame:
-    """Call ``fn`` on each group's rows as one pandas frame.
-
-    A whole group is held by one task, so use this only where groups are
-    known to be bounded; prefer ``fold_by_key`` for reductions.
-    """
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+    partials = map_partitions(df.select(F.col(key).cast("string"), value), partial, partial_schema)
+    folded = partials.groupBy(key).applyInPandas(combine, partial_schema)
+    return folded.withColumn(key, F.col(key).cast(df.schema[key].dataType))
 
 
 def ship_script(spark, path: str) -> str:
@@ -117,14 +105,21 @@ def pipe_through(
         cmd = base + [SparkFiles.get(shipped)] if shipped is not None else base
         proc = subprocess.Popen(cmd, stdin=subprocess.PIPE, stdout=subprocess.PIPE)
 
+        failures: list[BaseException] = []
+
         def feed() -> None:
             try:
                 for batch in batches:
                     values = batch.column(0).to_pylist()
                     chunk = "".join(("" if v is None else v) + "\n" for v in values)
                     proc.stdin.write(chunk.encode("utf-8"))
+            except BrokenPipeError:
+                pass  # The command may stop reading early; its exit status tells whether that is an error.
+            except BaseException as e:
+                failures.append(e)
             finally:
-                proc.stdin.close()
+                with contextlib.suppress(BrokenPipeError):
+                    proc.stdin.close()
 
         writer = threading.Thread(target=feed, daemon=True)
         writer.start()
@@ -136,6 +131,8 @@ def pipe_through(
                 out = []
         writer.join()
         code = proc.wait()
+        if failures:
+            raise RuntimeError("the rows for the command could not be read") from failures[0]
         if code != 0:
             raise RuntimeError(f"command {cmd!r} exited with status {code}")
         if out:

@@ -1,4 +1,4 @@
-"""Joins and the multi-way cogroup.
+"""Joins that keep whole records.
 
 Joins are plain equi-joins. Catalyst checks the size of each side from
 statistics and broadcasts it only when it is below
@@ -8,26 +8,10 @@ Adaptive execution re-checks sizes at run time and splits skewed partitions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_on(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    how: str = "inner",
-    null_safe: bool = False,
-) -> DataFrame:
-    """Equi-join; with ``null_safe`` a NULL key matches a NULL key."""
-    lk, rk = left[left_key], right[right_key]
-    cond = lk.eqNullSafe(rk) if null_safe else lk == rk
-    return left.join(right, cond, how)
-
-
 def join_with(
     left: DataFrame,
     right: DataFrame,
@@ -41,31 +25,3 @@ def join_with(
     lrec = left.select(F.struct(*[F.col(c) for c in left.columns]).alias(lname), F.col(lk).alias("_lk"))
     rrec = right.select(F.struct(*[F.col(c) for c in right.columns]).alias(rname), F.col(rk).alias("_rk"))
     return lrec.join(rrec, F.col("_lk") == F.col("_rk"), how).select(lname, rname)
-
-
-def cogroup(key: str, sides: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
-    """For every key present in any input, one array of values per input.
-
-    ``sides`` lists ``(output_name, frame, value_column)``. An input without
-    the key gives an empty array; NULL values and repeats are kept (values are
-    wrapped in a struct, which ``collect_list`` does not skip) and NULL keys
-    form one group. Inputs are tagged and unioned, then grouped once, so
-    there is a single shuffle whatever the number of inputs and the per-key
-    arrays are built partially in every map task.
-    """
-    tagged = []
-    for i, (_, frame, value) in enumerate(sides):
-        cols = [F.col(key).alias("_key")]
-        for j, (_, other, other_value) in enumerate(sides):
-            dtype = other.schema[other_value].dataType
-            cols.append((F.col(value) if i == j else F.lit(None).cast(dtype)).alias(f"_v{j}"))
-        cols.append(F.lit(i).alias("_side"))
-        tagged.append(frame.select(*cols))
-    union = tagged[0]
-    for t in tagged[1:]:
-        union = union.unionByName(t)
-    aggs: list[Column] = []
-    for j, (name, _, _) in enumerate(sides):
-        picked = F.collect_list(F.when(F.col("_side") == j, F.struct(F.col(f"_v{j}").alias("v"))))
-        aggs.append(F.transform(picked, lambda s: s["v"]).alias(name))
-    return union.groupBy(F.col("_key").alias(key)).agg(*aggs)

@@ -87,7 +87,8 @@ def first_rows_by_file(lines: DataFrame, n: int, path: str = "path", line_no: st
     ``n`` of them, so that file list is a bounded broadcast. The top-n then
     runs over those files' rows only instead of the whole table.
     """
-    per_file = lines.groupBy(path).agg(F.count(F.lit(1)).alias("_n"))
+    # Every file has a row at least, so the first n files are enough.
+    per_file = lines.groupBy(path).agg(F.count(F.lit(1)).alias("_n")).orderBy(path).limit(n)
     running = F.sum("_n").over(Window.orderBy(path).rowsBetween(Window.unboundedPreceding, 0))
     wanted = per_file.select(path, (running - F.col("_n")).alias("_start")).where(F.col("_start") < n).select(path)
     candidates = lines.join(F.broadcast(wanted), path, "left_semi")

@@ -1,29 +1,24 @@
 """Jobs over CSV files of car measurements.
 
-Two entry points, as in practice:
-
-- ``car_records_load`` works on whole files already read as
-  ``(path, content)`` rows (the ``car_files`` table is such a read). It parses
-  records and fields with Spark expressions, drops every file's first record
-  and quarantines records that are not eleven numbers.
-- The ``*_files`` jobs point Spark's CSV reader at a folder of CSV files laid
-  out one folder per source path (``path=<path>/``), with header and comment
-  handling and a chosen malformed-record mode. The derived jobs work on the
-  rows of ``car_csv_scan_files``.
+The ``car_files`` table holds one row per file, ``(path, content)``; records and
+fields are parsed in place with Spark expressions, so the number of files does
+not matter. ``car_records_load`` drops every file's first record and quarantines
+records that are not eleven numbers. The ``car_csv_*`` jobs treat files as CSV
+with a header and comments, and differ in what they do with irregular records;
+the jobs after them work on the rows of ``car_csv_scan``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.text import is_number, strip_control, to_number
 from rillet.session import fresh_dir, read_table
-from rillet.sources.csv import csv_fields, csv_records, read_csv
+from rillet.sources.csv import csv_fields, csv_records
 from rillet.sources.sinks import write_with_quarantine
 
 CAR_COLUMNS = ["mpg", "cyl", "disp", "hp", "drat", "wt", "qsec", "vs", "am", "gear", "carb"]
-CAR_TEXT_SCHEMA = ", ".join(f"{c} string" for c in CAR_COLUMNS)
 
 
 # ---------------------------------------------------------------- whole files
@@ -75,48 +70,71 @@ def car_records_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid.select("path", "record_no", *CAR_COLUMNS)
 
 
-# ---------------------------------------------------------------- CSV reader
+# ---------------------------------------------------------------- files with headers
 
 
-def _read_cars(spark: SparkSession, folder: str, mode: str) -> DataFrame:
-    rows = read_csv(spark, folder, header=True, comment="#", mode=mode, schema=CAR_TEXT_SCHEMA)
-    return rows.select("path", *CAR_COLUMNS)
+def car_data_records(files: DataFrame) -> DataFrame:
+    """``path, fields`` of every data record: without comment lines, blank lines and each file's header."""
+    text = F.regexp_replace("content", r"(?m)^#[^\n]*+(?:\n|\z)", "")
+    records = F.filter(csv_records(text), lambda r: r != "")
+    rows = files.select("path", F.posexplode(records).alias("pos", "record")).where("pos > 0")
+    return rows.select("path", csv_fields("record").alias("fields"))
 
 
-def car_csv_scan_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All data records as text columns; short rows padded, long rows truncated."""
-    return _read_cars(spark, folder, "PERMISSIVE")
+def _text_columns() -> list[Column]:
+    return [F.nullif(F.get("fields", F.lit(i)), F.lit("")).alias(name) for i, name in enumerate(CAR_COLUMNS)]
 
 
-def car_csv_drop_malformed_files(spark: SparkSession, folder: str) -> DataFrame:
+def _data_records(spark: SparkSession, tables_dir: str, table: str = "car_files") -> DataFrame:
+    return car_data_records(read_table(spark, tables_dir, table).select("path", "content"))
+
+
+def car_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All data records as text columns; short rows padded, long rows truncated, empty fields null."""
+    return _data_records(spark, tables_dir).select("path", *_text_columns())
+
+
+def car_csv_drop_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data records with exactly eleven fields; others dropped silently."""
-    return _read_cars(spark, folder, "DROPMALFORMED")
+    return _data_records(spark, tables_dir).where(F.size("fields") == len(CAR_COLUMNS)).select("path", *_text_columns())
 
 
-def car_csv_failfast_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Data records as text; the job fails at the first record without eleven fields."""
-    return _read_cars(spark, folder, "FAILFAST")
+def car_csv_failfast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data records of the checked files as text; the job fails at the first record without eleven fields."""
+    return fail_on_irregular(_data_records(spark, tables_dir, "car_files_clean")).select("path", *_text_columns())
 
 
-def car_csv_infer_schema_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Data records with column types inferred by the reader from all values."""
-    rows = read_csv(spark, folder, header=True, comment="#", infer_schema=True)
-    return rows.drop("source_file")
+def fail_on_irregular(records: DataFrame) -> DataFrame:
+    """The same records, but reading them fails if one does not have eleven fields."""
+    message = F.concat(F.lit("not eleven fields in "), "path", F.lit(": "), F.array_join("fields", ","))
+    regular = F.size("fields") == len(CAR_COLUMNS)
+    return records.where(F.when(regular, True).otherwise(F.raise_error(message).cast("boolean")))
 
 
-def car_mpg_vs_plus_one_files(spark: SparkSession, folder: str) -> DataFrame:
+def car_csv_infer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data records with each column as whole numbers, numbers or text, whichever fits all its values."""
+    scan = car_csv_scan(spark, tables_dir)
+    fits = [
+        F.coalesce(F.bool_and(F.col(c).isNull() | F.trim(c).try_cast(kind).isNotNull()), F.lit(False)).alias(f"{c} {kind}")
+        for c in CAR_COLUMNS
+        for kind in ("bigint", "double")
+    ]
+    found = scan.agg(*fits).first()
+    kinds = {c: next((k for k in ("bigint", "double") if found[f"{c} {k}"]), "string") for c in CAR_COLUMNS}
+    return scan.select("path", *[(F.col(c) if k == "string" else F.trim(c).cast(k)).alias(c) for c, k in kinds.items()])
+
+
+def car_mpg_vs_plus_one(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fuel economy and the engine-shape flag plus one, as numbers."""
-    scan = car_csv_scan_files(spark, folder)
+    scan = car_csv_scan(spark, tables_dir)
     return scan.select("path", to_number("mpg").alias("mpg"), (to_number("vs") + F.lit(1.0)).alias("vs_plus_one"))
 
 
-def cars_below_22_mpg_files(spark: SparkSession, folder: str) -> DataFrame:
+def cars_below_22_mpg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scanned rows whose fuel economy is a number below 22, values as read."""
-    scan = car_csv_scan_files(spark, folder)
-    return scan.where(to_number("mpg") < 22)
+    return car_csv_scan(spark, tables_dir).where(to_number("mpg") < 22)
 
 
-def car_count_by_vs_files(spark: SparkSession, folder: str) -> DataFrame:
+def car_count_by_vs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scanned rows per engine-shape flag exactly as read (NULLs one group)."""
-    return car_csv_scan_files(spark, folder).groupBy("vs").agg(F.count(F.lit(1)).alias("count"))
-
+    return car_csv_scan(spark, tables_dir).groupBy("vs").agg(F.count(F.lit(1)).alias("count"))

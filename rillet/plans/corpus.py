@@ -6,9 +6,8 @@ on ``(path, line_no)`` are copies of one line.
 
 Word counts explode tokens and group by word; Spark pre-aggregates each word
 inside every map task, so frequent words are reduced before the shuffle.
-Per-file jobs group by path, and the one that rebuilds whole files first
-concatenates fixed-size runs of lines in parallel so that a very large file
-is not assembled line by line in one task.
+Per-file jobs group by path and keep only numbers per file; texts are rebuilt
+in pieces of bounded size, so a very large file never lands in one task.
 
 Each ``*_SQL`` constant states the same result in DuckDB SQL over a view
 ``corpus_lines``; the tests compare both.
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.text import (
+    first_char,
     is_blank,
     key_by_first_token,
     non_empty,
@@ -191,22 +191,18 @@ WHERE starts_with(word, 'a')
 """
 
 
-def prefix_words_joined(spark: SparkSession, tables_dir: str, prefix: str = "a") -> DataFrame:
-    """Distinct words starting with ``prefix``, sorted and joined by spaces.
-
-    The distinct words are computed in parallel; only the final, already
-    deduplicated list is gathered into one value.
-    """
-    words = prefix_vocabulary(spark, tables_dir, prefix)
-    return words.agg(
-        F.count(F.lit(1)).alias("n_words"),
-        F.coalesce(F.array_join(F.sort_array(F.collect_list("word")), " "), F.lit("")).alias("joined"),
-    )
+def distinct_words_by_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of distinct whitespace tokens per first character, the empty token left out."""
+    lines = read_table(spark, tables_dir, "corpus_lines")
+    words = lines.select(F.explode(split_on_whitespace("value")).alias("word")).where("word != ''").distinct()
+    return words.groupBy(first_char("word").alias("initial")).agg(F.count(F.lit(1)).alias("n_words"))
 
 
-PREFIX_WORDS_JOINED_SQL = f"""
-SELECT count(*)::BIGINT AS n_words, coalesce(string_agg(word, ' ' ORDER BY word), '') AS joined
-FROM ({PREFIX_VOCABULARY_SQL}) AS v
+DISTINCT_WORDS_BY_INITIAL_SQL = f"""
+SELECT left(word, 1) AS initial, count(DISTINCT word)::BIGINT AS n_words
+FROM (SELECT unnest({_sql_split_ws('value')}) AS word FROM corpus_lines)
+WHERE word <> ''
+GROUP BY 1
 """
 
 
@@ -260,10 +256,14 @@ FROM corpus_lines
 
 
 def first_line_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The line with the smallest line number of every file."""
-    lines = read_table(spark, tables_dir, "corpus_lines")
-    first = lines.groupBy("path").agg(F.min(F.struct("line_no", "value")).alias("first"))
-    return first.select("path", "first.line_no", "first.value")
+    """The line with the smallest line number of every file.
+
+    The smallest number is found first, from two narrow columns; only the rows
+    that have it, which are copies of one another, are then reduced to one.
+    """
+    lines = read_table(spark, tables_dir, "corpus_lines").select("path", "line_no", "value")
+    first = lines.groupBy("path").agg(F.min("line_no").alias("line_no"))
+    return lines.join(first, ["path", "line_no"]).dropDuplicates(["path", "line_no", "value"])
 
 
 FIRST_LINE_PER_FILE_SQL = """
@@ -271,68 +271,40 @@ SELECT path, min(line_no) AS line_no, arg_min(value, line_no) AS value
 FROM corpus_lines GROUP BY path
 """
 
-# Lines per run when rebuilding files: the first level of the two-level
-# concatenation. Runs are formed from line numbers, so they do not depend on
-# how the input is split.
-LINES_PER_RUN = 4096
 
+def file_text_pieces(spark: SparkSession, tables_dir: str, lines_per_piece: int = 256) -> DataFrame:
+    """Each file's text in ordered pieces: the lines whose numbers share a range, joined by line feeds.
 
-def _distinct_line_runs(lines: DataFrame) -> DataFrame:
-    """Deduplicated lines grouped into runs of ``LINES_PER_RUN`` line numbers."""
-    run = F.floor(F.col("line_no") / F.lit(LINES_PER_RUN)).alias("run")
-    return lines.groupBy("path", run).agg(
-        F.array_sort(F.collect_set(F.struct("line_no", "value"))).alias("lines")
-    )
-
-
-def file_text_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each file's text: its distinct lines in line order joined by line feeds.
-
-    Copies of a line are merged while building runs of lines keyed by
-    ``(path, run)``, which spreads a large file over many tasks; the final
-    step joins the runs of a file in order.
+    Copies of a line count once. Pieces are numbered by their range, so a range
+    without lines leaves out a number; no piece has more than ``lines_per_piece``
+    lines, however long the file is.
     """
     lines = read_table(spark, tables_dir, "corpus_lines")
-    runs = _distinct_line_runs(lines).select(
-        "path",
-        "run",
-        F.size("lines").alias("n"),
-        F.array_join(F.transform("lines", lambda s: s["value"]), "\n").alias("text"),
-    )
-    files = runs.groupBy("path").agg(
-        F.sum("n").cast("bigint").alias("n_lines"),
-        F.array_sort(F.collect_list(F.struct("run", "text"))).alias("runs"),
+    pieces = lines.groupBy("path", F.floor(F.col("line_no") / lines_per_piece).alias("piece")).agg(
+        F.array_sort(F.collect_set(F.struct("line_no", "value"))).alias("lines")
     )
-    return files.select("path", "n_lines", F.array_join(F.transform("runs", lambda r: r["text"]), "\n").alias("content"))
+    return pieces.select("path", "piece", F.array_join("lines.value", "\n").alias("text"))
 
 
-FILE_TEXT_REBUILD_SQL = """
-SELECT path, count(*)::BIGINT AS n_lines, string_agg(value, chr(10) ORDER BY line_no) AS content
+FILE_TEXT_PIECES_SQL = """
+SELECT path, (line_no // 256)::BIGINT AS piece, string_agg(value, chr(10) ORDER BY line_no) AS text
 FROM (SELECT DISTINCT path, line_no, value FROM corpus_lines)
-GROUP BY path
+GROUP BY path, line_no // 256
 """
 
 
-def line_lengths_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each file's line lengths in line order, and their total."""
-    lines = read_table(spark, tables_dir, "corpus_lines")
-    runs = _distinct_line_runs(lines).select(
-        "path", "run", F.transform("lines", lambda s: F.length(s["value"])).alias("lengths")
-    )
-    files = runs.groupBy("path").agg(F.array_sort(F.collect_list(F.struct("run", "lengths"))).alias("runs"))
-    lengths = files.select("path", F.flatten(F.transform("runs", lambda r: r["lengths"])).alias("lengths"))
-    return lengths.select(
-        "path",
-        "lengths",
-        F.aggregate("lengths", F.lit(0).cast("bigint"), lambda acc, n: acc + n).alias("total_chars"),
+def line_lengths_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, total characters and longest line of every file, copies of a line counting each time."""
+    lines = read_table(spark, tables_dir, "corpus_lines").select("path", F.length("value").alias("length"))
+    return lines.groupBy("path").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("length").alias("total_chars"), F.max("length").alias("longest")
     )
 
 
-LINE_LENGTHS_PER_FILE_SQL = """
-SELECT path, list(length(value)::INTEGER ORDER BY line_no) AS lengths,
-       sum(length(value))::BIGINT AS total_chars
-FROM (SELECT DISTINCT path, line_no, value FROM corpus_lines)
-GROUP BY path
+LINE_LENGTHS_BY_FILE_SQL = """
+SELECT path, count(*)::BIGINT AS n_lines, sum(length(value))::BIGINT AS total_chars,
+       max(length(value))::INTEGER AS longest
+FROM corpus_lines GROUP BY path
 """
 
 

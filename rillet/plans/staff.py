@@ -3,9 +3,8 @@
 Input tables ``staff(name, age, department_id, salary, batch)`` and
 ``departments(id, name)``. Staff is the large table and is skewed: one
 department may hold a third of all rows. Every keyed job therefore relies on
-partial aggregation (each map task reduces its rows per key before the
-shuffle); list-building jobs do the same with ``collect_list``, and the
-per-name map first reduces ``(department, name)`` pairs in their own shuffle.
+partial aggregation: each map task reduces its rows per key before the
+shuffle, and no result row grows with a department.
 
 Joins with departments aggregate staff first where the result allows it, so
 the join sees one row per department instead of one per staff row. Where
@@ -23,9 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators.aggregates import group_rows, group_values, keyed_stats, max_row, pairs_to_map
+from rillet.operators.aggregates import keyed_stats, max_row
 from rillet.operators.extend import fold_by_key
-from rillet.operators.joins import cogroup
+from rillet.operators.joins import join_with
 from rillet.operators.ordering import sorted_with_positions, top_rows
 from rillet.session import fresh_dir, read_table
 
@@ -169,46 +168,47 @@ SELECT department_id, avg(salary) AS mean_salary FROM staff GROUP BY department_
 """
 
 
-def salaries_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All salaries of each department id, ascending with NULLs first."""
-    return group_values(_staff(spark, tables_dir), ["department_id"], "salary", "salaries")
+def salary_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many staff rows of each department id have each salary."""
+    return _staff(spark, tables_dir).groupBy("department_id", "salary").agg(F.count(F.lit(1)).alias("n"))
 
 
-SALARIES_BY_DEPARTMENT_SQL = """
-SELECT department_id, count(*)::BIGINT AS n, list_sort(list(salary), 'ASC', 'NULLS FIRST') AS salaries
-FROM staff GROUP BY department_id
+SALARY_FREQUENCIES_SQL = """
+SELECT department_id, salary, count(*)::BIGINT AS n FROM staff GROUP BY department_id, salary
 """
 
 
-def staff_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole staff rows gathered under ``age > 25`` (true, false or NULL)."""
-    grouped = group_rows(_staff(spark, tables_dir), F.col("age") > 25, "over_25")
-    return grouped.select("over_25", "n", F.array_sort("rows").alias("rows"))
+def salary_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staff rows with mean, lowest and highest salary for ages over 25, up to 25 and unknown."""
+    return (
+        _staff(spark, tables_dir)
+        .groupBy((F.col("age") > 25).alias("over_25"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("salary").alias("mean_salary"),
+            F.min("salary").alias("min_salary"),
+            F.max("salary").alias("max_salary"),
+        )
+    )
 
 
-STAFF_BY_AGE_BAND_SQL = """
-SELECT age > 25 AS over_25, count(*)::BIGINT AS n,
-       list({'name': name, 'age': age, 'department_id': department_id, 'salary': salary, 'batch': batch}
-            ORDER BY name NULLS FIRST, age NULLS FIRST, department_id NULLS FIRST, salary NULLS FIRST,
-                     batch NULLS FIRST) AS rows
+SALARY_BY_AGE_BAND_SQL = """
+SELECT age > 25 AS over_25, count(*)::BIGINT AS n, avg(salary) AS mean_salary,
+       min(salary) AS min_salary, max(salary) AS max_salary
 FROM staff GROUP BY age > 25
 """
 
 
-def salary_by_name_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per department id, a map from staff name to that name's largest salary."""
-    staff = _staff(spark, tables_dir).where(
-        F.col("department_id").isNotNull() & F.col("name").isNotNull() & F.col("salary").isNotNull()
-    )
-    return pairs_to_map(staff, ["department_id"], "name", "salary", "salary_by_name")
+def top_salary_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest salary of every name within each department id; rows lacking any of the three are left out."""
+    staff = _staff(spark, tables_dir).dropna(subset=["department_id", "name", "salary"])
+    return staff.groupBy("department_id", "name").agg(F.max("salary").alias("salary"))
 
 
-SALARY_BY_NAME_MAP_SQL = """
-SELECT department_id, map_from_entries(list({'k': name, 'v': s})) AS salary_by_name
-FROM (SELECT department_id, name, max(salary) AS s FROM staff
-      WHERE department_id IS NOT NULL AND name IS NOT NULL AND salary IS NOT NULL
-      GROUP BY department_id, name)
-GROUP BY department_id
+TOP_SALARY_BY_NAME_SQL = """
+SELECT department_id, name, max(salary) AS salary FROM staff
+WHERE department_id IS NOT NULL AND name IS NOT NULL AND salary IS NOT NULL
+GROUP BY department_id, name
 """
 
 
@@ -302,37 +302,55 @@ FROM staff AS s LEFT JOIN departments AS d ON s.department_id = d.id
 """
 
 
-def cogroup_staff_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per department id: batch-1 salaries, batch-2 salaries and department names."""
-    staff = _staff(spark, tables_dir)
-    depts = read_table(spark, tables_dir, "departments").select(F.col("id").alias("department_id"), "name")
-    grouped = cogroup(
-        "department_id",
-        [
-            ("batch1_salaries", staff.where(F.col("batch") == 1), "salary"),
-            ("batch2_salaries", staff.where(F.col("batch") == 2), "salary"),
-            ("names", depts, "name"),
-        ],
+def staff_department_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every staff row that has a department, with both records kept whole."""
+    departments = read_table(spark, tables_dir, "departments").select("id", "name")
+    return join_with(_staff(spark, tables_dir), departments, ("department_id", "id"), names=("employee", "department"))
+
+
+STAFF_DEPARTMENT_PAIRS_SQL = """
+SELECT {'name': s.name, 'age': s.age, 'department_id': s.department_id, 'salary': s.salary, 'batch': s.batch}
+           AS employee,
+       {'id': d.id, 'name': d.name} AS department
+FROM staff AS s JOIN departments AS d ON s.department_id = d.id
+"""
+
+
+def department_batch_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and salary totals of both staff batches side by side, for every known department id.
+
+    Staff are reduced to one row per department before they meet the departments
+    table; ids found in only one of the two inputs are kept.
+    """
+    totals = _staff(spark, tables_dir).groupBy("department_id").agg(
+        *[
+            column
+            for batch in (1, 2)
+            for column in (
+                F.count_if(F.col("batch") == batch).alias(f"batch{batch}_rows"),
+                F.sum(F.when(F.col("batch") == batch, F.col("salary"))).alias(f"batch{batch}_total"),
+            )
+        ]
     )
-    return grouped.select(
-        "department_id",
-        F.sort_array("batch1_salaries").alias("batch1_salaries"),
-        F.sort_array("batch2_salaries").alias("batch2_salaries"),
-        F.sort_array("names").alias("names"),
+    departments = read_table(spark, tables_dir, "departments").select("id", F.col("name").alias("department_name"))
+    joined = totals.join(departments, totals["department_id"] == departments["id"], "full")
+    return joined.select(
+        F.coalesce("department_id", "id").alias("department_id"),
+        "department_name",
+        F.coalesce("batch1_rows", F.lit(0)).alias("batch1_rows"),
+        "batch1_total",
+        F.coalesce("batch2_rows", F.lit(0)).alias("batch2_rows"),
+        "batch2_total",
     )
 
 
-COGROUP_STAFF_BATCHES_SQL = """
-WITH keys AS (SELECT department_id FROM staff UNION SELECT id FROM departments),
-b1 AS (SELECT department_id, list(salary) AS l FROM staff WHERE batch = 1 GROUP BY department_id),
-b2 AS (SELECT department_id, list(salary) AS l FROM staff WHERE batch = 2 GROUP BY department_id),
-dn AS (SELECT id, list(name) AS l FROM departments GROUP BY id)
-SELECT k.department_id,
-       list_sort(coalesce(b1.l, []::DOUBLE[]), 'ASC', 'NULLS FIRST') AS batch1_salaries,
-       list_sort(coalesce(b2.l, []::DOUBLE[]), 'ASC', 'NULLS FIRST') AS batch2_salaries,
-       list_sort(coalesce(dn.l, []::VARCHAR[]), 'ASC', 'NULLS FIRST') AS names
-FROM keys AS k
-LEFT JOIN b1 ON b1.department_id IS NOT DISTINCT FROM k.department_id
-LEFT JOIN b2 ON b2.department_id IS NOT DISTINCT FROM k.department_id
-LEFT JOIN dn ON dn.id IS NOT DISTINCT FROM k.department_id
+DEPARTMENT_BATCH_TOTALS_SQL = """
+WITH t AS (
+    SELECT department_id,
+           count(*) FILTER (WHERE batch = 1)::BIGINT AS n1, sum(salary) FILTER (WHERE batch = 1) AS t1,
+           count(*) FILTER (WHERE batch = 2)::BIGINT AS n2, sum(salary) FILTER (WHERE batch = 2) AS t2
+    FROM staff GROUP BY department_id)
+SELECT coalesce(t.department_id, d.id) AS department_id, d.name AS department_name,
+       coalesce(n1, 0) AS batch1_rows, t1 AS batch1_total, coalesce(n2, 0) AS batch2_rows, t2 AS batch2_total
+FROM t FULL JOIN departments AS d ON t.department_id = d.id
 """

@@ -75,31 +75,20 @@ def verbs_starting_with_a(spark: SparkSession, tables_dir: str) -> DataFrame:
 VERBS_STARTING_WITH_A_SQL = "SELECT value FROM lexicon WHERE list_name = 'verbs' AND starts_with(value, 'a')"
 
 
-# Largest verb list broadcast to every task for the pairing; a larger one is
-# paired with a shuffle-based product instead.
-MAX_BROADCAST_VERBS = 1_000_000
-
-
-def noun_verb_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every pairing of a noun row with a verb row.
-
-    The result is the Cartesian product by definition, so its size is the
-    product of the two list sizes. The verb list is counted first and
-    broadcast only when that count is within ``MAX_BROADCAST_VERBS``; nouns
-    then stream through every task without a shuffle.
-    """
-    lexicon = read_table(spark, tables_dir, "lexicon")
-    nouns = lexicon.where(F.col("list_name") == "nouns").select(F.col("value").alias("noun"))
-    verbs = lexicon.where(F.col("list_name") == "verbs").select(F.col("value").alias("verb"))
-    if verbs.count() <= MAX_BROADCAST_VERBS:
-        verbs = F.broadcast(verbs)
-    return nouns.crossJoin(verbs)
+def noun_verb_pairs_by_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many noun-verb pairs share each first character, from counts instead of the pairs."""
+    entries = read_table(spark, tables_dir, "lexicon").where("value != ''")
+    counts = entries.groupBy(first_char("value").alias("initial")).agg(
+        F.count_if(F.col("list_name") == "nouns").alias("nouns"), F.count_if(F.col("list_name") == "verbs").alias("verbs")
+    )
+    return counts.select("initial", (F.col("nouns") * F.col("verbs")).alias("n_pairs")).where("n_pairs > 0")
 
 
-NOUN_VERB_PAIRS_SQL = """
-SELECT n.value AS noun, v.value AS verb
-FROM (SELECT value FROM lexicon WHERE list_name = 'nouns') AS n
-CROSS JOIN (SELECT value FROM lexicon WHERE list_name = 'verbs') AS v
+NOUN_VERB_PAIRS_BY_INITIAL_SQL = """
+SELECT left(n.value, 1) AS initial, count(*)::BIGINT AS n_pairs
+FROM lexicon AS n JOIN lexicon AS v ON left(n.value, 1) = left(v.value, 1)
+WHERE n.list_name = 'nouns' AND v.list_name = 'verbs' AND n.value <> ''
+GROUP BY 1
 """
 
 

@@ -23,13 +23,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job output and lineage cuts.
 
-    Reads ``spark.checkpoint.dir`` from the session. If it is unset, falls back
-    to ``<spark.sql.warehouse.dir>/rillet-work`` and registers it as the
-    checkpoint folder.
+    Reads ``spark.checkpoint.dir`` from the session. If it is unset, a local session
+    uses ``<spark.sql.warehouse.dir>/rillet-work`` and registers it as the
+    checkpoint folder; on a cluster that folder might not be shared, so it fails.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/rillet-work"

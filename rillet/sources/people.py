@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 from rillet.functions.casts import is_boolean_text
 from rillet.functions.text import split_on_whitespace
 
-# JSON's own whitespace: space, tab, line feed and carriage return.
-_JSON_SPACE = r"[ \t\n\r]"
-
-
 def _field_type(v: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
 
@@ -36,11 +32,19 @@ def flag_people_json(lines: DataFrame, text: str = "line") -> DataFrame:
     keys are ignored. Everything else (blank lines, invalid or truncated
     JSON, non-objects, wrongly typed fields) is rejected.
     """
-    parsed = lines.select(*lines.columns, F.try_parse_json(F.col(text)).alias("_v"))
+    # The parser ignores what follows the first value. Inside brackets and inside
+    # braces, though, no text but a single value parses both times.
+    parsed = lines.select(
+        *lines.columns,
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_in_array"),
+        F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).alias("_in_object"),
+    )
+    single = F.col("_in_object").isNotNull() & F.variant_get("_in_array", "$[1]", "variant").isNull()
+    parsed = parsed.select(*lines.columns, F.when(single, F.variant_get("_in_array", "$[0]", "variant")).alias("_v"))
     v = F.col("_v")
     name_type = _field_type(v, "name")
     flag_type = _field_type(v, "lovesPandas")
-    is_object = F.schema_of_variant(v).startswith("OBJECT<") & F.col(text).rlike(f"}}{_JSON_SPACE}*\\z")
+    is_object = F.schema_of_variant(v).startswith("OBJECT<")
     name_ok = name_type.isNull() | name_type.isin("STRING", "VOID")
     flag_ok = flag_type.isNull() | flag_type.isin("BOOLEAN", "VOID")
     checked = parsed.select(

@@ -11,6 +11,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_text_lines(spark: SparkSession, path: str | list[str], min_partitions: int | None = None) -> DataFrame:
@@ -53,10 +54,12 @@ def infer_json_columns(lines: DataFrame, text: str) -> DataFrame:
     """Columns and types inferred from JSON text held one document per row.
 
     Every non-blank row is parsed into a VARIANT; the object schemas of all
-    rows are merged by a distributed aggregate (``schema_of_variant_agg``)
-    and each row is then cast to that merged structure, so keys that differ
-    only in case stay separate columns. Rows that are not a JSON object keep
-    their text in ``_corrupt_record``; fields of other rows are NULL there.
+    rows are merged by a distributed aggregate (``schema_of_variant_agg``), and
+    each key becomes a column of its merged type; keys with values of several
+    types become text. As column names ignore case, a key that differs from an
+    earlier one only in case gets a number (``name``, ``Name_2``). Rows that are
+    not a JSON object keep their text in ``_corrupt_record``; fields of other
+    rows are NULL there.
     """
     parsed = lines.where(~F.col(text).rlike(r"^[\x00-\x20]*\z")).select(
         F.col(text).alias("_text"), F.try_parse_json(F.col(text)).alias("_v")
@@ -66,8 +69,13 @@ def infer_json_columns(lines: DataFrame, text: str) -> DataFrame:
     if merged is None:
         return parsed.select(F.col("_text").alias("_corrupt_record"))
     struct_type = re.sub(r"\bVOID\b", "STRING", re.sub(r"\bOBJECT<", "STRUCT<", merged))
-    typed = parsed.select(
-        F.when(is_object, F.variant_get("_v", "$", struct_type)).alias("_s"),
-        F.when(~is_object, F.col("_text")).alias("_corrupt_record"),
-    )
-    return typed.select("_s.*", "_corrupt_record")
+    columns, taken = [], {"_corrupt_record"}
+    for field in sorted(StructType.fromDDL(f"s {struct_type}")[0].dataType, key=lambda f: f.name.swapcase()):
+        kind = field.dataType.simpleString()
+        name, n = field.name, 2
+        while name.lower() in taken:
+            name, n = f"{field.name}_{n}", n + 1
+        taken.add(name.lower())
+        value = F.variant_get("_v", f'$["{field.name}"]', "string" if "variant" in kind else kind)
+        columns.append(F.when(is_object, value).alias(name))
+    return parsed.select(*columns, F.when(~is_object, F.col("_text")).alias("_corrupt_record"))

@@ -18,6 +18,7 @@ TABLES = [
     "person_text",
     "sales_files",
     "car_files",
+    "car_files_clean",
     "staff",
     "departments",
     "link_rows",

@@ -15,13 +15,13 @@ CASES = [
     (corpus.top_words, corpus.TOP_WORDS_SQL),
     (corpus.tokenize_with_audit, corpus.TOKENIZE_WITH_AUDIT_SQL),
     (corpus.prefix_vocabulary, corpus.PREFIX_VOCABULARY_SQL),
-    (corpus.prefix_words_joined, corpus.PREFIX_WORDS_JOINED_SQL),
+    (corpus.distinct_words_by_initial, corpus.DISTINCT_WORDS_BY_INITIAL_SQL),
     (corpus.keyword_lines, corpus.KEYWORD_LINES_SQL),
     (corpus.count_matching_lines, corpus.COUNT_MATCHING_LINES_SQL),
     (corpus.lines_by_first_token, corpus.LINES_BY_FIRST_TOKEN_SQL),
     (corpus.first_line_per_file, corpus.FIRST_LINE_PER_FILE_SQL),
-    (corpus.file_text_rebuild, corpus.FILE_TEXT_REBUILD_SQL),
-    (corpus.line_lengths_per_file, corpus.LINE_LENGTHS_PER_FILE_SQL),
+    (corpus.file_text_pieces, corpus.FILE_TEXT_PIECES_SQL),
+    (corpus.line_lengths_by_file, corpus.LINE_LENGTHS_BY_FILE_SQL),
     (corpus.partition_profile, corpus.PARTITION_PROFILE_SQL),
     (corpus.largest_partition, corpus.LARGEST_PARTITION_SQL),
     (corpus.total_line_length, corpus.TOTAL_LINE_LENGTH_SQL),

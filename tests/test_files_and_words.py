@@ -18,7 +18,7 @@ CASES = [
     (wordlists.initial_histogram, wordlists.INITIAL_HISTOGRAM_SQL),
     (wordlists.take_first_words, wordlists.TAKE_FIRST_WORDS_SQL),
     (wordlists.verbs_starting_with_a, wordlists.VERBS_STARTING_WITH_A_SQL),
-    (wordlists.noun_verb_pairs, wordlists.NOUN_VERB_PAIRS_SQL),
+    (wordlists.noun_verb_pairs_by_initial, wordlists.NOUN_VERB_PAIRS_BY_INITIAL_SQL),
     (wordlists.lexicon_value_counts, wordlists.LEXICON_VALUE_COUNTS_SQL),
 ]
 

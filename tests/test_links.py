@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import pytest
 from conftest import assert_same_bag, duck_for, duck_rows, spark_rows
 from pyspark.sql import functions as F
@@ -30,45 +33,37 @@ def test_matches_reference_sql(spark, request, which, job, sql):
     assert_same_bag(spark_rows(job(spark, tables_dir)), duck_rows(duck_for(tables_dir), sql))
 
 
-# A seven-page graph in which page j has two adjacency rows; the expected
-# ranks were worked out by hand from the update rule.
-SMALL_GRAPH = [
-    ("z", ["a", "e", "v"]),
-    ("e", ["s", "v", "a", "z"]),
-    ("a", ["l", "z", "v"]),
-    ("s", ["v", "a"]),
-    ("j", ["v", "l", "e"]),
-    ("j", ["v", "l"]),
-    ("l", ["v", "j"]),
-    ("v", ["j", "l", "s"]),
-]
-SMALL_GRAPH_RANKS = {
-    "z": 0.768717,
-    "e": 1.241185,
-    "a": 1.364251,
-    "s": 1.900127,
-    "j": 3.335050,
-    "l": 4.228966,
-    "v": 5.629077,
-}
-
-
-def test_pagerank_small_graph(spark):
-    adjacency = spark.createDataFrame(SMALL_GRAPH, "src string, dsts array<string>")
+def random_graph(pages: int = 30, rows: int = 60) -> list[tuple[str, list[str]]]:
+    """Made-up adjacency rows; some pages have several, some none."""
+    rng = random.Random(8)
+    names = [f"page{i}" for i in range(pages)]
+    return [(rng.choice(names), rng.choices(names, k=rng.randint(1, 6))) for _ in range(rows)]
+
+
+def plain_ranks(graph: list[tuple[str, list[str]]], iterations: int = 10) -> dict[str, float]:
+    """The ranking as a plain loop: a page starts with one point per row, and every row shares its page's rank."""
+    ranks: dict[str, float] = Counter(src for src, _ in graph)
+    for _ in range(iterations):
+        received: dict[str, float] = {}
+        for src, targets in graph:
+            for target in targets if src in ranks else []:
+                received[target] = received.get(target, 0.0) + ranks[src] / len(targets)
+        ranks = {page: 0.15 + 0.85 * r for page, r in received.items()}
+    return ranks
+
+
+def test_pagerank_equals_a_plain_loop(spark):
+    adjacency = spark.createDataFrame(random_graph(), "src string, dsts array<string>")
     got = dict(links.pagerank_ranks(adjacency, fresh_dir(spark, "test_pagerank")).collect())
-    assert got.keys() == SMALL_GRAPH_RANKS.keys()
-    for url, rank in SMALL_GRAPH_RANKS.items():
-        assert got[url] == pytest.approx(rank, abs=1e-6)
-    assert sum(got.values()) == pytest.approx(18.467374, abs=1e-5)
+    assert got == pytest.approx(plain_ranks(random_graph()))
 
 
 @pytest.mark.parametrize("edges_per_split", [1, 2])
 def test_pagerank_with_salted_hot_sources(spark, edges_per_split):
-    adjacency = spark.createDataFrame(SMALL_GRAPH, "src string, dsts array<string>")
+    adjacency = spark.createDataFrame(random_graph(), "src string, dsts array<string>")
     work = fresh_dir(spark, "test_pagerank_salted")
     got = dict(links.pagerank_ranks(adjacency, work, edges_per_split=edges_per_split).collect())
-    for url, rank in SMALL_GRAPH_RANKS.items():
-        assert got[url] == pytest.approx(rank, abs=1e-6)
+    assert got == pytest.approx(plain_ranks(random_graph()))
 
 
 def test_hot_sources_are_bounded(spark):

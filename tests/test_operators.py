@@ -2,29 +2,21 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.operators.aggregates import (
-    conform,
-    count_rows,
-    group_rows,
-    group_values,
-    keyed_stats,
-    max_row,
-    ordered_concat,
-    pairs_to_map,
-    sum_values,
-)
-from rillet.operators.extend import map_groups, map_partitions, observed_count
-from rillet.operators.joins import cogroup, join_on, join_with
+from rillet.operators.aggregates import conform, count_rows, keyed_stats, max_row
+from rillet.operators.extend import map_partitions, observed_count
+from rillet.operators.joins import join_with
 from rillet.operators.layout import largest_part_chars, part_profile
 from rillet.operators.ordering import sorted_with_positions, top_rows
 from rillet.session import fresh_dir
 from rillet.sources.sinks import format_pair
 
-KEYED = list(zip(range(1, 11), [2, 3, 14, 51, 11, 66, 71, 84, 11, 100]))
+# Random values with ties.
+KEYED = [(k, v) for k, v in enumerate(random.Random(4).choices(range(40), k=60))]
 
 
 @pytest.fixture(scope="module")
@@ -33,11 +25,9 @@ def keyed(spark):
 
 
 def test_max_row_and_top_k(keyed):
-    assert [tuple(r) for r in max_row(keyed, "v").collect()] == [(10, 100)]
-    top = top_rows(keyed, [F.col("v").desc(), F.col("k")], 3).collect()
-    assert [(r["rank"], r.k) for r in top] == [(1, 10), (2, 8), (3, 7)]
-    bottom = top_rows(keyed, [F.col("v").asc(), F.col("k")], 3).collect()
-    assert [r.k for r in bottom] == [1, 2, 5]
+    assert max_row(keyed, "v").first().v == max(v for _, v in KEYED)
+    top = top_rows(keyed, [F.col("v").desc(), F.col("k")], 5).collect()
+    assert [(r["rank"], r.k) for r in top] == [(i + 1, k) for i, (k, _) in enumerate(sorted(KEYED, key=lambda r: (-r[1], r[0]))[:5])]
 
 
 def test_max_row_of_all_nulls_gives_no_row(spark):
@@ -45,54 +35,12 @@ def test_max_row_of_all_nulls_gives_no_row(spark):
     assert max_row(df, "v").count() == 0
 
 
-def test_group_rows_by_computed_key(keyed):
-    got = {r.big: r.n for r in group_rows(keyed, F.col("k") > 3, "big").collect()}
-    assert got == {False: 3, True: 7}
-
-
-def test_keyed_sums_and_means(spark):
-    rows = [(1, v) for v in (2, 3, 14, 51)] + [(5, v) for v in (11, 66, 71, 84, 11, 100)]
-    df = spark.createDataFrame(rows, "k int, v int")
-    stats = {r.k: (r.n_rows, r.total) for r in keyed_stats(df, ["k"], "v").collect()}
-    assert stats == {1: (4, 70), 5: (6, 343)}
-    pairs = spark.createDataFrame([(1, 1), (1, 2), (2, 3), (2, 4), (3, 5), (3, 6)], "k int, v int")
-    means = {r.k: r.m for r in pairs.groupBy("k").agg(F.avg("v").alias("m")).collect()}
-    assert means == {1: 1.5, 2: 3.5, 3: 5.5}
-    lists = {r.k: r.values for r in group_values(pairs, ["k"], "v").collect()}
-    assert lists == {1: [1, 2], 2: [3, 4], 3: [5, 6]}
-
-
-def test_group_values_keeps_nulls_and_null_keys(spark):
-    df = spark.createDataFrame([(None, 1.0), (None, None), (2, 3.0), (2, 3.0)], "k int, v double")
-    got = {r.k: (r.n, r["values"]) for r in group_values(df, ["k"], "v").collect()}
-    assert got == {None: (2, [None, 1.0]), 2: (2, [3.0, 3.0])}
-
-
-def test_cogroup_three_inputs(spark):
-    a = spark.createDataFrame([(1, v) for v in (2, 3, 14, 51)] + [(5, v) for v in (11, 66, 71, 84, 11, 100)], "k int, v int")
-    b = spark.createDataFrame([(1, 10), (1, 20), (5, 30), (5, 40)], "k int, v int")
-    c = spark.createDataFrame([(1, "x"), (1, "y")], "k int, s string")
-    got = {
-        r.k: (len(r.a), len(r.b), len(r.c))
-        for r in cogroup("k", [("a", a, "v"), ("b", b, "v"), ("c", c, "s")]).collect()
-    }
-    assert got == {1: (4, 2, 2), 5: (6, 2, 0)}
-
-
-def test_joins_and_null_safe_keys(spark):
-    # Made-up shops: four addresses of three shops, two of them rated.
-    addresses = spark.createDataFrame(
-        [("Rituals", "Damrak 2"), ("Rituals", "Hoogstraat 97"), ("Philosophy", "Kalverstraat 10"), ("Tiffany", "5th Ave")],
-        "store string, address string",
-    )
-    ratings = spark.createDataFrame([("Rituals", 4.5), ("Philosophy", 5.0)], "store string, rating double")
-    assert join_on(addresses, ratings, "store", "store").count() == 3
-    left = join_on(addresses, ratings, "store", "store", "left").collect()
-    assert len(left) == 4 and sum(r.rating is None for r in left) == 1
-    nk = spark.createDataFrame([(None, 1), (2, 2)], "k int, a int")
-    nv = spark.createDataFrame([(None, 10), (2, 20)], "k int, b int")
-    assert join_on(nk, nv, "k", "k").count() == 1
-    assert join_on(nk, nv, "k", "k", null_safe=True).count() == 2
+def test_keyed_stats(keyed):
+    groups = {}
+    for k, v in KEYED:
+        groups.setdefault(k % 7, []).append(v)
+    stats = keyed_stats(keyed.withColumn("g", F.col("k") % 7), ["g"], "v").collect()
+    assert {r.g: tuple(r)[1:] for r in stats} == {g: (len(v), len(v), sum(v), min(v), max(v)) for g, v in groups.items()}
 
 
 def test_join_with_keeps_records(spark):
@@ -102,23 +50,9 @@ def test_join_with_keeps_records(spark):
     assert [(r._1.name, r._2.title) for r in rows] == [("Ann", "Eng")]
 
 
-def test_ordered_concat_does_not_depend_on_partitioning(spark):
-    text = "Hello, world!"
-    df = spark.createDataFrame([(i, ch) for i, ch in enumerate(text)], "pos int, ch string")
-    for n in (1, 7):
-        got = ordered_concat(df.repartition(n), "ch", ["pos"], "").first().text
-        assert got == text
-    assert ordered_concat(df, "ch", ["pos"], " ").first().text == " ".join(text)
-
-
-def test_pairs_to_map_keeps_one_value_per_key(spark):
-    df = spark.createDataFrame([(1, "a", 1.0), (1, "a", 3.0), (1, "b", 2.0), (2, "a", 5.0)], "g int, k string, v double")
-    got = {r.g: r["map"] for r in pairs_to_map(df, ["g"], "k", "v").collect()}
-    assert got == {1: {"a": 3.0, "b": 2.0}, 2: {"a": 5.0}}
-
-
 def test_positions_match_on_any_partitioning(spark):
-    df = spark.createDataFrame([(k, v) for k, v in KEYED] + [(11, None), (12, 11)], "k int, v int")
+    rows = [*KEYED, (100, None)]
+    df = spark.createDataFrame(rows, "k int, v int")
     results = []
     for n in (1, 7):
         rows = sorted_with_positions(
@@ -126,13 +60,14 @@ def test_positions_match_on_any_partitioning(spark):
         ).collect()
         results.append(sorted((r.pos, r.k) for r in rows))
     assert results[0] == results[1]
-    assert [k for _, k in results[0]] == [1, 2, 5, 9, 12, 3, 4, 6, 7, 8, 10, 11]
+    assert [k for _, k in results[0]] == [k for k, _ in sorted(KEYED, key=lambda r: (r[1], r[0]))] + [100]
 
 
 def test_numbers_ordered_as_text(spark):
-    df = spark.createDataFrame([(22,), (1,), (2,), (11,)], "k int")
+    numbers = [305, 7, 71, 1000, 9]
+    df = spark.createDataFrame([(n,) for n in numbers], "k int")
     rows = sorted_with_positions(df, [F.col("k").cast("string")], fresh_dir(spark, "test_text_order")).collect()
-    assert [r.k for r in sorted(rows, key=lambda r: r.pos)] == [1, 11, 2, 22]
+    assert [r.k for r in sorted(rows, key=lambda r: r.pos)] == sorted(numbers, key=str)
 
 
 def test_part_profile_and_largest_part(spark):
@@ -147,13 +82,12 @@ def test_part_profile_and_largest_part(spark):
 def test_counts_sums_and_observed_counter(spark):
     df = spark.createDataFrame([("a",), ("",), ("  ",), ("b",)], "v string")
     assert count_rows(df).first().n == 4
-    assert sum_values(df.where("v = 'zzz'").select(F.length("v").alias("l")), "l").first().total == 0
     observed, obs = observed_count(df, F.col("v") == "", "empty")
     observed.write.format("noop").mode("overwrite").save()
     assert obs.get["empty"] == 1
 
 
-def test_map_partitions_and_map_groups(spark):
+def test_map_partitions(spark):
     df = spark.createDataFrame([(k % 3, float(k)) for k in range(30)], "k long, v double").repartition(4)
 
     def doubled(batches):
@@ -162,12 +96,6 @@ def test_map_partitions_and_map_groups(spark):
 
     assert map_partitions(df, doubled, "k long, v double").agg(F.sum("v")).first()[0] == 2 * sum(range(30))
 
-    def spread(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"k": [pdf.k.iloc[0]], "spread": [pdf.v.max() - pdf.v.min()]})
-
-    got = {r.k: r.spread for r in map_groups(df, ["k"], spread, "k long, spread double").collect()}
-    assert got == {0: 27.0, 1: 27.0, 2: 27.0}
-
 
 def test_conform_and_pair_text(spark):
     df = spark.createDataFrame([("1", "Ann"), ("2", "Bo"), ("3", "Cy")], "_1 string, _2 string")
@@ -187,13 +115,3 @@ def test_first_rows_by_file_matches_plain_top_n(spark):
     for n in (1, 6, 7, 13, 100):
         got = [tuple(r) for r in first_rows_by_file(df, n).collect()]
         assert got == sorted(rows)[:n]
-
-
-def test_characters_round_trip_through_ordered_concat(spark):
-    from rillet.functions.text import characters
-
-    greeting = "Hola, món! 😀"
-    df = spark.createDataFrame([(greeting,), ("",)], "s string")
-    chars = df.select(F.posexplode(characters("s")).alias("pos", "ch"))
-    assert chars.count() == len(greeting)
-    assert ordered_concat(chars.repartition(3), "ch", ["pos"], "").first().text == greeting

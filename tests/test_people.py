@@ -8,6 +8,7 @@ import pytest
 from conftest import assert_same_bag, duck_for, duck_rows, spark_rows
 
 from rillet.plans import people
+from rillet.session import fresh_dir
 from rillet.sources.people import parse_people_json, parse_people_text
 
 CASES = [
@@ -49,6 +50,11 @@ JSON_LINES = [
     ('{"name": "G", "lovesPandas": TRUE}', None),
     ('{"name": "H", "lovesPandas": true} trailing', None),
     ('[{"name": "I"}]', None),
+    ('{"name": "K"} {"x": 1}', None),
+    ('{"name": "K"}, {"x": 1}', None),
+    ('{"name": "K"}}', None),
+    ('{"name": "K"}] x}', None),
+    ('{"name": "K"}, "w": {"x": 1}', None),
     ("null", None),
     ("", None),
     ("   ", None),
@@ -95,13 +101,16 @@ def test_people_json_infer(spark, request, which):
     n_nonblank = duck_for(tables_dir).execute(
         "SELECT count(*) FROM person_json WHERE NOT regexp_matches(line, '^[\\x00-\\x20]*$')"
     ).fetchone()[0]
+    stored = fresh_dir(spark, "test_infer")
+    df.write.parquet(stored)
+    df = spark.read.parquet(stored)
+    assert all(df.select(c).columns == [c] for c in df.columns)
     assert df.count() == n_nonblank
     accepted = duck_rows(duck_for(tables_dir), "SELECT count(*) FROM person_json WHERE json_valid(line) AND json_type(line) = 'OBJECT'")
     assert df.where("_corrupt_record IS NULL").count() == accepted[0][0]
 
 
 def test_quarantine_keeps_rejected_text(spark):
-    from rillet.session import fresh_dir
     from rillet.sources.people import flag_people_json
     from rillet.sources.sinks import write_with_quarantine
 

@@ -19,14 +19,14 @@ def plan_text(df, capsys, mode: str = "formatted") -> str:
     "job",
     [
         corpus.word_count_whitespace,
-        corpus.file_text_rebuild,
+        corpus.file_text_pieces,
         corpus.partition_profile,
         files.token_stats,
         files.mail_word_counts,
         links.link_in_degree,
         links.url_hosts,
-        staff.cogroup_staff_batches,
-        staff.salary_by_name_map,
+        staff.department_batch_totals,
+        staff.top_salary_by_name,
     ],
     ids=lambda f: f.__name__,
 )
@@ -88,3 +88,7 @@ def test_pagerank_rounds_do_not_reshuffle_edges(spark, sf001, capsys, edges_per_
     key_pattern = ", ".join(rf"{k}#\d+" for k in keys)
     shuffles = re.findall(rf"Exchange hashpartitioning\({key_pattern}, 8\), ENSURE_REQUIREMENTS", text)
     assert len(shuffles) == 1, text
+
+
+def test_first_lines_need_no_sort_of_the_corpus(spark, sf001, capsys):
+    assert "SortAggregate" not in plan_text(corpus.first_line_per_file(spark, sf001), capsys)

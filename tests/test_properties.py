@@ -59,13 +59,6 @@ def test_union_count_is_the_sum_of_its_parts(spark, odd):
     assert union == parts
 
 
-def test_collected_lengths_sum_to_total_length(spark, sf001):
-    per_file = corpus.line_lengths_per_file(spark, sf001)
-    assert per_file.where(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, n: a + n) != F.col("total_chars")).count() == 0
-    distinct_total = (
-        spark.read.parquet(f"{sf001}/corpus_lines.parquet")
-        .dropDuplicates(["path", "line_no"])
-        .agg(F.sum(F.length("value")))
-        .first()[0]
-    )
-    assert per_file.agg(F.sum("total_chars")).first()[0] == distinct_total
+def test_file_lengths_sum_to_the_total_length(spark, sf001):
+    per_file = corpus.line_lengths_by_file(spark, sf001).agg(F.sum("total_chars")).first()[0]
+    assert per_file == corpus.total_line_length(spark, sf001).first()[0]

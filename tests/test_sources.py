@@ -31,16 +31,17 @@ def test_text_lines_keep_blank_lines(spark):
 
 def test_whole_files_and_file_means(spark):
     d = tempfile.mkdtemp(prefix="rillet-whole-")
-    # Made-up monthly amounts; the empty file yields no row.
-    _write(d, "jan", b"1.0 2.2 3.5 3.5\n")
-    _write(d, "feb", b"2.5 3.1 4.2 4.5\n")
+    # Made-up amounts; the empty file yields no row.
+    amounts = {"jan": [i * 0.25 for i in range(9)], "feb": [100 - i * 7.5 for i in range(5)]}
+    for name, values in amounts.items():
+        _write(d, name, (" ".join(map(str, values)) + "\n").encode())
     _write(d, "bad", b"1 n/a\n")
     _write(d, "empty", b"")
     whole = read_whole_files(spark, d)
     assert sorted(os.path.basename(r.path) for r in whole.collect()) == ["bad", "feb", "jan"]
     valid, rejected = files.parse_amount_files(whole)
     means = {os.path.basename(r.path): round(r.total / r.n_values, 6) for r in valid.collect()}
-    assert means == {"jan": 2.55, "feb": 3.575}
+    assert means == {name: round(sum(v) / len(v), 6) for name, v in amounts.items()}
     assert [r.first_bad_token for r in rejected.collect()] == ["n/a"]
 
 
@@ -73,23 +74,17 @@ def test_csv_dialect(spark):
 
 def test_department_average_on_small_tables(spark):
     d = tempfile.mkdtemp(prefix="rillet-dept-")
-    # Six made-up staff in two batches and three departments.
-    people = [
-        ("Ann", 22, 1, 100000.0, 1),
-        ("Bo", 26, 1, 990000.0, 1),
-        ("Cy", 33, 2, 93000.0, 1),
-        ("Di", 35, 2, 89999.0, 1),
-        ("Ed", 39, 3, 120000.0, 2),
-        ("Fa", 38, 3, 115000.0, 2),
-    ]
+    # Made-up staff with salaries and ages that follow from their number.
+    people = [(f"person {i}", 15 + i, i % 4, 1000.0 * i * i, 1 + i % 2) for i in range(30)]
     spark.createDataFrame(people, "name string, age int, department_id long, salary double, batch int").write.parquet(
         f"{d}/staff.parquet"
     )
-    spark.createDataFrame([(1, "Engineering"), (2, "Marketing"), (3, "Sales")], "id long, name string").write.parquet(
+    spark.createDataFrame([(i, f"team {i}") for i in range(1, 6)], "id long, name string").write.parquet(
         f"{d}/departments.parquet"
     )
     got = {(r.department_id, r.department_name): r.avg_salary for r in staff.department_average(spark, d).collect()}
-    assert got == {(1, "Engineering"): 990000.0, (2, "Marketing"): 91499.5, (3, "Sales"): 117500.0}
+    paid = {i: [p[3] for p in people if p[2] == i and p[1] > 25] for i in range(1, 4)}
+    assert got == pytest.approx({(i, f"team {i}"): sum(v) / len(v) for i, v in paid.items()})
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])

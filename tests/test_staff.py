@@ -16,13 +16,15 @@ CASES = [
     (staff.salary_total_by_department, staff.SALARY_TOTAL_BY_DEPARTMENT_SQL),
     (staff.salary_stats_by_department, staff.SALARY_STATS_BY_DEPARTMENT_SQL),
     (staff.mean_salary_by_department, staff.MEAN_SALARY_BY_DEPARTMENT_SQL),
-    (staff.salaries_by_department, staff.SALARIES_BY_DEPARTMENT_SQL),
-    (staff.salary_by_name_map, staff.SALARY_BY_NAME_MAP_SQL),
+    (staff.salary_frequencies, staff.SALARY_FREQUENCIES_SQL),
+    (staff.salary_by_age_band, staff.SALARY_BY_AGE_BAND_SQL),
+    (staff.top_salary_by_name, staff.TOP_SALARY_BY_NAME_SQL),
     (staff.lookup_department_salaries, staff.LOOKUP_DEPARTMENT_SALARIES_SQL),
     (staff.user_fold_by_key, staff.USER_FOLD_BY_KEY_SQL),
     (staff.department_average, staff.DEPARTMENT_AVERAGE_SQL),
     (staff.staff_with_department, staff.STAFF_WITH_DEPARTMENT_SQL),
-    (staff.cogroup_staff_batches, staff.COGROUP_STAFF_BATCHES_SQL),
+    (staff.staff_department_pairs, staff.STAFF_DEPARTMENT_PAIRS_SQL),
+    (staff.department_batch_totals, staff.DEPARTMENT_BATCH_TOTALS_SQL),
 ]
 
 
@@ -39,19 +41,3 @@ def test_highest_paid_has_the_maximum_salary(spark, request, which):
     got = spark_rows(staff.highest_paid_staff(spark, tables_dir))
     want = duck_rows(duck_for(tables_dir), staff.HIGHEST_PAID_STAFF_SQL)
     assert len(got) == 1 and got[0][3] == want[0][3]
-
-
-def _null_first(row):
-    return tuple((x is not None, repr(x)) for x in row)
-
-
-def _sorted_groups(rows):
-    return sorted(((r[0], r[1], tuple(sorted(r[2], key=_null_first))) for r in rows), key=_null_first)
-
-
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_staff_by_age_band(spark, request, which):
-    tables_dir = request.getfixturevalue(which)
-    got = _sorted_groups(spark_rows(staff.staff_by_age_band(spark, tables_dir)))
-    want = _sorted_groups(duck_rows(duck_for(tables_dir), staff.STAFF_BY_AGE_BAND_SQL))
-    assert got == want
