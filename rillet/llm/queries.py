@@ -62,14 +62,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Digests of all conversations, read back from their formatted texts."""
-    formatted = chat.format_conversations(read_table(spark, tables_dir, "conversations"))
-    return conversation_digests(formatted)
-
-
-def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """What formatted conversations say, and what of it is under the loss."""
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Digests of what all conversations say and what of it is under the loss, read back from their formatted texts."""
+    formatted = chat.format_conversations(conversations)
 
     def digest(parts: Column) -> Column:
         return F.sha2(F.array_join(parts, ""), 256)
