@@ -99,7 +99,7 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int,
 def _similar_lines(docs: DataFrame, once: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
     """Links between distinct lines whose texts are similar."""
     # With more lines the blocks get more bits, so that chance meetings stay as rare.
-    bits = min(32, max(12, round(log2(distinct.count() + 2)) + 1))
+    bits = min(32, max(12, round(log2(distinct.count() + 2)) + 3))
     blocks = F.array(
         *[
             F.shiftrightunsigned(F.shiftleft(c, k * bits), 64 - bits)
