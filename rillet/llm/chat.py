@@ -30,7 +30,7 @@ def format_conversations(
 
     ``loss_spans`` lists the places of the texts of ``learned_role``, in code points
     with an exclusive end; control strings are never under the loss. Rows are
-    ordered by turn, then role, then text, nulls last, so ties have a fixed order
+    ordered by turn, then role, then text, nulls first, so ties have a fixed order
     and repeated rows are kept. A null role or text counts as empty. Other columns
     are ignored.
     """
