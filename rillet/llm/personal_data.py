@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.groups import bound, broadcast_if_small, cut_lineage
+from rillet.llm.groups import bound, cut_lineage
 
 # Possessive quantifiers and the look-behinds keep the time in proportion to the
 # text; they match what the plain patterns do. \G is where the last match ended.
