@@ -29,10 +29,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.functions.text import split_on_space
+from rillet.session import fresh_dir
 
 LINE_SCHEMA = "path string, line_no bigint, value string"
 
 
+def word_count_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts of all corpus lines, taken in as a stream of their Parquet files."""
+    # A stream accepts a table that is a single file only by a pattern.
+    source = f"{tables_dir.rstrip('/')}/corpus_lines.parque[t]"
+    return run_word_count_incremental(spark, source, fresh_dir(spark, "word_count_incremental"), 1000)
+
+
 def start_running_word_count(
     spark: SparkSession,
     source_dir: str,

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from _checks.streaming import corpus_arrivals
+from rillet.functions.text import split_on_space
 from rillet.plans import corpus
 from rillet.session import fresh_dir
-from rillet.streaming.word_count import run_word_count_incremental
+from rillet.streaming.word_count import run_word_count_incremental, word_count_incremental
 
 
 def _data(name):
@@ -16,7 +16,7 @@ def _data(name):
 
 def test_incremental_equals_batch(spark):
     d = _data("sf0.01")
-    got = sorted(map(tuple, corpus_arrivals.word_count_incremental(spark, d).collect()))
+    got = sorted(map(tuple, word_count_incremental(spark, d).collect()))
     want = sorted(map(tuple, corpus.word_count(spark, d).collect()))
     assert got == want
 
@@ -32,7 +32,5 @@ def test_restart_resumes_without_loss_or_double_count(spark):
     assert mid.count() > 0
     second.repartition(3).write.parquet(f"{source}/part=2")
     final = run_word_count_incremental(spark, source, work, 1)
-    from rillet.functions.text import split_on_space
-
     want = sorted(map(tuple, corpus.count_words(lines, split_on_space("value")).collect()))
     assert sorted(map(tuple, final.collect())) == want
