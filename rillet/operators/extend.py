@@ -12,7 +12,6 @@ import os
 import subprocess
 import threading
 from collections.abc import Callable, Iterator, Sequence
-from typing import Any
 
 import pandas as pd
 import pyarrow as pa
@@ -35,12 +34,13 @@ def fold_by_key(
     key: str,
     value: str,
     zero: Callable[[], tuple],
-    step: Callable[[tuple, Any], tuple],
+    step: Callable[[tuple, pd.Series], tuple],
     merge: Callable[[tuple, tuple], tuple],
     state_schema: str,
 ) -> DataFrame:
     """Per-key fold with a user's own zero, step and merge functions.
 
+    ``step`` gets a state and the values that a key has in one batch of rows.
     Runs like ``aggregateByKey``: every task folds its own rows into one state
     per key (map-side combine), only those partial states are shuffled, and
     ``merge`` combines the states of a key. A hot key therefore sends one
@@ -52,20 +52,13 @@ def fold_by_key(
     partial_schema = f"{key} string, {state_schema}"
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        states: dict[Any, tuple] = {}
-        null_key_state = None
+        states: dict[str | None, tuple] = {}
         for pdf in batches:
-            for k, v in zip(pdf[key].tolist(), pdf[value].tolist()):
-                v = None if v is None or (isinstance(v, float) and v != v) else v
-                if k is None:
-                    null_key_state = step(zero() if null_key_state is None else null_key_state, v)
-                else:
-                    states[k] = step(states[k] if k in states else zero(), v)
-        rows = [(k, *s) for k, s in states.items()]
-        if null_key_state is not None:
-            rows.append((None, *null_key_state))
-        if rows:
-            yield pd.DataFrame(rows, columns=[key, *state_fields])
+            for k, values in pdf.groupby(key, dropna=False, sort=False)[value]:
+                k = None if pd.isna(k) else k
+                states[k] = step(states[k] if k in states else zero(), values)
+        if states:
+            yield pd.DataFrame([(k, *s) for k, s in states.items()], columns=[key, *state_fields])
 
     def combine(pdf: pd.DataFrame) -> pd.DataFrame:
         state = zero()

@@ -233,11 +233,11 @@ def user_fold_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     def zero() -> tuple:
         return (0, 0.0, None)
 
-    def step(state: tuple, salary) -> tuple:
-        n, total, top = state
-        if salary is None:
+    def step(state: tuple, salaries) -> tuple:
+        known = salaries.dropna().astype(float)
+        if known.empty:
             return state
-        return (n + 1, total + salary, salary if top is None or salary > top else top)
+        return merge(state, (len(known), known.sum(), known.max()))
 
     def merge(a: tuple, b: tuple) -> tuple:
         tops = [t for t in (a[2], b[2]) if t is not None]

@@ -83,7 +83,7 @@ def test_fold_by_key_matches_brute_force(spark):
         "k",
         "v",
         lambda: (0, 0.0),
-        lambda s, v: s if v is None else (s[0] + 1, s[1] + v),
+        lambda s, values: (s[0] + values.count(), s[1] + values.sum()),
         lambda a, b: (a[0] + b[0], a[1] + b[1]),
         "n bigint, total double",
     )
