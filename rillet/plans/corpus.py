@@ -15,6 +15,8 @@ Each ``*_SQL`` constant states the same result in DuckDB SQL over a view
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,9 +145,11 @@ LIMIT 20
 
 
 def tokenize_with_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the tokens of non-blank lines, count blank lines, return the vocabulary."""
+    """Write the tokens of non-blank lines, log the number of blank lines, return the vocabulary."""
     lines = read_table(spark, tables_dir, "corpus_lines")
-    _, vocabulary = write_tokens_with_audit(lines, fresh_dir(spark, "tokenize_with_audit"))
+    out_dir = fresh_dir(spark, "tokenize_with_audit")
+    blank, vocabulary = write_tokens_with_audit(lines, out_dir)
+    logging.getLogger(__name__).info("%d blank lines; the tokens of all others are in %s/tokens", blank, out_dir)
     return vocabulary
 
 
