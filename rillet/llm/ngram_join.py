@@ -55,12 +55,16 @@ def near_duplicates(
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = cut_lineage(docs.mapInArrow(_signatures, "id long, set_a long, set_b long, bands array<long>, minima binary"))
-    classes = signed.where("bands is not null").groupBy("set_a", "set_b").agg(
-        F.min("id").alias("class_id"), F.count(F.lit(1)).alias("copies")
+    # Stored before they are joined, so that Spark can split the rows of a class with very many copies.
+    classes = cut_lineage(
+        signed.where("bands is not null")
+        .groupBy("set_a", "set_b")
+        .agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("copies"))
+        .where("copies > 1")
     )
     member = cut_lineage(
         signed.select("id", "set_a", "set_b")
-        .join(classes, ["set_a", "set_b"], "left")
+        .join(broadcast_if_small(classes), ["set_a", "set_b"], "left")
         .select("id", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("copies", F.lit(1)).alias("copies"))
     )
     heads = member.where("id = class_id").select("id", "copies")
@@ -80,17 +84,13 @@ def near_duplicates(
         by_group(texts, ["key", "lo", "hi"], _verifier(threshold), "id long, peer long, links long")
     )
     links = linked.groupBy("id").agg(F.sum("links").alias("links"))
-    groups = connected_groups(linked)
-    return (
-        member.join(links.withColumnRenamed("id", "class_id"), "class_id", "left")
-        .join(groups.withColumnRenamed("id", "class_id"), "class_id", "left")
-        .select(
-            F.col("id").alias(id_col),
-            "class_id",
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("group_id", "class_id").alias("group_id"),
-            (F.col("id") == F.coalesce("group_id", "class_id")).alias("kept"),
-        )
+    similar = cut_lineage(links.join(connected_groups(linked), "id", "left").withColumnRenamed("id", "class_id"))
+    return member.join(broadcast_if_small(similar), "class_id", "left").select(
+        F.col("id").alias(id_col),
+        "class_id",
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("group_id", "class_id").alias("group_id"),
+        (F.col("id") == F.coalesce("group_id", "class_id")).alias("kept"),
     )
 
 
