@@ -1,19 +1,19 @@
 """Fuzzy line deduplication: every group of similar lines keeps one occurrence.
 
-Lines are normalised to their words, equal lines are counted once, and every
-distinct line gets a SimHash. Lines that agree on all bits of one of its blocks
-meet; each is compared with its nearest neighbour there, and the pair is linked
-if the edit similarity of the two texts reaches the threshold. Of each connected
-group of lines, the first occurrence in the documents stays.
+Lines are normalised to their words, and equal lines are counted once. Each edit
+of a word destroys at most two of a line's pairs of adjacent words, so two similar
+lines always share one of the few pairs that come first in any fixed order, if
+those are too many for the allowed edits to destroy. Lines meet under these
+pairs, rare words first, and are linked if the edit distance of their words is
+small enough; no similar line is missed. Of each connected group of lines, the
+first occurrence in the documents stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import log2
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,14 +28,14 @@ from rillet.llm.groups import (
 )
 from rillet.llm.tokens import mixed, sequence_hashes, word_hashes
 
-# SimHash bits, of all 192, in which two lines may differ and still be compared as texts.
-NEAR_BITS = 0.15
+# Words are compared by codes of this many bits.
+CODE_BITS = 16
 
-# The code points that stand for words when texts are compared word by word.
-_FIRST_LETTER, _LETTERS = 0x3400, 0xD7FF - 0x3400
+# Word counts of a line, by the last bits of the codes.
+_BINS = 128
 
-# For each byte value, a 64-bit number whose eight bytes are the value's bits.
-_BIT_LANES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
+# Larger than any edit distance.
+_FAR = 1 << 30
 
 
 def drop_repeated_lines(
@@ -78,15 +78,15 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int,
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     found = cut_lineage(
         docs.where("text is not null").mapInArrow(
-            _lines(min_words), "doc long, line int, id long, again boolean, s0 long, s1 long, s2 long"
+            _lines(min_words), "doc long, line int, id long, again boolean, words binary"
         )
     )
     once = found.where("not again")
     distinct = cut_lineage(
-        once.groupBy("id").agg(F.count(F.lit(1)).alias("n"), *[F.min(c).alias(c) for c in ("doc", "s0", "s1", "s2")])
+        once.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc"), F.any_value("words").alias("words"))
     )
-    similar = connected_groups(_similar_lines(docs, once, distinct, similarity))
-    groups = distinct.join(similar, "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
+    similar = connected_groups(_similar_lines(distinct, similarity))
+    groups = distinct.drop("words").join(similar, "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
     shared = groups.groupBy("group_id").agg(F.min("doc").alias("first_doc"), F.sum("n").alias("n")).where("n > 1")
     fate = cut_lineage(groups.select("id", "group_id").join(shared.drop("n"), "group_id"))
     grouped = once.select("doc", "line", "id").join(broadcast_if_small(fate), "id")
@@ -96,48 +96,16 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int,
     return later.select("doc", "line").union(found.where("again").select("doc", "line"))
 
 
-def _similar_lines(docs: DataFrame, once: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
-    """Links between distinct lines whose texts are similar."""
-    # With more lines the blocks get more bits, so that chance meetings stay as rare.
-    bits = min(32, max(12, round(log2(distinct.count() + 2)) + 3))
-    blocks = F.array(
-        *[
-            F.shiftrightunsigned(F.shiftleft(c, k * bits), 64 - bits)
-            for c in ("s0", "s1", "s2")
-            for k in range(64 // bits)
-        ]
+def _similar_lines(distinct: DataFrame, similarity: float) -> DataFrame:
+    """Links between distinct lines that connect all those whose words are similar."""
+    lines = distinct.select("id", "words")
+    counts = np.zeros(1 << CODE_BITS)
+    for row in lines.mapInArrow(_count_codes, "code int, n long").groupBy("code").agg(F.sum("n").alias("n")).collect():
+        counts[row["code"]] = row["n"]
+    keyed = cut_lineage(lines.mapInArrow(_rarest_pairs(counts, similarity), "key long, id long"))
+    return over_groups(
+        meeting_rows(keyed).join(lines, "id"), ["key", "lo", "hi"], _linker(similarity), "id long, peer long"
     )
-    keyed = distinct.select("id", F.posexplode(blocks).alias("b", "v")).select(
-        (F.col("b").cast("long") * (1 << 32) + F.col("v")).alias("key"), "id"
-    )
-    near = cut_lineage(
-        over_groups(
-            meeting_rows(keyed).join(distinct.select("id", "s0", "s1", "s2"), "id"),
-            ["key", "lo", "hi"],
-            _nearest,
-            "id long, peer long",
-        ).distinct()
-    )
-    wanted = near.select("id").union(near.select("peer")).distinct().join(distinct.select("id", "doc"), "id")
-    places = once.select("id", "doc", "line").join(broadcast_if_small(cut_lineage(wanted)), ["id", "doc"])
-    places = cut_lineage(places.groupBy("doc").agg(F.collect_list(F.struct("id", "line")).alias("places")))
-    lines = F.split("text", "\n", -1)
-    texts = cut_lineage(
-        docs.join(broadcast_if_small(places), "doc")
-        .select(F.explode(F.transform("places", lambda p: F.struct(p["id"], F.get(lines, p["line"]).alias("text")))))
-        .select("col.id", F.pandas_udf(_word_letters, "string")("col.text").alias("text"))
-    )
-    pairs = near.join(texts, "id").join(texts.select(F.col("id").alias("peer"), F.col("text").alias("other")), "peer")
-    longer = F.greatest(F.length("text"), F.length("other"))
-    allowed = pairs.withColumn("allowed", F.floor(longer * (1 - similarity) + 1e-9).cast("int"))
-    return allowed.where("levenshtein(text, other, allowed) between 0 and allowed").select("id", "peer")
-
-
-def _word_letters(texts: pd.Series) -> pd.Series:
-    """Each text with one letter per word, so that an edit distance counts words."""
-    words, begins = word_hashes(texts.tolist())
-    letters = (words % np.uint64(_LETTERS) + np.uint64(_FIRST_LETTER)).astype("<u4").tobytes().decode("utf-32-le")
-    return pd.Series([letters[a:b] for a, b in zip(begins[:-1], begins[1:])], dtype=object)
 
 
 def _lines(min_words: int):
@@ -154,50 +122,158 @@ def _lines(min_words: int):
                 ids = sequence_hashes(words, begins)[long]
                 again = np.ones(len(long), bool)
                 again[np.unique(mixed(ids + text[long].astype(np.uint64)), return_index=True)[1]] = False
-                simhash = simhashes(words, begins, long).view(np.int64)
+                codes = (words >> np.uint64(64 - CODE_BITS)).astype(np.uint16).tobytes()
+                own = [None if r else codes[2 * a : 2 * b] for r, a, b in zip(again, begins[long], begins[long + 1])]
                 columns = [batch["doc"].to_numpy()[text[long]], line[long].astype(np.int32), ids.view(np.int64), again]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in (*columns, *simhash.T)],
-                    names=["doc", "line", "id", "again", "s0", "s1", "s2"],
+                    [*[pa.array(c) for c in columns], pa.array(own, pa.binary())],
+                    names=["doc", "line", "id", "again", "words"],
                 )
 
     return run
 
 
-def simhashes(words: np.ndarray, begins: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The 192-bit SimHashes of the chosen texts, as three 64-bit numbers each; none may be empty."""
-    # Bits are counted eight at a time in the bytes of a 64-bit sum, for 255 words at most.
-    n = np.diff(begins)[chosen]
-    parts = -(-n // 255)
-    owner = np.repeat(np.arange(len(chosen)), parts)
-    nth = np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)
-    start = begins[chosen][owner] + 255 * nth
-    size = np.minimum(255, n[owner] - 255 * nth)
-    ones = np.zeros((len(chosen), 192), np.int64)
-    cuts = np.searchsorted(np.cumsum(size), np.arange(0, size.sum() + 1, 1 << 14), "right")
-    for a, b in zip(cuts, [*cuts[1:], len(size)]):
-        if a == b:
-            continue
-        first = np.cumsum(size[a:b]) - size[a:b]
-        own = words[np.repeat(start[a:b] - first, size[a:b]) + np.arange(size[a:b].sum())]
-        bits = np.stack([mixed(own + np.uint64(seed)) for seed in (1, 2, 3)], 1).view(np.uint8)
-        sums = np.add.reduceat(_BIT_LANES[bits], first, axis=0).view(np.uint8)
-        np.add.at(ones, owner[a:b], sums)
-    return np.packbits(2 * ones > n[:, None], axis=1).view(np.uint64)
-
-
-def _nearest(table: pa.Table, cuts: np.ndarray) -> pa.Table | None:
-    """Each line and the one most like it among those of its group with smaller ids, if near at all."""
-    ids = table["id"].to_numpy()
-    simhash = [table[c].to_numpy().view(np.uint64) for c in ("s0", "s1", "s2")]
-    best, peer = np.full(len(ids), 192), np.full(len(ids), -1)
-    for a, b in pairs_within_groups(table, cuts):
-        differ = sum(np.bitwise_count(s[a] ^ s[b]).astype(np.int64) for s in simhash)
-        larger, smaller = np.where(ids[a] > ids[b], (a, b), (b, a))
-        # Every row is the larger one of at most two pairs of a step: one as a, one as b.
-        for side in (larger == a, larger == b):
-            x, y, d = larger[side], smaller[side], differ[side]
-            closer = d < best[x]
-            best[x[closer]], peer[x[closer]] = d[closer], y[closer]
-    near = best <= NEAR_BITS * 192
-    return pa.table({"id": ids[near], "peer": ids[peer[near]]}) if near.any() else None
+def _codes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The word codes of all lines in order, and where each line's begin (one more entry than lines)."""
+    lines = column.to_pylist()
+    return np.frombuffer(b"".join(lines), np.uint16), np.cumsum([0] + [len(line) // 2 for line in lines])
+
+
+def _count_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << CODE_BITS, np.int64)
+    for batch in batches:
+        counts += np.bincount(_codes(batch["words"])[0], minlength=len(counts))
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], names=["code", "n"])
+
+
+def allowed_edits(words: np.ndarray, similarity: float) -> np.ndarray:
+    """How many words may be edited between two similar lines, the longer one of so many words."""
+    return np.floor(words * (1 - similarity) + 1e-9).astype(np.int64)
+
+
+def _rarest_pairs(counts: np.ndarray, similarity: float):
+    """For each line, keys of its rarest pairs of adjacent words: one more than edits can destroy.
+
+    Every two similar lines share a key, whatever the counts are; they only keep
+    frequent pairs from being keys. Below a similarity of 0.8, edits may destroy all
+    pairs of a short line, and single words take their place.
+    """
+    width = 2 if similarity >= 0.8 else 1
+    rank = np.round(256 * np.log2(counts + 1)).astype(np.int64)
+    key_bits = 15 + 2 * CODE_BITS
+
+    def keys(ids: np.ndarray, codes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        n = np.diff(begins)
+        edits = allowed_edits(np.floor(n / similarity + 1e-9), similarity)
+        line = np.repeat(np.arange(len(n)), n)
+        places = np.flatnonzero(np.arange(len(codes)) + width <= begins[1:][line])
+        key, order = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64)
+        for k in range(width):
+            word = codes[places + k].astype(np.int64)
+            key, order = key << CODE_BITS | word, order + rank[word]
+        key |= line[places] << key_bits | order << 2 * CODE_BITS
+        sort = np.argsort(key)
+        key, places = key[sort], places[sort]
+        size = np.maximum(n - width + 1, 0)
+        first = np.cumsum(size) - size
+        # Both ends of a run of chosen neighbours hold its length; r of them take r / width edits, rounded up.
+        run = np.zeros(len(codes) + 2, np.int64)
+        chosen = np.zeros(len(key), bool)
+        # Lines that allow no edit are similar to equal ones only.
+        missing = edits + 1
+        active, step = np.flatnonzero((edits > 0) & (size > 0)), 0
+        while len(active):
+            at = first[active] + step
+            chosen[at] = True
+            place = places[at] + 1
+            left, right = run[place - 1], run[place + 1]
+            run[place - left] = run[place + right] = left + right + 1
+            missing[active] -= (left % width == 0) & (right % width == 0)
+            step += 1
+            active = active[(missing[active] > 0) & (step < size[active])]
+        key = np.unique(key[chosen])
+        return key & ((1 << key_bits) - 1), ids[key >> key_bits]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 2048):
+                batch = whole.slice(at, 2048)
+                made = keys(batch["id"].to_numpy(), *_codes(batch["words"]))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in made], names=["key", "id"])
+
+    return run
+
+
+def _linker(similarity: float):
+    """Compares all lines of a group, except those that others already connect, and links each with one of its kind."""
+
+    def links(table: pa.Table, cuts: np.ndarray) -> pa.Table | None:
+        ids = table["id"].to_numpy()
+        codes, begins = _codes(table["words"])
+        n = np.diff(begins)
+        # An edit changes at most two of a line's word counts by one, which rules out most unrelated pairs.
+        bins = np.repeat(np.arange(len(n)), n) * _BINS + codes % _BINS
+        bags = np.minimum(np.bincount(bins, minlength=len(n) * _BINS), 255).astype(np.int16).reshape(-1, _BINS)
+        root = np.arange(len(ids))
+        for a, b in pairs_within_groups(table, cuts):
+            edits = allowed_edits(np.maximum(n[a], n[b]), similarity)
+            open_ = (root[a] != root[b]) & (np.abs(n[a] - n[b]) <= edits)
+            a, b, edits = a[open_], b[open_], edits[open_]
+            open_ = np.abs(bags[a] - bags[b]).sum(1) <= 2 * edits
+            a, b, edits = a[open_], b[open_], edits[open_]
+            near = edit_distances(codes, begins, a, b, edits) <= edits
+            root = _joined(root, a[near], b[near])
+        linked = np.flatnonzero(root != np.arange(len(ids)))
+        return pa.table({"id": ids[linked], "peer": ids[root[linked]]}) if len(linked) else None
+
+    return links
+
+
+def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The first row of each row's connected group, after linking the rows ``a`` with ``b``."""
+    while (apart := root[a] != root[b]).any():
+        x, y = root[a[apart]], root[b[apart]]
+        root = root.copy()
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while not np.array_equal(root, up := root[root]):
+            root = up
+    return root
+
+
+def edit_distances(codes: np.ndarray, begins: np.ndarray, a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Edit distances between the lines ``a`` and ``b``, right up to each pair's limit and above it beyond.
+
+    The lengths of a pair must not differ by more than its limit.
+    """
+    n = np.diff(begins)
+    found = np.zeros(len(a), np.int64)
+    order = np.argsort(n[a], kind="stable")
+    lengths = n[a][order]
+    at = 0
+    while at < len(order):
+        # Pairs of about the same length are computed together, in bounded memory.
+        end = min(np.searchsorted(lengths, 1.2 * lengths[at], "right"), at + max(1, (1 << 18) // max(lengths[at], 1)))
+        own = order[at:end]
+        found[own] = _banded(codes, begins[a[own]], n[a[own]], begins[b[own]], n[b[own]], int(limits[own].max()))
+        at = end
+    return found
+
+
+def _banded(codes, begin_a, n_a, begin_b, n_b, band: int) -> np.ndarray:
+    """Edit distances by dynamic programming over the diagonals at most ``band`` from the main one."""
+    rows = int(n_a.max())
+    x = codes.take(begin_a + np.arange(rows)[:, None], mode="clip")
+    y = codes.take(begin_b + np.arange(-band, rows + band)[:, None], mode="clip")
+    # Kept are the distances less the number of their diagonal, so that an insertion costs nothing.
+    cost = np.zeros((2 * band + 1, len(n_a)), np.int32)
+    cost[:band] = _FAR
+    found = np.zeros(len(n_a), np.int64)
+    for row in range(rows):
+        step = cost + (y[row : row + 2 * band + 1] != x[row])
+        np.minimum(step[:-1], cost[1:] + 2, out=step[:-1])
+        cost = np.minimum.accumulate(step, axis=0)
+        done = np.flatnonzero(n_a == row + 1)
+        diagonal = (n_b - n_a)[done]
+        found[done] = cost[diagonal + band, done] + diagonal
+    return found

@@ -74,6 +74,18 @@ def test_lines_keep_their_first_occurrence(spark):
     assert found[4].text is None and found[5].text == "" and found[6].text == "\n\n"
 
 
+def lines_left(spark, lines: list[str]) -> list[int]:
+    """The places of the lines that stay if each is a document of its own."""
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    return sorted(r.doc_id for r in line_dedup.drop_repeated_lines(docs).where("n_dropped = 0").collect())
+
+
+def test_every_line_with_one_or_two_changed_words_is_dropped(spark):
+    lines = [sentence(100 + i, 20) for i in range(150)]
+    near = [changed(line, i % 20, *[(i + 7) % 20] * (i % 2)) for i, line in enumerate(lines)]
+    assert lines_left(spark, [" ".join(line) for line in lines + near]) == list(range(150))
+
+
 def test_contamination_equals_a_scan_of_every_window(spark):
     item, short = sentence(6, 14), sentence(7, 4)
     rows = [
