@@ -86,6 +86,13 @@ def test_every_line_with_one_or_two_changed_words_is_dropped(spark):
     assert lines_left(spark, [" ".join(line) for line in lines + near]) == list(range(150))
 
 
+def test_every_line_at_the_limit_of_similarity_is_dropped(spark):
+    lines = [sentence(300 + i, 20) for i in range(50)]
+    near = [changed(line, i % 6, 8, 12 + i % 8) for i, line in enumerate(lines)]
+    far = [changed(line, 1, 5, 10, 15) for line in ([sentence(400, 20)])]
+    assert lines_left(spark, [" ".join(line) for line in [*lines, sentence(400, 20), *near, *far]]) == [*range(51), 101]
+
+
 def test_contamination_equals_a_scan_of_every_window(spark):
     item, short = sentence(6, 14), sentence(7, 4)
     rows = [
