@@ -212,18 +212,33 @@ def _linker(similarity: float):
         ids = table["id"].to_numpy()
         codes, begins = _codes(table["words"])
         n = np.diff(begins)
+
+        def compared(root: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+            if not pairs:
+                return root
+            a, b = (np.concatenate(side) for side in zip(*pairs))
+            apart = root[a] != root[b]
+            a, b = a[apart], b[apart]
+            edits = allowed_edits(np.maximum(n[a], n[b]), similarity)
+            near = edit_distances(codes, begins, a, b, edits) <= edits
+            return _joined(root, a[near], b[near])
+
         # An edit changes at most two of a line's word counts by one, which rules out most unrelated pairs.
         bins = np.repeat(np.arange(len(n)), n) * _BINS + codes % _BINS
         bags = np.minimum(np.bincount(bins, minlength=len(n) * _BINS), 255).astype(np.int16).reshape(-1, _BINS)
         root = np.arange(len(ids))
-        for a, b in pairs_within_groups(table, cuts):
-            edits = allowed_edits(np.maximum(n[a], n[b]), similarity)
-            open_ = (root[a] != root[b]) & (np.abs(n[a] - n[b]) <= edits)
-            a, b, edits = a[open_], b[open_], edits[open_]
-            open_ = np.abs(bags[a] - bags[b]).sum(1) <= 2 * edits
-            a, b, edits = a[open_], b[open_], edits[open_]
-            near = edit_distances(codes, begins, a, b, edits) <= edits
-            root = _joined(root, a[near], b[near])
+        held, size, due = [], 0, 1
+        for step, (a, b) in enumerate(pairs_within_groups(table, cuts), 1):
+            open_ = (root[a] != root[b]) & (np.abs(n[a] - n[b]) <= allowed_edits(np.maximum(n[a], n[b]), similarity))
+            a, b = a[open_], b[open_]
+            open_ = np.abs(bags[a] - bags[b]).sum(1) <= 2 * allowed_edits(np.maximum(n[a], n[b]), similarity)
+            held.append((a[open_], b[open_]))
+            size += np.count_nonzero(open_)
+            # Many pairs at once are compared faster, but early links save later comparisons.
+            if step >= due or size >= 1 << 14:
+                root = compared(root, held)
+                held, size, due = [], 0, 2 * step
+        root = compared(root, held)
         linked = np.flatnonzero(root != np.arange(len(ids)))
         return pa.table({"id": ids[linked], "peer": ids[root[linked]]}) if len(linked) else None
 

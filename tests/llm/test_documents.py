@@ -93,6 +93,12 @@ def test_every_line_at_the_limit_of_similarity_is_dropped(spark):
     assert lines_left(spark, [" ".join(line) for line in [*lines, sentence(400, 20), *near, *far]]) == [*range(51), 101]
 
 
+def test_a_reordered_line_does_not_hide_a_similar_one(spark):
+    lines = [sentence(500 + i, 20) for i in range(30)]
+    found = lines_left(spark, [" ".join(line) for line in [*[line[::-1] for line in lines], *[changed(line, 4) for line in lines], *lines]])
+    assert found == list(range(60))
+
+
 def test_contamination_equals_a_scan_of_every_window(spark):
     item, short = sentence(6, 14), sentence(7, 4)
     rows = [
