@@ -6,10 +6,28 @@ tables named after their content from ``tables_dir``.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import chat, decontamination, language, line_dedup, ngram_join, packing, pages, personal_data, urls, vectors
+from rillet.llm import (
+    byte_tokens,
+    chat,
+    decontamination,
+    language,
+    line_dedup,
+    ngram_join,
+    packing,
+    pages,
+    periodic_runs,
+    personal_data,
+    prefix_trie,
+    urls,
+    vectors,
+)
 from rillet.session import read_table
 
 
@@ -127,3 +145,78 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = read_table(spark, tables_dir, "pages")
     found = table.select("page_id", "url", pages.main_text("html", pages.default_model()).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes that they decode to."""
+    ranks = packing.tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = byte_tokens.encode(read_table(spark, tables_dir, "documents"), ranks)
+    return byte_tokens.decode(encoded, ranks).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def collapsed_runs(docs: DataFrame) -> DataFrame:
+    """How many periodic runs every document has, the one that repeats most, and digests of all runs and of the text without them."""
+    found = periodic_runs.periodic_runs(docs)
+    written = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    ranked = F.transform(
+        "runs",
+        lambda r: F.struct((-r["length"] / r["period"]).alias("order"), r["start"], r["period"], r["length"]),
+    )
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.array_min(ranked).alias("most"), written.alias("written"), "collapsed"
+    ).select(
+        "doc_id",
+        "n_runs",
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join("written", ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The nodes of the prefix trie of all conversations, each with a digest of the ids that end there."""
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations)
+    node = ["conv_id", "depth"]
+    digests = (
+        ends.repartition(*node)
+        .sortWithinPartitions(*node, "part")
+        .select(*node, "ends")
+        .mapInArrow(_digests_of_lists, "conv_id long, depth long, ends_sha256 string")
+    )
+    return nodes.join(digests, node, "left").select(
+        *node,
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_words").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def _digests_of_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One digest for each two-column key, over the lists of its rows joined by commas; never holds more than a batch."""
+    names = ["conv_id", "depth", "ends_sha256"]
+    last, digest = None, hashlib.sha256()
+    for batch in batches:
+        done = []
+        for conv, depth, ids in zip(*[c.to_pylist() for c in batch.columns]):
+            if (conv, depth) == last:
+                digest.update(b",")
+            else:
+                if last:
+                    done.append((*last, digest.hexdigest()))
+                last, digest = (conv, depth), hashlib.sha256()
+            digest.update(",".join(map(str, ids)).encode())
+        if done:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], names=names)
+    if last:
+        yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (*last, digest.hexdigest())], names=names)
