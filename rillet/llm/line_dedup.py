@@ -1,17 +1,19 @@
 """Fuzzy line deduplication: every group of similar lines keeps one occurrence.
 
-Lines are normalised to their words, and equal lines are counted once. Each edit
-of a word destroys at most two of a line's pairs of adjacent words, so two similar
-lines always share one of the few pairs that come first in any fixed order, if
-those are too many for the allowed edits to destroy. Lines meet under these
-pairs, rare words first, and are linked if the edit distance of their words is
-small enough; no similar line is missed. Of each connected group of lines, the
-first occurrence in the documents stays.
+Lines are normalised to their words, and equal lines are counted once. A line has a
+SimHash of its words, and as keys the lowest hashes of its runs of three words: a few
+edits leave most of these runs whole, so two similar lines share a key, however
+many other lines there are. Lines that meet under a key stay candidates if
+their SimHashes differ in few bits. Only then the words of these lines are read,
+and lines are linked if the edit distance of their words is small enough. Of each
+connected group of lines, the first occurrence in the documents stays.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from math import acos, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +28,21 @@ from rillet.llm.groups import (
     over_groups,
     pairs_within_groups,
 )
-from rillet.llm.tokens import mixed, sequence_hashes, word_hashes
+from rillet.llm.tokens import mixed, sequence_hashes, shingles, word_hashes
 
-# Words are compared by codes of this many bits.
-CODE_BITS = 16
+# Keys of a line, and the words that each is made from. At random places, as many edits as the default
+# similarity allows leave no common key in fewer than one of a thousand pairs.
+KEYS, KEY_WORDS = 8, 3
 
-# Word counts of a line, by the last bits of the codes.
+# Word counts of a line, by the last bits of the words' hashes.
 _BINS = 128
 
 # Larger than any edit distance.
 _FAR = 1 << 30
 
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters; their words are not set apart by spaces.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
+
 
 def drop_repeated_lines(
     docs: DataFrame,
@@ -50,22 +56,24 @@ def drop_repeated_lines(
     Adds ``n_lines`` and ``n_dropped`` (long, in place of columns of those names);
     other columns stay as they are. A line of fewer than ``min_words`` words is
     always kept, as such lines repeat in unrelated texts. Lines are compared
-    without case, punctuation and spacing; lines that are not equal are similar
-    if at most ``1 - similarity`` of the longer one's words have to be inserted,
-    deleted or replaced to turn one into the other. A null text stays null and has no lines. Documents are never dropped,
+    without case, punctuation and spacing; in scripts without spaces each character
+    is a word. Lines that are not equal are similar if at most ``1 - similarity`` of
+    the longer one's words have to be inserted, deleted or replaced to turn one into
+    the other. A null text stays null and has no lines. Documents are never dropped,
     even if no line is left. Ids must be unique.
     """
     lines = cut_lineage(repeated_lines(docs, id_col, text_col, min_words, similarity))
-    dropped = lines.groupBy(F.col("doc").alias(id_col)).agg(F.collect_set("line").alias("_dropped"))
-    each = F.split(text_col, "\n", -1)
-    kept = F.filter(each, lambda _, i: ~F.array_contains("_dropped", i))
-    return (
-        docs.drop("n_lines", "n_dropped")
-        .join(dropped, id_col, "left")
-        .withColumn("n_lines", F.when(F.col(text_col).isNull(), 0).otherwise(F.size(each)).cast("long"))
-        .withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"))
-        .withColumn(text_col, F.when(F.col("_dropped").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
-        .select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")
+    dropped = lines.groupBy(F.col("doc").alias(id_col)).agg(F.collect_set("line").alias("lines"))
+    rest = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    # Column names of the documents can't clash with those of the lines inside a struct.
+    joined = docs.select(id_col, F.struct(*rest).alias("doc")).join(dropped, id_col, "left")
+    text = F.col("doc")[text_col]
+    each = F.split(text, "\n", -1)
+    kept = F.array_join(F.filter(each, lambda _, i: ~F.array_contains("lines", i)), "\n")
+    return joined.select(
+        *[F.when(F.col("lines").isNull(), text).otherwise(kept).alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in rest],
+        F.when(text.isNull(), 0).otherwise(F.size(each)).cast("long").alias("n_lines"),
+        F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_dropped"),
     )
 
 
@@ -75,18 +83,21 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int,
     Distinct lines are told apart by 64-bit hashes, which makes a false match
     likely only beyond billions of them.
     """
-    docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text is not null")
+    keys = [f"key_{k}" for k in range(KEYS)]
     found = cut_lineage(
-        docs.where("text is not null").mapInArrow(
-            _lines(min_words), "doc long, line int, id long, again boolean, words binary"
+        docs.mapInArrow(
+            _lines(min_words), "doc long, line int, id long, again boolean, simhash long, " + ", ".join(f"{k} long" for k in keys)
         )
     )
     once = found.where("not again")
     distinct = cut_lineage(
-        once.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc"), F.any_value("words").alias("words"))
+        once.groupBy("id").agg(
+            F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc"), *[F.max(c).alias(c) for c in ("simhash", *keys)]
+        )
     )
-    similar = connected_groups(_similar_lines(distinct, similarity))
-    groups = distinct.drop("words").join(similar, "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
+    similar = connected_groups(_similar_lines(docs, distinct, keys, similarity))
+    groups = distinct.select("id", "n", "doc").join(similar, "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
     shared = groups.groupBy("group_id").agg(F.min("doc").alias("first_doc"), F.sum("n").alias("n")).where("n > 1")
     fate = cut_lineage(groups.select("id", "group_id").join(shared.drop("n"), "group_id"))
     grouped = once.select("doc", "line", "id").join(broadcast_if_small(fate), "id")
@@ -96,16 +107,34 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int,
     return later.select("doc", "line").union(found.where("again").select("doc", "line"))
 
 
-def _similar_lines(distinct: DataFrame, similarity: float) -> DataFrame:
-    """Links between distinct lines that connect all those whose words are similar."""
-    lines = distinct.select("id", "words")
-    counts = np.zeros(1 << CODE_BITS)
-    for row in lines.mapInArrow(_count_codes, "code int, n long").groupBy("code").agg(F.sum("n").alias("n")).collect():
-        counts[row["code"]] = row["n"]
-    keyed = cut_lineage(lines.mapInArrow(_rarest_pairs(counts, similarity), "key long, id long"))
-    return over_groups(
-        meeting_rows(keyed).join(lines, "id"), ["key", "lo", "hi"], _linker(similarity), "id long, peer long"
+def _similar_lines(docs: DataFrame, distinct: DataFrame, keys: list[str], similarity: float) -> DataFrame:
+    """Links between distinct lines that connect those whose words are similar."""
+    keyed = distinct.select(F.explode(F.array(*keys)).alias("key"), F.struct("id", "simhash").alias("id"))
+    meeting = meeting_rows(keyed.where("key is not null")).select("key", "lo", "hi", "block", "id.id", "id.simhash")
+    group = ["key", "lo", "hi"]
+    near = over_groups(meeting, group, _near_rows(similarity), "key long, lo int, hi int, block int, id long")
+    # Lines that share several keys form the same group again and again.
+    near = cut_lineage(near.distinct())
+    wanted = near.select("id").distinct().join(distinct.select("id", "doc"), "id").groupBy("doc").agg(F.collect_list("id").alias("ids"))
+    words = cut_lineage(
+        docs.join(broadcast_if_small(cut_lineage(wanted)), "doc").select("text", "ids").mapInArrow(_words_of_lines, "id long, words binary")
     )
+    return over_groups(near.join(words, "id"), group, _linker(similarity), "id long, peer long")
+
+
+def _split(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word hashes of all lines in order, where each line's begin, and how many lines each text has."""
+    lines = [_spaced(text).split("\n") for text in texts]
+    return *word_hashes([line for own in lines for line in own]), np.array([len(own) for own in lines])
+
+
+def _spaced(text: str) -> str:
+    """The text with spaces around characters of scripts that have none."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return _UNSPACED.sub(r" \g<0> ", text)
+    return text
 
 
 def _lines(min_words: int):
@@ -113,38 +142,95 @@ def _lines(min_words: int):
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
-                split = [t.split("\n") for t in batch["text"].to_pylist()]
-                words, begins = word_hashes([line for lines in split for line in lines])
-                counts = np.array([len(lines) for lines in split])
-                text = np.repeat(np.arange(len(split)), counts)
+                words, begins, counts = _split(batch["text"].to_pylist())
+                text = np.repeat(np.arange(len(counts)), counts)
                 line = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-                long = np.flatnonzero(np.diff(begins) >= max(min_words, 1))
+                n = np.diff(begins)
+                long = n >= max(min_words, 1)
                 ids = sequence_hashes(words, begins)[long]
-                again = np.ones(len(long), bool)
+                words, begins = words[np.repeat(long, n)], np.append(0, np.cumsum(n[long]))
+                again = np.ones(len(ids), bool)
                 again[np.unique(mixed(ids + text[long].astype(np.uint64)), return_index=True)[1]] = False
-                codes = (words >> np.uint64(64 - CODE_BITS)).astype(np.uint16).tobytes()
-                own = [None if r else codes[2 * a : 2 * b] for r, a, b in zip(again, begins[long], begins[long + 1])]
                 columns = [batch["doc"].to_numpy()[text[long]], line[long].astype(np.int32), ids.view(np.int64), again]
-                yield pa.RecordBatch.from_arrays(
-                    [*[pa.array(c) for c in columns], pa.array(own, pa.binary())],
-                    names=["doc", "line", "id", "again", "words"],
-                )
+                columns = [pa.array(c) for c in [*columns, simhashes(words, begins).view(np.int64)]]
+                columns += [pa.array(key.view(np.int64), mask=none) for key, none in _lowest(*shingles(words, begins, KEY_WORDS))]
+                names = ["doc", "line", "id", "again", "simhash", *[f"key_{k}" for k in range(KEYS)]]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return run
 
 
-def _codes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The word codes of all lines in order, and where each line's begin (one more entry than lines)."""
-    lines = column.to_pylist()
-    return np.frombuffer(b"".join(lines), np.uint16), np.cumsum([0] + [len(line) // 2 for line in lines])
+def _lowest(hashes: np.ndarray, begins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The lowest distinct hashes of each line, one after the other, and where a line has no more."""
+    hashes, none = hashes.copy(), np.iinfo(np.uint64).max
+    for _ in range(KEYS):
+        low = np.minimum.reduceat(hashes, begins[:-1]) if len(hashes) else hashes
+        yield low, low == none
+        hashes[hashes == np.repeat(low, np.diff(begins))] = none
+
+
+def simhashes(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """For each line, the 64 bits that most of its words' hashes have; no line may be empty."""
+    n = np.diff(begins).astype(np.uint64)
+    found = np.zeros(len(n), np.uint64)
+    # A number holds the counts of several bits side by side, as many as the longest line leaves room for.
+    width = next(w for w in (8, 16, 32) if n.max(initial=0) < 1 << w)
+    ones = np.uint64(sum(1 << at for at in range(0, 64, width)))
+    for bit in range(width if len(n) else 0):
+        counts = np.add.reduceat(words >> np.uint64(bit) & ones, begins[:-1])
+        for at in range(0, 64, width):
+            most = 2 * (counts >> np.uint64(at) & np.uint64((1 << width) - 1)) > n
+            found |= most.astype(np.uint64) << np.uint64(at + bit)
+    return found
 
 
-def _count_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << CODE_BITS, np.int64)
-    for batch in batches:
-        counts += np.bincount(_codes(batch["words"])[0], minlength=len(counts))
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], names=["code", "n"])
+def most_bits(similarity: float) -> int:
+    """In how many bits the SimHashes of similar lines may differ: four standard deviations above the mean."""
+    share = acos(similarity) / pi
+    return round(64 * share + 4 * sqrt(64 * share * (1 - share)))
+
+
+def _near_rows(similarity: float):
+    """The lines of each group that have a partner there, with the group named after them."""
+    limit = most_bits(similarity)
+
+    def near(table: pa.Table, cuts: np.ndarray) -> pa.Table | None:
+        simhash = table["simhash"].to_numpy().view(np.uint64)
+        has_partner = np.zeros(len(simhash), bool)
+        for a, b in pairs_within_groups(table, cuts):
+            close = np.bitwise_count(simhash[a] ^ simhash[b]) <= limit
+            has_partner[a[close]] = has_partner[b[close]] = True
+        if not has_partner.any():
+            return None
+        ids, hi = table["id"].to_numpy(), table["lo"].to_numpy() != table["hi"].to_numpy()
+        block = hi & (table["block"].to_numpy() == table["hi"].to_numpy())
+        own = np.where(has_partner, mixed(ids.view(np.uint64) + block), np.uint64(0))
+        names = np.repeat(np.add.reduceat(own, cuts[:-1]), np.diff(cuts)) + hi
+        rows = np.flatnonzero(has_partner)
+        columns = {"key": names.view(np.int64), "lo": np.zeros(len(ids), np.int32), "hi": hi.astype(np.int32), "block": block.astype(np.int32), "id": ids}
+        return pa.table({name: column[rows] for name, column in columns.items()})
+
+    return near
+
+
+def _words_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of the lines whose ids come with a text."""
+    for whole in batches:
+        for at in range(0, whole.num_rows, 256):
+            batch = whole.slice(at, 256)
+            words, begins, counts = _split(batch["text"].to_pylist())
+            ids = sequence_hashes(words, begins).view(np.int64)
+            wanted = batch["ids"]
+            lines = np.concatenate([[0], np.cumsum(counts)])
+            rows = []
+            for i, own in enumerate(wanted):
+                first, last = lines[i], lines[i + 1]
+                chosen, places = np.unique(ids[first:last], return_index=True)
+                rows += (first + places[np.isin(chosen, own.values.to_numpy())]).tolist()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[rows]), pa.array([words[begins[i] : begins[i + 1]].tobytes() for i in rows], pa.binary())],
+                names=["id", "words"],
+            )
 
 
 def allowed_edits(words: np.ndarray, similarity: float) -> np.ndarray:
@@ -152,65 +238,13 @@ def allowed_edits(words: np.ndarray, similarity: float) -> np.ndarray:
     return np.floor(words * (1 - similarity) + 1e-9).astype(np.int64)
 
 
-def _rarest_pairs(counts: np.ndarray, similarity: float):
-    """For each line, keys of its rarest pairs of adjacent words: one more than edits can destroy.
-
-    Every two similar lines share a key, whatever the counts are; they only keep
-    frequent pairs from being keys. Below a similarity of 0.8, edits may destroy all
-    pairs of a short line, and single words take their place.
-    """
-    width = 2 if similarity >= 0.8 else 1
-    rank = np.round(256 * np.log2(counts + 1)).astype(np.int64)
-    key_bits = 15 + 2 * CODE_BITS
-
-    def keys(ids: np.ndarray, codes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        n = np.diff(begins)
-        edits = allowed_edits(np.floor(n / similarity + 1e-9), similarity)
-        line = np.repeat(np.arange(len(n)), n)
-        places = np.flatnonzero(np.arange(len(codes)) + width <= begins[1:][line])
-        key, order = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64)
-        for k in range(width):
-            word = codes[places + k].astype(np.int64)
-            key, order = key << CODE_BITS | word, order + rank[word]
-        key |= line[places] << key_bits | order << 2 * CODE_BITS
-        sort = np.argsort(key)
-        key, places = key[sort], places[sort]
-        size = np.maximum(n - width + 1, 0)
-        first = np.cumsum(size) - size
-        # Both ends of a run of chosen neighbours hold its length; r of them take r / width edits, rounded up.
-        run = np.zeros(len(codes) + 2, np.int64)
-        chosen = np.zeros(len(key), bool)
-        # Lines that allow no edit are similar to equal ones only.
-        missing = edits + 1
-        active, step = np.flatnonzero((edits > 0) & (size > 0)), 0
-        while len(active):
-            at = first[active] + step
-            chosen[at] = True
-            place = places[at] + 1
-            left, right = run[place - 1], run[place + 1]
-            run[place - left] = run[place + right] = left + right + 1
-            missing[active] -= (left % width == 0) & (right % width == 0)
-            step += 1
-            active = active[(missing[active] > 0) & (step < size[active])]
-        key = np.unique(key[chosen])
-        return key & ((1 << key_bits) - 1), ids[key >> key_bits]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 2048):
-                batch = whole.slice(at, 2048)
-                made = keys(batch["id"].to_numpy(), *_codes(batch["words"]))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in made], names=["key", "id"])
-
-    return run
-
-
 def _linker(similarity: float):
     """Compares all lines of a group, except those that others already connect, and links each with one of its kind."""
 
     def links(table: pa.Table, cuts: np.ndarray) -> pa.Table | None:
         ids = table["id"].to_numpy()
-        codes, begins = _codes(table["words"])
+        lines = table["words"].to_pylist()
+        words, begins = np.frombuffer(b"".join(lines), np.uint64), np.cumsum([0] + [len(line) // 8 for line in lines])
         n = np.diff(begins)
 
         def compared(root: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -220,11 +254,11 @@ def _linker(similarity: float):
             apart = root[a] != root[b]
             a, b = a[apart], b[apart]
             edits = allowed_edits(np.maximum(n[a], n[b]), similarity)
-            near = edit_distances(codes, begins, a, b, edits) <= edits
+            near = edit_distances(words, begins, a, b, edits) <= edits
             return _joined(root, a[near], b[near])
 
         # An edit changes at most two of a line's word counts by one, which rules out most unrelated pairs.
-        bins = np.repeat(np.arange(len(n)), n) * _BINS + codes % _BINS
+        bins = np.repeat(np.arange(len(n)), n) * _BINS + (words % np.uint64(_BINS)).astype(np.int64)
         bags = np.minimum(np.bincount(bins, minlength=len(n) * _BINS), 255).astype(np.int16).reshape(-1, _BINS)
         root = np.arange(len(ids))
         held, size, due = [], 0, 1
@@ -256,7 +290,7 @@ def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def edit_distances(codes: np.ndarray, begins: np.ndarray, a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> np.ndarray:
+def edit_distances(words: np.ndarray, begins: np.ndarray, a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """Edit distances between the lines ``a`` and ``b``, right up to each pair's limit and above it beyond.
 
     The lengths of a pair must not differ by more than its limit.
@@ -270,16 +304,16 @@ def edit_distances(codes: np.ndarray, begins: np.ndarray, a: np.ndarray, b: np.n
         # Pairs of about the same length are computed together, in bounded memory.
         end = min(np.searchsorted(lengths, 1.2 * lengths[at], "right"), at + max(1, (1 << 18) // max(lengths[at], 1)))
         own = order[at:end]
-        found[own] = _banded(codes, begins[a[own]], n[a[own]], begins[b[own]], n[b[own]], int(limits[own].max()))
+        found[own] = _banded(words, begins[a[own]], n[a[own]], begins[b[own]], n[b[own]], int(limits[own].max()))
         at = end
     return found
 
 
-def _banded(codes, begin_a, n_a, begin_b, n_b, band: int) -> np.ndarray:
+def _banded(words, begin_a, n_a, begin_b, n_b, band: int) -> np.ndarray:
     """Edit distances by dynamic programming over the diagonals at most ``band`` from the main one."""
     rows = int(n_a.max())
-    x = codes.take(begin_a + np.arange(rows)[:, None], mode="clip")
-    y = codes.take(begin_b + np.arange(-band, rows + band)[:, None], mode="clip")
+    x = words.take(begin_a + np.arange(rows)[:, None], mode="clip")
+    y = words.take(begin_b + np.arange(-band, rows + band)[:, None], mode="clip")
     # Kept are the distances less the number of their diagonal, so that an insertion costs nothing.
     cost = np.zeros((2 * band + 1, len(n_a)), np.int32)
     cost[:band] = _FAR

@@ -1,8 +1,10 @@
 """Document operators against brute-force versions on small rows, odd ones included."""
 
 import hashlib
+import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +101,42 @@ def test_a_reordered_line_does_not_hide_a_similar_one(spark):
     assert found == list(range(60))
 
 
+def test_similar_lines_are_found_at_the_limit_whatever_the_table_size(spark):
+    """At least nine in ten of the copies with as many random edits as allowed, among few and among many other lines."""
+    pick = random.Random(7)
+    vocabulary = ["w" + str(i) for i in range(3000)]
+    for others in (0, 20_000):
+        lines = [pick.choices(vocabulary, k=pick.randint(7, 80)) for _ in range(600)]
+        near = []
+        for line in lines:
+            copy = list(line)
+            edits = int(line_dedup.allowed_edits(np.array(len(line)), 0.85))
+            for at in sorted(pick.sample(range(len(line)), edits), reverse=True):
+                # Longer lines also lose words and gain new ones.
+                copy[at : at + 1] = pick.choice([[], [copy[at], "y"], [f"x{at}"]][2 * (len(line) < 30) :])
+            near.append(copy)
+        rest = [pick.choices(vocabulary, k=30) for _ in range(others)]
+        left = lines_left(spark, [" ".join(line) for line in [*lines, *near, *rest]])
+        assert set(range(600)) | set(range(1200, 1200 + others)) <= set(left)
+        assert len(left) - 600 - others <= 60
+
+
+def test_lines_that_differ_in_too_many_words_stay(spark):
+    # Eight words allow one edit; the second line has two.
+    lines = [sentence(600 + i, 8) for i in range(300)]
+    far = [changed(line, i % 4, 4 + i % 4) for i, line in enumerate(lines)]
+    assert lines_left(spark, [" ".join(line) for line in [*lines, *far]]) == list(range(600))
+
+
+def test_lines_of_scripts_without_spaces(spark):
+    # Made-up strings of characters, not sentences.
+    line = "".join(chr(0x4E00 + 37 * i) for i in range(30))
+    rows = [(1, line), (2, line[:-1] + "々"), (3, line[:4]), (4, line[:4]), (5, line[::-1])]
+    docs = spark.createDataFrame([(i, t, 1, 2) for i, t in rows], "doc_id long, text string, lines int, doc int")
+    found = {r.doc_id: (r.text, r.lines, r.doc) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == {i: ("" if i == 2 else t, 1, 2) for i, t in rows}
+
+
 def test_contamination_equals_a_scan_of_every_window(spark):
     item, short = sentence(6, 14), sentence(7, 4)
     rows = [
