@@ -47,14 +47,15 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def meeting_rows(keyed: DataFrame, max_rows: int = 1024) -> DataFrame:
+def meeting_rows(keyed: DataFrame, max_rows: int = 1024, max_broadcast: int = 0) -> DataFrame:
     """Rows that share a key with another row, dealt into groups of at most ``2 * max_rows``.
 
     ``keyed`` has the columns ``key`` and ``id`` (both long, each pair once).
     The result has ``key, lo, hi, block, id``: a group is one (key, lo, hi), and
     it is there to compare the rows of block ``lo`` with those of block ``hi``,
     so that every pair of rows of a key meets in exactly one of its groups. Keys
-    with a single row vanish.
+    with a single row vanish; if at most ``max_broadcast`` keys are left, their rows
+    are picked out before anything else of ``keyed`` is shuffled.
     """
     sizes = (
         keyed.groupBy("key")
@@ -62,6 +63,8 @@ def meeting_rows(keyed: DataFrame, max_rows: int = 1024) -> DataFrame:
         .where("n > 1")
         .select("key", F.ceil(F.col("n") / max_rows).cast("int").alias("blocks"))
     )
+    if max_broadcast:
+        sizes = broadcast_if_small(cut_lineage(sizes), max_rows=max_broadcast)
     dealt = keyed.join(sizes, "key").withColumn(
         "block", F.when(F.col("blocks") == 1, 0).otherwise(F.pmod(F.xxhash64("id"), F.col("blocks"))).cast("int")
     )

@@ -32,7 +32,10 @@ from rillet.llm.tokens import mixed, sequence_hashes, shingles, word_hashes
 
 # Keys of a line, and the words that each is made from. At random places, as many edits as the default
 # similarity allows leave no common key in fewer than one of a thousand pairs.
-KEYS, KEY_WORDS = 8, 3
+KEYS, KEY_WORDS = 6, 3
+
+# Keys of several lines that are sent to every executor, in about 40 bytes each.
+MAX_BROADCAST = 2_000_000
 
 # Word counts of a line, by the last bits of the words' hashes.
 _BINS = 128
@@ -96,7 +99,7 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int,
             F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc"), *[F.max(c).alias(c) for c in ("simhash", *keys)]
         )
     )
-    similar = connected_groups(_similar_lines(docs, distinct, keys, similarity))
+    similar = connected_groups(_similar_lines(once, docs, distinct, keys, similarity))
     groups = distinct.select("id", "n", "doc").join(similar, "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
     shared = groups.groupBy("group_id").agg(F.min("doc").alias("first_doc"), F.sum("n").alias("n")).where("n > 1")
     fate = cut_lineage(groups.select("id", "group_id").join(shared.drop("n"), "group_id"))
@@ -107,19 +110,41 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int,
     return later.select("doc", "line").union(found.where("again").select("doc", "line"))
 
 
-def _similar_lines(docs: DataFrame, distinct: DataFrame, keys: list[str], similarity: float) -> DataFrame:
+def _similar_lines(once: DataFrame, docs: DataFrame, distinct: DataFrame, keys: list[str], similarity: float) -> DataFrame:
     """Links between distinct lines that connect those whose words are similar."""
     keyed = distinct.select(F.explode(F.array(*keys)).alias("key"), F.struct("id", "simhash").alias("id"))
-    meeting = meeting_rows(keyed.where("key is not null")).select("key", "lo", "hi", "block", "id.id", "id.simhash")
+    meeting = meeting_rows(keyed.where("key is not null"), max_broadcast=MAX_BROADCAST)
     group = ["key", "lo", "hi"]
-    near = over_groups(meeting, group, _near_rows(similarity), "key long, lo int, hi int, block int, id long")
+    near = over_groups(
+        meeting.select(*group, "block", "id.id", "id.simhash"),
+        group,
+        _near_rows(similarity),
+        "key long, lo int, hi int, block int, id long",
+    )
     # Lines that share several keys form the same group again and again.
     near = cut_lineage(near.distinct())
-    wanted = near.select("id").distinct().join(distinct.select("id", "doc"), "id").groupBy("doc").agg(F.collect_list("id").alias("ids"))
-    words = cut_lineage(
-        docs.join(broadcast_if_small(cut_lineage(wanted)), "doc").select("text", "ids").mapInArrow(_words_of_lines, "id long, words binary")
+    words = _words_of(near.select("id").distinct().join(distinct.select("id", "doc"), "id"), once, docs)
+
+    def compared(rows: DataFrame) -> DataFrame:
+        return cut_lineage(over_groups(rows.join(words, "id"), group, _linker(similarity), "id long, peer long"))
+
+    # Most lines find all they are similar to in the first of their groups.
+    first = near.groupBy("id").agg(F.min("key").alias("key"))
+    links = compared(near.join(first, ["id", "key"]).withColumn("known", F.col("id")))
+    known = near.join(broadcast_if_small(cut_lineage(connected_groups(links))), "id", "left").select(
+        *group, "block", "id", F.coalesce("group_id", "id").alias("known")
+    )
+    open_ = known.groupBy(*group).agg(F.min("known").alias("low"), F.max("known").alias("high")).where("low < high")
+    return links.union(compared(known.join(open_.select(*group), group)))
+
+
+def _words_of(wanted: DataFrame, once: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id, words`` of lines, given the ``id`` of each and a document that has it."""
+    lines = once.select("doc", "line", "id").join(broadcast_if_small(cut_lineage(wanted)), ["doc", "id"])
+    lines = cut_lineage(lines.groupBy("doc").agg(F.collect_list(F.struct("line", "id")).alias("lines")))
+    return cut_lineage(
+        docs.join(broadcast_if_small(lines), "doc").select("text", "lines").mapInArrow(_words_of_lines, "id long, words binary")
     )
-    return over_groups(near.join(words, "id"), group, _linker(similarity), "id long, peer long")
 
 
 def _split(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -214,23 +239,16 @@ def _near_rows(similarity: float):
 
 
 def _words_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of the lines whose ids come with a text."""
     for whole in batches:
         for at in range(0, whole.num_rows, 256):
-            batch = whole.slice(at, 256)
-            words, begins, counts = _split(batch["text"].to_pylist())
-            ids = sequence_hashes(words, begins).view(np.int64)
-            wanted = batch["ids"]
-            lines = np.concatenate([[0], np.cumsum(counts)])
-            rows = []
-            for i, own in enumerate(wanted):
-                first, last = lines[i], lines[i + 1]
-                chosen, places = np.unique(ids[first:last], return_index=True)
-                rows += (first + places[np.isin(chosen, own.values.to_numpy())]).tolist()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[rows]), pa.array([words[begins[i] : begins[i + 1]].tobytes() for i in rows], pa.binary())],
-                names=["id", "words"],
-            )
+            ids, lines = [], []
+            for text, wanted in zip(*[c.to_pylist() for c in whole.slice(at, 256).columns]):
+                own = text.split("\n")
+                ids += [line["id"] for line in wanted]
+                lines += [_spaced(own[line["line"]]) for line in wanted]
+            words, begins = word_hashes(lines)
+            data = [words[a:b].tobytes() for a, b in zip(begins, begins[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(data, pa.binary())], names=["id", "words"])
 
 
 def allowed_edits(words: np.ndarray, similarity: float) -> np.ndarray:
@@ -260,7 +278,10 @@ def _linker(similarity: float):
         # An edit changes at most two of a line's word counts by one, which rules out most unrelated pairs.
         bins = np.repeat(np.arange(len(n)), n) * _BINS + (words % np.uint64(_BINS)).astype(np.int64)
         bags = np.minimum(np.bincount(bins, minlength=len(n) * _BINS), 255).astype(np.int16).reshape(-1, _BINS)
-        root = np.arange(len(ids))
+        # Rows that earlier comparisons connect have one root from the start.
+        owner = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+        known = np.unique(np.stack([owner, table["known"].to_numpy()]), axis=1, return_index=True, return_inverse=True)
+        root = known[1][known[2]]
         held, size, due = [], 0, 1
         for step, (a, b) in enumerate(pairs_within_groups(table, cuts), 1):
             open_ = (root[a] != root[b]) & (np.abs(n[a] - n[b]) <= allowed_edits(np.maximum(n[a], n[b]), similarity))
