@@ -34,7 +34,7 @@ from rillet.llm.tokens import mixed, sequence_hashes, shingles, word_hashes
 # similarity allows leave no common key in fewer than one of a thousand pairs.
 KEYS, KEY_WORDS = 6, 3
 
-# Keys of several lines that are sent to every executor, in about 40 bytes each.
+# Rows of a few numbers, about 50 bytes each, that are sent to every executor instead of shuffling what they meet.
 MAX_BROADCAST = 2_000_000
 
 # Word counts of a line, by the last bits of the words' hashes.
@@ -123,28 +123,32 @@ def _similar_lines(once: DataFrame, docs: DataFrame, distinct: DataFrame, keys:
     )
     # Lines that share several keys form the same group again and again.
     near = cut_lineage(near.distinct())
-    words = _words_of(near.select("id").distinct().join(distinct.select("id", "doc"), "id"), once, docs)
 
     def compared(rows: DataFrame) -> DataFrame:
-        return cut_lineage(over_groups(rows.join(words, "id"), group, _linker(similarity), "id long, peer long"))
+        rows = cut_lineage(rows)
+        wanted = distinct.select("id", "doc").join(_sent(rows.select("id").distinct(), rows), "id")
+        words = _words_of(wanted, once, docs)
+        return cut_lineage(over_groups(words.join(_sent(rows), "id"), group, _linker(similarity), "id long, peer long"))
 
     # Most lines find all they are similar to in the first of their groups.
     first = near.groupBy("id").agg(F.min("key").alias("key"))
     links = compared(near.join(first, ["id", "key"]).withColumn("known", F.col("id")))
-    known = near.join(broadcast_if_small(cut_lineage(connected_groups(links))), "id", "left").select(
+    known = near.join(_sent(cut_lineage(connected_groups(links))), "id", "left").select(
         *group, "block", "id", F.coalesce("group_id", "id").alias("known")
     )
     open_ = known.groupBy(*group).agg(F.min("known").alias("low"), F.max("known").alias("high")).where("low < high")
     return links.union(compared(known.join(open_.select(*group), group)))
 
 
+def _sent(df: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    return broadcast_if_small(df, stored, MAX_BROADCAST)
+
+
 def _words_of(wanted: DataFrame, once: DataFrame, docs: DataFrame) -> DataFrame:
     """``id, words`` of lines, given the ``id`` of each and a document that has it."""
-    lines = once.select("doc", "line", "id").join(broadcast_if_small(cut_lineage(wanted)), ["doc", "id"])
+    lines = once.select("doc", "line", "id").join(_sent(cut_lineage(wanted)), ["doc", "id"])
     lines = cut_lineage(lines.groupBy("doc").agg(F.collect_list(F.struct("line", "id")).alias("lines")))
-    return cut_lineage(
-        docs.join(broadcast_if_small(lines), "doc").select("text", "lines").mapInArrow(_words_of_lines, "id long, words binary")
-    )
+    return docs.join(_sent(lines), "doc").select("text", "lines").mapInArrow(_words_of_lines, "id long, words binary")
 
 
 def _split(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
