@@ -34,8 +34,11 @@ from rillet.llm.tokens import mixed, sequence_hashes, shingles, word_hashes
 # similarity allows leave no common key in fewer than one of a thousand pairs.
 KEYS, KEY_WORDS = 6, 3
 
-# Rows of a few numbers, about 50 bytes each, that are sent to every executor instead of shuffling what they meet.
-MAX_BROADCAST = 2_000_000
+# So many keys or lines, in at most 80 bytes each, are sent to every executor instead of shuffling what they meet.
+MAX_BROADCAST = 1_000_000
+
+# A line in a group of lines to compare; ``known`` is equal for lines that are linked already.
+_GROUPED = {"key": "long", "lo": "int", "hi": "int", "block": "int", "id": "long", "known": "long"}
 
 # Word counts of a line, by the last bits of the words' hashes.
 _BINS = 128
@@ -96,10 +99,10 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int,
     once = found.where("not again")
     distinct = cut_lineage(
         once.groupBy("id").agg(
-            F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc"), *[F.max(c).alias(c) for c in ("simhash", *keys)]
+            F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc"), F.min_by("line", "doc").alias("line"), *[F.max(c).alias(c) for c in ("simhash", *keys)]
         )
     )
-    similar = connected_groups(_similar_lines(once, docs, distinct, keys, similarity))
+    similar = connected_groups(_similar_lines(docs, distinct, keys, similarity))
     groups = distinct.select("id", "n", "doc").join(similar, "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
     shared = groups.groupBy("group_id").agg(F.min("doc").alias("first_doc"), F.sum("n").alias("n")).where("n > 1")
     fate = cut_lineage(groups.select("id", "group_id").join(shared.drop("n"), "group_id"))
@@ -110,7 +113,7 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int,
     return later.select("doc", "line").union(found.where("again").select("doc", "line"))
 
 
-def _similar_lines(once: DataFrame, docs: DataFrame, distinct: DataFrame, keys: list[str], similarity: float) -> DataFrame:
+def _similar_lines(docs: DataFrame, distinct: DataFrame, keys: list[str], similarity: float) -> DataFrame:
     """Links between distinct lines that connect those whose words are similar."""
     keyed = distinct.select(F.explode(F.array(*keys)).alias("key"), F.struct("id", "simhash").alias("id"))
     meeting = meeting_rows(keyed.where("key is not null"), max_broadcast=MAX_BROADCAST)
@@ -125,32 +128,22 @@ def _similar_lines(once: DataFrame, docs: DataFrame, distinct: DataFrame, keys:
     near = cut_lineage(near.distinct())
 
     def compared(rows: DataFrame) -> DataFrame:
-        rows = cut_lineage(rows)
-        wanted = distinct.select("id", "doc").join(_sent(rows.select("id").distinct(), rows), "id")
-        words = _words_of(wanted, once, docs)
-        return cut_lineage(over_groups(words.join(_sent(rows), "id"), group, _linker(similarity), "id long, peer long"))
+        rows = cut_lineage(rows.join(distinct.select("id", "doc", "line"), "id"))
+        lines = rows.groupBy("doc").agg(F.collect_list(F.struct("line", *_GROUPED)).alias("lines"))
+        read = docs.join(broadcast_if_small(lines, rows, MAX_BROADCAST), "doc").select("text", "lines")
+        words = read.mapInArrow(_words_of_lines, ", ".join(f"{c} {t}" for c, t in _GROUPED.items()) + ", words binary")
+        return cut_lineage(over_groups(words, group, _linker(similarity), "id long, peer long"))
 
     # Most lines find all they are similar to in the first of their groups.
     first = near.groupBy("id").agg(F.min("key").alias("key"))
     links = compared(near.join(first, ["id", "key"]).withColumn("known", F.col("id")))
-    known = near.join(_sent(cut_lineage(connected_groups(links))), "id", "left").select(
+    known = near.join(broadcast_if_small(cut_lineage(connected_groups(links))), "id", "left").select(
         *group, "block", "id", F.coalesce("group_id", "id").alias("known")
     )
     open_ = known.groupBy(*group).agg(F.min("known").alias("low"), F.max("known").alias("high")).where("low < high")
     return links.union(compared(known.join(open_.select(*group), group)))
 
 
-def _sent(df: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    return broadcast_if_small(df, stored, MAX_BROADCAST)
-
-
-def _words_of(wanted: DataFrame, once: DataFrame, docs: DataFrame) -> DataFrame:
-    """``id, words`` of lines, given the ``id`` of each and a document that has it."""
-    lines = once.select("doc", "line", "id").join(_sent(cut_lineage(wanted)), ["doc", "id"])
-    lines = cut_lineage(lines.groupBy("doc").agg(F.collect_list(F.struct("line", "id")).alias("lines")))
-    return docs.join(_sent(lines), "doc").select("text", "lines").mapInArrow(_words_of_lines, "id long, words binary")
-
-
 def _split(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The word hashes of all lines in order, where each line's begin, and how many lines each text has."""
     lines = [_spaced(text).split("\n") for text in texts]
@@ -243,16 +236,18 @@ def _near_rows(similarity: float):
 
 
 def _words_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines that come with each text, with the hashes of their words."""
     for whole in batches:
         for at in range(0, whole.num_rows, 256):
-            ids, lines = [], []
-            for text, wanted in zip(*[c.to_pylist() for c in whole.slice(at, 256).columns]):
-                own = text.split("\n")
-                ids += [line["id"] for line in wanted]
-                lines += [_spaced(own[line["line"]]) for line in wanted]
+            batch = whole.slice(at, 256)
+            wanted = batch["lines"].flatten()
+            lines = []
+            for text, own in zip(batch["text"].to_pylist(), batch["lines"]):
+                split = text.split("\n")
+                lines += [_spaced(split[i]) for i in own.values.field("line").to_pylist()]
             words, begins = word_hashes(lines)
-            data = [words[a:b].tobytes() for a, b in zip(begins, begins[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(data, pa.binary())], names=["id", "words"])
+            data = pa.array([words[a:b].tobytes() for a, b in zip(begins, begins[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([*[wanted.field(c) for c in _GROUPED], data], names=[*_GROUPED, "words"])
 
 
 def allowed_edits(words: np.ndarray, similarity: float) -> np.ndarray:
