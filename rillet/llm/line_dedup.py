@@ -192,14 +192,23 @@ def _lowest(hashes: np.ndarray, begins: np.ndarray) -> Iterator[tuple[np.ndarray
 
 
 def simhashes(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """For each line, the 64 bits that most of its words' hashes have; no line may be empty."""
-    n = np.diff(begins).astype(np.uint64)
+    """For each line, the 64 bits that most of its distinct words have; no line may be empty."""
+    most_lines = 1 << 24
+    if len(begins) > most_lines:
+        cut = begins[most_lines - 1]
+        rest = simhashes(words[cut:], begins[most_lines - 1 :] - cut)
+        return np.concatenate([simhashes(words[:cut], begins[:most_lines]), rest])
+    line = np.repeat(np.arange(len(begins) - 1, dtype=np.uint64), np.diff(begins))
+    own = np.sort(line << np.uint64(40) | words >> np.uint64(24))
+    own = own[np.append(True, own[1:] != own[:-1])[: len(own)]]
+    first = np.searchsorted(own, np.arange(len(begins), dtype=np.uint64) << np.uint64(40))
+    n, bits = np.diff(first).astype(np.uint64), mixed(own << np.uint64(24))
     found = np.zeros(len(n), np.uint64)
     # A number holds the counts of several bits side by side, as many as the longest line leaves room for.
     width = next(w for w in (8, 16, 32) if n.max(initial=0) < 1 << w)
     ones = np.uint64(sum(1 << at for at in range(0, 64, width)))
     for bit in range(width if len(n) else 0):
-        counts = np.add.reduceat(words >> np.uint64(bit) & ones, begins[:-1])
+        counts = np.add.reduceat(bits >> np.uint64(bit) & ones, first[:-1])
         for at in range(0, 64, width):
             most = 2 * (counts >> np.uint64(at) & np.uint64((1 << width) - 1)) > n
             found |= most.astype(np.uint64) << np.uint64(at + bit)
@@ -207,9 +216,13 @@ def simhashes(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
 
 
 def most_bits(similarity: float) -> int:
-    """In how many bits the SimHashes of similar lines may differ: four standard deviations above the mean."""
+    """In how many bits the SimHashes of similar lines may differ.
+
+    That is 2.2 standard deviations above the mean of lines with as many replaced
+    words as allowed, of which about one in a hundred differs more.
+    """
     share = acos(similarity) / pi
-    return round(64 * share + 4 * sqrt(64 * share * (1 - share)))
+    return round(64 * share + 2.2 * sqrt(64 * share * (1 - share)))
 
 
 def _near_rows(similarity: float):
