@@ -135,12 +135,14 @@ def _similar_lines(docs: DataFrame, distinct: DataFrame, keys: list[str], simila
         return cut_lineage(over_groups(words, group, _linker(similarity), "id long, peer long"))
 
     # Most lines find all they are similar to in the first of their groups.
-    first = near.groupBy("id").agg(F.min("key").alias("key"))
-    links = compared(near.join(first, ["id", "key"]).withColumn("known", F.col("id")))
+    first = near.groupBy("id").agg(F.min("key").alias("first"))
+    near = cut_lineage(near.join(first, "id").withColumn("done", F.col("key") == F.col("first")).drop("first"))
+    links = compared(near.where("done").withColumn("known", F.col("id")))
     known = near.join(broadcast_if_small(cut_lineage(connected_groups(links))), "id", "left").select(
-        *group, "block", "id", F.coalesce("group_id", "id").alias("known")
+        *group, "block", "id", "done", F.coalesce("group_id", "id").alias("known")
     )
-    open_ = known.groupBy(*group).agg(F.min("known").alias("low"), F.max("known").alias("high")).where("low < high")
+    open_ = known.groupBy(*group).agg(F.min("known").alias("low"), F.max("known").alias("high"), F.min("done").alias("done"))
+    open_ = open_.where("low < high and not done")
     return links.union(compared(known.join(open_.select(*group), group)))
 
 
