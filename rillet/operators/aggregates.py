@@ -79,3 +79,37 @@ def conform(df: DataFrame, schema: str) -> DataFrame:
     if len(fields) != len(df.columns):
         raise ValueError(f"schema has {len(fields)} fields, frame has {len(df.columns)} columns")
     return df.select(*[F.col(c).cast(t.strip()).alias(n) for c, (n, t) in zip(df.columns, fields)])
+
+
+# Columns count as linearly dependent if one explains all but this share of the other's variance.
+DEPENDENT = 1e-12
+
+
+def linear_fit(df: DataFrame, y: str, a: str, b: str) -> DataFrame:
+    """Least squares of ``y`` on two columns: ``n, intercept, slope_a, slope_b, r_squared`` in one row.
+
+    Everything comes from means, variances and covariances, which merge across
+    tasks, so the data are read once and only those few numbers are moved. The
+    coefficients are null if they are not unique: fewer than three rows, or a column
+    that is constant or a linear function of the other. ``r_squared`` is
+    also null if all ``y`` are equal. Rows with a null in any of the columns are left out.
+    """
+    full = df.select(*[F.col(c).cast("double").alias(n) for c, n in ((y, "y"), (a, "a"), (b, "b"))]).dropna()
+    moments = full.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(c).alias(f"mean_{c}") for c in "yab"],
+        *[F.covar_pop(c, d).alias(f"{c}{d}") for c, d in ("yy", "aa", "bb", "ab", "ay", "by")],
+    )
+    unique = F.expr(f"n >= 3 and aa * bb - ab * ab > {DEPENDENT} * aa * bb")
+    slopes = moments.select(
+        "*",
+        F.when(unique, F.expr("(ay * bb - by * ab) / (aa * bb - ab * ab)")).alias("slope_a"),
+        F.when(unique, F.expr("(by * aa - ay * ab) / (aa * bb - ab * ab)")).alias("slope_b"),
+    )
+    return slopes.select(
+        "n",
+        F.expr("mean_y - slope_a * mean_a - slope_b * mean_b").alias("intercept"),
+        "slope_a",
+        "slope_b",
+        F.when(F.col("yy") > 0, F.expr("(slope_a * ay + slope_b * by) / yy")).alias("r_squared"),
+    )

@@ -29,6 +29,30 @@ def map_partitions(
     return df.mapInPandas(fn, schema)
 
 
+def map_column(
+    df: DataFrame,
+    column: str,
+    set_up: Callable[[], Callable[[pd.Series], pd.Series]],
+    result: str,
+) -> DataFrame:
+    """Add a column that the user's own code makes from another.
+
+    ``set_up`` runs once in every partition that has rows, and may load whatever
+    the code needs; the function that it returns then gets the values batch by
+    batch. ``result`` is the name and type of the new column, as in ``"folded string"``.
+    """
+    name = result.split(" ")[0]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        apply = None
+        for batch in batches:
+            apply = apply or set_up()
+            yield batch.assign(**{name: apply(batch[column])})
+
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    return map_partitions(df, run, f"{columns}, {result}")
+
+
 def fold_by_key(
     df: DataFrame,
     key: str,

@@ -93,3 +93,13 @@ def first_rows_by_file(lines: DataFrame, n: int, path: str = "path", line_no: st
     wanted = per_file.select(path, (running - F.col("_n")).alias("_start")).where(F.col("_start") < n).select(path)
     candidates = lines.join(F.broadcast(wanted), path, "left_semi")
     return candidates.orderBy(path, line_no).limit(n)
+
+
+def top_rows_by_key(df: DataFrame, key: str, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:
+    """The first ``k`` rows of every key under ``order``, with their rank from 1.
+
+    Every task first drops all but its own best ``k`` rows of a key, so a key
+    with very many rows never comes together in one place.
+    """
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return df.withColumn(rank_name, place).where(F.col(rank_name) <= k)

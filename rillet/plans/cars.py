@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.text import is_number, strip_control, to_number
+from rillet.operators.aggregates import linear_fit
 from rillet.session import fresh_dir, read_table
 from rillet.sources.csv import csv_fields, csv_records
 from rillet.sources.sinks import write_with_quarantine
@@ -70,6 +71,18 @@ def car_records_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid.select("path", "record_no", *CAR_COLUMNS)
 
 
+def car_mpg_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fuel economy as a linear function of weight and horsepower, over all valid car records."""
+    valid, _ = parse_car_records(read_table(spark, tables_dir, "car_files").select("path", "content"))
+    return linear_fit(valid, "mpg", "wt", "hp").select(
+        F.col("n").alias("n_records"),
+        "intercept",
+        F.col("slope_a").alias("b_wt"),
+        F.col("slope_b").alias("b_hp"),
+        "r_squared",
+    )
+
+
 # ---------------------------------------------------------------- files with headers
 
 

@@ -16,7 +16,10 @@ Each ``*_SQL`` constant states the same result in DuckDB SQL over a view
 from __future__ import annotations
 
 import logging
+import unicodedata
+from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +32,9 @@ from rillet.functions.text import (
     split_on_whitespace,
 )
 from rillet.operators.aggregates import count_approx, count_rows
-from rillet.operators.extend import observed_count, pipe_through
+from rillet.operators.extend import map_column, observed_count, pipe_through
 from rillet.operators.layout import largest_part_chars, part_profile, write_resized
-from rillet.operators.ordering import sample_fraction, top_rows
+from rillet.operators.ordering import sample_fraction, top_rows, top_rows_by_key
 from rillet.session import fresh_dir, read_table
 from rillet.sources.sinks import format_pair, materialize, write_text_lines
 
@@ -399,3 +402,62 @@ def pipe_command(spark: SparkSession, tables_dir: str, command=FIELD_COUNT_COMMA
     """Every line streamed through an external command; its output lines as rows."""
     lines = read_table(spark, tables_dir, "corpus_lines")
     return pipe_through(lines, "value", command)
+
+
+# ---------------------------------------------------------------- keywords and spellings
+
+
+def without_copies(lines: DataFrame) -> DataFrame:
+    """``path, value`` of every line once, where rows that agree on ``path`` and ``line_no`` are copies.
+
+    Only the places of lines are counted; no text is moved but that of lines with copies.
+    """
+    place = ["path", "line_no"]
+    repeated = lines.groupBy(*place).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*place)
+    single = lines.join(repeated, place, "left_anti")
+    copied = lines.join(repeated, place, "left_semi").groupBy(*place).agg(F.min("value").alias("value"))
+    return single.select("path", "value").union(copied.select("path", "value"))
+
+
+def corpus_file_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The words that characterise each file best: frequent in it and rare in other files.
+
+    A word's count in the file is weighted by the logarithm of the share of files
+    that have it. Ties go to the word that comes first in code-point order.
+    """
+    lines = read_table(spark, tables_dir, "corpus_lines")
+    n_files = lines.select("path").distinct().count()
+    words = without_copies(lines).select("path", F.explode(non_empty(split_on_whitespace(F.lower("value")))).alias("word"))
+    counts = words.groupBy("path", "word").agg(F.count(F.lit(1)).alias("n"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    score = F.round(F.col("n") * F.log(F.lit(n_files) / F.col("files")), 6)
+    scored = counts.join(spread, "word").select("path", "word", "n", score.alias("score"))
+    return top_rows_by_key(scored, "path", [F.desc("score"), F.asc("word")], k).select("path", "rank", "word", "n", "score")
+
+
+def accent_folding() -> Callable[[pd.Series], pd.Series]:
+    """Folding code that removes accents: marks that are set apart by canonical decomposition."""
+    marks = dict.fromkeys(i for i in range(0x110000) if unicodedata.category(chr(i)) == "Mn")
+    return lambda words: words.map(lambda word: unicodedata.normalize("NFD", word).translate(marks))
+
+
+def spelling_variants(counts: DataFrame, set_up: Callable[[], Callable[[pd.Series], pd.Series]]) -> DataFrame:
+    """Words of ``counts`` (``word, count``) that the user's folding code makes equal.
+
+    Returns ``folded, n_spellings, count, usual`` for every folded form of two words or
+    more; ``usual`` is the most frequent, and the first in code-point order of
+    several such. Only distinct words reach the folding code, whose ``set_up`` runs once per partition.
+    """
+    folded = map_column(counts, "word", set_up, "folded string").groupBy("folded")
+    return folded.agg(
+        F.count(F.lit(1)).alias("n_spellings"),
+        F.sum("count").alias("count"),
+        F.min(F.struct(-F.col("count"), "word"))["word"].alias("usual"),
+    ).where("n_spellings > 1")
+
+
+def accent_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower-cased words that are written with differing accents, with their usual spelling."""
+    lines = read_table(spark, tables_dir, "corpus_lines")
+    counts = count_words(lines, non_empty(split_on_whitespace("value")), fold_case=True)
+    return spelling_variants(counts, accent_folding)

@@ -11,6 +11,8 @@ Each ``*_SQL`` constant states the same result in DuckDB SQL over views
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from rillet.functions.text import (
     line_tokens,
     non_empty,
     split_on_space,
+    split_on_whitespace,
     strip_control,
     text_lines,
 )
@@ -118,6 +121,53 @@ FROM (SELECT path, CASE WHEN content = '' THEN []::VARCHAR[]
 """
 
 
+# Mail from before this moment teaches the word model that later mail is scored with.
+SCORED_FROM = "2026-10-01T00:00:00Z"
+
+
+def learn_word_scores(words: DataFrame) -> DataFrame:
+    """``word, score`` of every word: how much likelier it is in spam than in ham, as a logarithm.
+
+    ``words`` has one row per occurrence, ``label, word``. Every word counts once more
+    than it occurs in each label, so that no probability is zero.
+    """
+    counts = words.groupBy("word").agg(*[F.count_if(F.col("label") == label).alias(label) for label in ("spam", "ham")])
+    totals = counts.agg(F.struct(*[(F.sum(c) + F.count(F.lit(1))).alias(c) for c in ("spam", "ham")])).scalar()
+    spam, ham = (F.log((F.col(c) + 1) / totals[c]) for c in ("spam", "ham"))
+    return counts.select("word", (spam - ham).alias("score"))
+
+
+def mail_spam_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newer mail scored and classified by how older ham and spam differ in their words.
+
+    The model is a table of words. Each newer file sends every distinct word once,
+    with its count, to meet it.
+    """
+    mail = read_table(spark, tables_dir, "mail_files").select(
+        "path",
+        F.split("path", "/")[1].alias("label"),
+        (F.col("modified_at") < F.lit(SCORED_FROM).cast("timestamp")).alias("older"),
+        F.lower("content").alias("content"),
+    )
+    words = mail.select("path", "label", "older", F.explode(non_empty(split_on_whitespace("content"))).alias("word"))
+    scores = learn_word_scores(words.where("older and label in ('ham', 'spam')"))
+    files = mail.where("older").agg(*[F.count_if(F.col("label") == label).alias(label) for label in ("spam", "ham")])
+    spam, ham = files.first()
+    prior = F.lit(math.log(spam / ham) if spam and ham else None).cast("double")
+    by_file = (
+        words.where("not older")
+        .groupBy("path", "word")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(scores, "word")
+        .groupBy("path")
+        .agg(F.sum(F.col("n") * F.col("score")).alias("words"))
+    )
+    scored = mail.where("not older").select("path", "label").join(by_file, "path", "left")
+    return scored.select("path", "label", (prior + F.coalesce("words", F.lit(0.0))).alias("score")).withColumn(
+        "predicted", F.when(F.col("score") > 0, "spam").when(F.col("score") <= 0, "ham")
+    )
+
+
 # ---------------------------------------------------------------- sales
 
 

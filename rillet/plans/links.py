@@ -106,6 +106,11 @@ class RankGraph:
             "src", F.explode(F.sequence(F.lit(0), splits - 1)).alias("salt"), "rank"
         )
 
+    def targets(self, pages: DataFrame) -> DataFrame:
+        """``url`` of every page that one of ``pages`` (``src``) links to."""
+        met = self.senders(pages.withColumn("rank", F.lit(None))).join(self.partitioned, self.keys)
+        return met.select(F.col("dst").alias("url")).where("url is not null").distinct()
+
     def round(self, ranks: DataFrame, damping: float) -> DataFrame:
         """One round: every rank sends along its edges; receivers get (1 - d) + d * total."""
         received = (
@@ -344,3 +349,39 @@ SELECT bucket, count(*)::BIGINT AS n_rows, sum(coalesce(len(dsts), 0))::BIGINT A
 FROM (SELECT dsts, {_sql_host('src')} AS host, {_sql_bucket(_sql_host('src'), 4)} AS bucket FROM link_rows)
 GROUP BY bucket
 """
+
+
+# ---------------------------------------------------------------- click depth
+
+HOME_PAGE = "http://hub.portal.example/"
+
+
+def click_depths(adjacency: DataFrame, start: str, work_dir: str) -> DataFrame:
+    """``url, depth`` of every page that can be reached from ``start``, with the fewest clicks it takes.
+
+    The search goes out level by level: only pages that are new in a round follow
+    their links in the next, and it ends when a round finds none. The links stay
+    where they are; a round moves the new pages and what they link to, and looks up
+    only these among the pages found before. Every level is a written table under
+    ``work_dir``.
+    """
+    spark = adjacency.sparkSession
+    known = adjacency.where((F.col("src") == start) | F.array_contains("dsts", start)).select(F.lit(start).alias("url")).limit(1)
+    level = materialize(known, f"{work_dir}/depth=0")
+    graph = RankGraph(adjacency, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    depth = 0
+    try:
+        while not level.isEmpty():
+            reached = graph.targets(level.select(F.col("url").alias("src")))
+            before = spark.read.schema("url string, depth int").parquet(work_dir)
+            found = before.join(reached, "url", "left_semi")
+            depth += 1
+            level = materialize(reached.join(found, "url", "left_anti"), f"{work_dir}/depth={depth}")
+    finally:
+        graph.release()
+    return spark.read.schema("url string, depth int").parquet(work_dir)
+
+
+def link_click_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fewest clicks from the portal's home page to every page that can be reached from it."""
+    return click_depths(_links(spark, tables_dir), HOME_PAGE, fresh_dir(spark, "link_click_depth"))
