@@ -88,8 +88,7 @@ def car_mpg_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def car_data_records(files: DataFrame) -> DataFrame:
     """``path, fields`` of every data record: without comment lines, blank lines and each file's header."""
-    text = F.regexp_replace("content", r"(?m)^#[^\n]*+(?:\n|\z)", "")
-    records = F.filter(csv_records(text), lambda r: r != "")
+    records = F.filter(csv_records("content"), lambda r: (r != "") & ~r.startswith("#"))
     rows = files.select("path", F.posexplode(records).alias("pos", "record")).where("pos > 0")
     return rows.select("path", csv_fields("record").alias("fields"))
 

@@ -4,9 +4,9 @@ Both parsers return ``(accepted, rejected)``: accepted rows are typed
 records; rejected rows keep their location and original text so they can be
 quarantined instead of failing the job.
 
-JSON lines are parsed with ``try_parse_json`` into Spark's VARIANT type,
-which keeps each field's JSON type, so a quoted ``"true"`` or a numeric name
-can be told apart from the real thing without a Python parser.
+The fields of JSON lines are parsed into Spark's VARIANT type, which keeps each
+field's JSON type, so a quoted ``"true"`` or a numeric name can be told apart
+from the real thing without a Python parser.
 """
 
 from __future__ import annotations
@@ -17,8 +17,21 @@ from pyspark.sql import functions as F
 from rillet.functions.casts import is_boolean_text
 from rillet.functions.text import split_on_whitespace
 
-def _field_type(v: Column, field: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
+
+_PERSON = "struct<name:variant,lovesPandas:variant>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _one_person(text: Column) -> Column:
+    """The two known fields of a JSON object, if the text is that and nothing else."""
+
+    def parsed(before: str, after: str, kind: str) -> Column:
+        return F.from_json(F.concat(F.lit(before), text, F.lit(after)), f"v {kind}", _STRICT)["v"]
+
+    person = parsed('{"v":', "}", _PERSON)
+    # What follows the object could be more keys, or a brace after which nothing is read; both are errors in an array.
+    alone = F.when(text.rlike(r"\}\s*[,}]"), F.size(parsed('{"v":[', "]}", f"array<{_PERSON}>")) == 1).otherwise(True)
+    return F.when(alone, person)
 
 
 def flag_people_json(lines: DataFrame, text: str = "line") -> DataFrame:
@@ -28,35 +41,23 @@ def flag_people_json(lines: DataFrame, text: str = "line") -> DataFrame:
     ``loves_pandas boolean``. A line is accepted when it is exactly one JSON
     object (surrounding whitespace allowed) whose ``name`` is a string, null
     or absent and whose ``lovesPandas`` is a boolean, null or absent; an
-    absent or null flag means false. Keys match case-sensitively and unknown
-    keys are ignored. Everything else (blank lines, invalid or truncated
+    absent or null flag means false. Keys match case-sensitively, unknown keys are
+    ignored, and of a repeated key the last value counts. Everything else (blank lines, invalid or truncated
     JSON, non-objects, wrongly typed fields) is rejected.
     """
-    # The parser ignores what follows the first value. Inside brackets and inside
-    # braces, though, no text but a single value parses both times.
-    parsed = lines.select(
-        *lines.columns,
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_in_array"),
-        F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).alias("_in_object"),
-    )
-    single = F.col("_in_object").isNotNull() & F.variant_get("_in_array", "$[1]", "variant").isNull()
-    parsed = parsed.select(*lines.columns, F.when(single, F.variant_get("_in_array", "$[0]", "variant")).alias("_v"))
-    v = F.col("_v")
-    name_type = _field_type(v, "name")
-    flag_type = _field_type(v, "lovesPandas")
-    is_object = F.schema_of_variant(v).startswith("OBJECT<")
-    name_ok = name_type.isNull() | name_type.isin("STRING", "VOID")
-    flag_ok = flag_type.isNull() | flag_type.isin("BOOLEAN", "VOID")
-    checked = parsed.select(
-        *lines.columns, "_v", F.coalesce(is_object & name_ok & flag_ok, F.lit(False)).alias("accepted")
-    )
+    parsed = lines.select(F.struct(*lines.columns).alias("row"), _one_person(F.col(text)).alias("person"))
+
+    def has_type(field: str, kind: str) -> Column:
+        return F.coalesce(F.schema_of_variant(F.col("person")[field]).isin(kind, "VOID"), F.lit(True))
+
+    accepted = F.col("person").isNotNull() & has_type("name", "STRING") & has_type("lovesPandas", "BOOLEAN")
+    checked = parsed.select("row", "person", accepted.alias("accepted"))
+    name, flag = (F.variant_get(F.col("person")[f], "$", t) for f, t in (("name", "string"), ("lovesPandas", "boolean")))
     return checked.select(
-        *lines.columns,
+        "row.*",
         "accepted",
-        F.when(F.col("accepted"), F.variant_get("_v", "$.name", "string")).alias("name"),
-        F.when(
-            F.col("accepted"), F.coalesce(F.variant_get("_v", "$.lovesPandas", "boolean"), F.lit(False))
-        ).alias("loves_pandas"),
+        F.when(F.col("accepted"), name).alias("name"),
+        F.when(F.col("accepted"), F.coalesce(flag, F.lit(False))).alias("loves_pandas"),
     )
 
 

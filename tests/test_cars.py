@@ -89,3 +89,10 @@ def test_irregular_records_stop_the_strict_job(spark, sf001):
     short = spark.createDataFrame([("f", "a,b\n" + ",".join("1" * 11) + "\n1,2\n")], "path string, content string")
     with pytest.raises(Exception, match="eleven fields in f: 1,2"):
         cars.fail_on_irregular(cars.car_data_records(short)).collect()
+
+
+def test_only_records_that_begin_with_a_hash_are_comments(spark):
+    # Made-up files: the line separator U+2028 ends no record, and a quoted field may hold a line with a hash.
+    content = "a,b\n#x,y\n1,two\u2028#three\n\"4\n#5\",6\r\n# last"
+    found = cars.car_data_records(spark.createDataFrame([("f", content)], "path string, content string"))
+    assert sorted(r["fields"] for r in found.collect()) == [["1", "two\u2028#three"], ["4\n#5", "6"]]

@@ -44,6 +44,10 @@ JSON_LINES = [
     ('{"name": "C"}', ("C", False)),
     ('{"name": null, "lovesPandas": null, "extra": [1, {"x": 2}]}', (None, False)),
     ('{"LovesPandas": true, "name": "D"}', ("D", False)),
+    ('{"name": "first", "lovesPandas": false, "name": "last", "lovesPandas": true}', ("last", True)),
+    ('{"extra": {"x": {"y": 1}}, "name": "L"}', ("L", False)),
+    ("{'name': 'M'}", None),
+    ('{"name": "N", "extra": NaN}', None),
     ('{"name": 5, "lovesPandas": true}', None),
     ('{"name": "E", "lovesPandas": "true"}', None),
     ('{"name": "F", "lovesPandas": 1}', None),
