@@ -36,6 +36,7 @@ from rillet.operators.extend import map_column, observed_count, pipe_through
 from rillet.operators.layout import largest_part_chars, part_profile, write_resized
 from rillet.operators.ordering import sample_fraction, top_rows, top_rows_by_key
 from rillet.session import fresh_dir, read_table
+from rillet.sources.published import output_root, publish
 from rillet.sources.sinks import format_pair, materialize, write_text_lines
 
 # DuckDB spellings of the tokenisers, used by the reference SQL below.
@@ -78,10 +79,10 @@ def save_word_counts(counts: DataFrame, out_dir: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Case-sensitive counts of space-separated words, saved as text lines."""
+    """Case-sensitive counts of space-separated words, saved as text lines in place of those of the last run."""
     lines = read_table(spark, tables_dir, "corpus_lines")
     counts = count_words(lines, split_on_space("value"))
-    return save_word_counts(counts, fresh_dir(spark, "word_count"))
+    return publish(spark, output_root(spark, "word_count"), lambda path: save_word_counts(counts, path))
 
 
 WORD_COUNT_SQL = f"""
@@ -377,11 +378,14 @@ def count_approx_lines(spark: SparkSession, tables_dir: str, fraction: float = 1
 
 
 def resize_output(spark: SparkSession, tables_dir: str, n_files: int = 16) -> DataFrame:
-    """Rewrite the corpus as ``n_files`` files and return the rows read back."""
-    lines = read_table(spark, tables_dir, "corpus_lines")
-    out = fresh_dir(spark, "resize_output")
-    write_resized(lines.select("path", "line_no", "value"), n_files, out)
-    return spark.read.parquet(out)
+    """Rewrite the corpus as ``n_files`` files, in place of those of the last run, and return the rows read back."""
+    lines = read_table(spark, tables_dir, "corpus_lines").select("path", "line_no", "value")
+
+    def write(path: str) -> DataFrame:
+        write_resized(lines, n_files, path)
+        return spark.read.parquet(path)
+
+    return publish(spark, output_root(spark, "resize_output"), write)
 
 
 RESIZE_OUTPUT_SQL = "SELECT path, line_no, value FROM corpus_lines"

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.functions.text import strip_control
 from rillet.session import fresh_dir, read_table
 from rillet.sources.people import (
     flag_people_json,
@@ -22,7 +23,8 @@ from rillet.sources.people import (
     parse_people_text,
     person_json_text,
 )
-from rillet.sources.sinks import write_json_lines, write_with_quarantine
+from rillet.sources.published import output_root, publish
+from rillet.sources.sinks import materialize, write_json_lines, write_with_quarantine
 from rillet.sources.text import infer_json_columns
 
 
@@ -161,6 +163,69 @@ SELECT 'text', path, line_no, name, loves_pandas FROM ({PEOPLE_TEXT_LOAD_SQL}) A
 """
 
 
+def merge_people(records: DataFrame) -> DataFrame:
+    """One row per person from ``source, name, loves_pandas``; see :func:`people_directory`.
+
+    Records are first counted per spelling of a name, so a very common name is
+    reduced in every task, and then per person.
+    """
+    spelled = strip_control("name")
+    sources = {f"n_{source}": F.col("source") == source for source in ("json", "text", "staff")}
+    counts = {**sources, "fans": F.col("loves_pandas"), "others": ~F.col("loves_pandas")}
+    spellings = (
+        records.where(spelled != "")
+        .groupBy(spelled.alias("spelling"))
+        .agg(F.count(F.lit(1)).alias("n"), *[F.count_if(test).alias(name) for name, test in counts.items()])
+    )
+    people = spellings.groupBy(F.lower("spelling").alias("person")).agg(
+        F.min(F.struct(-F.col("n"), "spelling"))["spelling"].alias("display_name"),
+        *[F.sum(name).alias(name) for name in counts],
+    )
+    flag = F.when(F.col("fans") != F.col("others"), F.col("fans") > F.col("others"))
+    return people.select("person", "display_name", *sources, flag.alias("loves_pandas"))
+
+
+def people_directory(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """All people from the JSON, text and staff records, one row each, published as one complete directory.
+
+    A person is a name without regard to case and outer spaces, shown as most of its
+    records spell it, with the number of records from each source and whether most
+    JSON and text records say that they love pandas (null on a tie). The directory
+    under ``root`` is replaced as a whole, and the one before stays readable.
+    """
+    staff = read_table(spark, tables_dir, "staff").select(F.lit("staff").alias("source"), "name")
+    records = people_union_all(spark, tables_dir).select("source", "name", "loves_pandas")
+    directory = merge_people(records.unionByName(staff, allowMissingColumns=True))
+    return publish(
+        spark, root or output_root(spark, "people_directory"), lambda path: materialize(directory, path)
+    )
+
+
+PEOPLE_DIRECTORY_SQL = f"""
+WITH named AS (
+    SELECT source, loves_pandas, regexp_replace(name, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS spelling
+    FROM (SELECT source, name, loves_pandas FROM ({PEOPLE_UNION_ALL_SQL}) AS u
+          UNION ALL SELECT 'staff', name, NULL FROM staff)
+), spellings AS (
+    SELECT lower(spelling) AS person, spelling,
+           row_number() OVER (PARTITION BY lower(spelling) ORDER BY n DESC, encode(spelling)) AS place
+    FROM (SELECT spelling, count(*) AS n FROM named WHERE spelling <> '' GROUP BY spelling)
+), people AS (
+    SELECT lower(spelling) AS person,
+           count(*) FILTER (source = 'json') AS n_json,
+           count(*) FILTER (source = 'text') AS n_text,
+           count(*) FILTER (source = 'staff') AS n_staff,
+           count(*) FILTER (loves_pandas) AS fans,
+           count(*) FILTER (NOT loves_pandas) AS others
+    FROM named WHERE spelling <> '' GROUP BY 1
+)
+SELECT person, spelling AS display_name, n_json, n_text, n_staff,
+       CASE WHEN fans <> others THEN fans > others END AS loves_pandas
+FROM people JOIN spellings USING (person)
+WHERE place = 1
+"""
+
+
 def staff_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every staff record as one JSON line with nulls written out."""
     staff = read_table(spark, tables_dir, "staff").select("name", "age", "department_id", "salary", "batch")

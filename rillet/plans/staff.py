@@ -354,3 +354,23 @@ SELECT coalesce(t.department_id, d.id) AS department_id, d.name AS department_na
        coalesce(n1, 0) AS batch1_rows, t1 AS batch1_total, coalesce(n2, 0) AS batch2_rows, t2 AS batch2_total
 FROM t FULL JOIN departments AS d ON t.department_id = d.id
 """
+
+
+def staff_delivered_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staff records that came in both batches, with how often each batch has them.
+
+    Grouping matches nulls with nulls and NaN with NaN, which a join on equal keys
+    would not, and every task counts its own copies of a record first.
+    """
+    record = ["name", "age", "department_id", "salary"]
+    batches = [F.count_if(F.col("batch") == n).alias(f"n_batch{n}") for n in (1, 2)]
+    return _staff(spark, tables_dir).groupBy(*record).agg(*batches).where("n_batch1 > 0 and n_batch2 > 0")
+
+
+STAFF_DELIVERED_TWICE_SQL = """
+SELECT name, age, department_id, salary,
+       count(*) FILTER (batch = 1) AS n_batch1, count(*) FILTER (batch = 2) AS n_batch2
+FROM staff
+GROUP BY name, age, department_id, salary
+HAVING n_batch1 > 0 AND n_batch2 > 0
+"""

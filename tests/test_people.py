@@ -17,6 +17,7 @@ CASES = [
     (people.distinct_people, people.DISTINCT_PEOPLE_SQL),
     (people.people_text_load, people.PEOPLE_TEXT_LOAD_SQL),
     (people.people_union_all, people.PEOPLE_UNION_ALL_SQL),
+    (people.people_directory, people.PEOPLE_DIRECTORY_SQL),
 ]
 
 

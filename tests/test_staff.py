@@ -24,6 +24,7 @@ CASES = [
     (staff.department_average, staff.DEPARTMENT_AVERAGE_SQL),
     (staff.staff_with_department, staff.STAFF_WITH_DEPARTMENT_SQL),
     (staff.staff_department_pairs, staff.STAFF_DEPARTMENT_PAIRS_SQL),
+    (staff.staff_delivered_twice, staff.STAFF_DELIVERED_TWICE_SQL),
     (staff.department_batch_totals, staff.DEPARTMENT_BATCH_TOTALS_SQL),
 ]
 
