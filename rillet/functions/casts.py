@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rillet.functions.text import is_number, strip_control
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -20,11 +22,6 @@ def is_boolean_text(c: Column | str) -> Column:
     return F.lower(_col(c)).isin("true", "false")
 
 
-def lenient_boolean(c: Column | str) -> Column:
-    """``true``/``false`` in any case to a boolean; anything else to NULL."""
-    return F.when(is_boolean_text(c), F.lower(_col(c)) == "true")
-
-
 def strict_boolean(c: Column | str) -> Column:
     """``true``/``false`` in any case to a boolean; anything else fails the job."""
     c = _col(c)
@@ -42,6 +39,9 @@ def strict_double(c: Column | str) -> Column:
     )
 
 
-def to_text(c: Column | str) -> Column:
-    """Any value rendered as its decimal or plain text."""
-    return _col(c).cast("string")
+def strict_number(c: Column | str) -> Column:
+    """A decimal number, with any outer spaces, to double; all other text and NULL fail the job."""
+    text = strip_control(c)
+    return F.when(is_number(text), text.cast("double")).otherwise(
+        F.raise_error(F.concat(F.lit("not a number: "), F.coalesce(_col(c), F.lit("NULL"))))
+    )

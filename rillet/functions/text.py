@@ -138,11 +138,6 @@ def characters(c: Column | str) -> Column:
     return F.when(c == "", _empty_strings()).otherwise(F.split(c, ""))
 
 
-def starts_with_char(c: Column | str, prefix: str) -> Column:
-    """Case-sensitive prefix test without trimming."""
-    return _col(c).startswith(prefix)
-
-
 def key_by_first_token(c: Column | str) -> Column:
     """The text before the first ASCII whitespace character, or the whole value.
 

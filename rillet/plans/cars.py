@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.functions.casts import strict_number
 from rillet.functions.text import is_number, strip_control, to_number
 from rillet.operators.aggregates import linear_fit
 from rillet.session import fresh_dir, read_table
 from rillet.sources.csv import csv_fields, csv_records
-from rillet.sources.sinks import write_with_quarantine
+from rillet.sources.sinks import materialize, write_with_quarantine
 
 CAR_COLUMNS = ["mpg", "cyl", "disp", "hp", "drat", "wt", "qsec", "vs", "am", "gear", "carb"]
 
@@ -123,6 +124,21 @@ def fail_on_irregular(records: DataFrame) -> DataFrame:
     return records.where(F.when(regular, True).otherwise(F.raise_error(message).cast("boolean")))
 
 
+def typed_records(records: DataFrame, path: str) -> DataFrame:
+    """Data records as eleven doubles by position, whatever their headers say.
+
+    They are written to ``path`` before any is returned, so a record without
+    eleven fields, or with a field that is not a number, fails the job as a whole.
+    """
+    numbers = [strict_number(F.get("fields", F.lit(i))).alias(name) for i, name in enumerate(CAR_COLUMNS)]
+    return materialize(fail_on_irregular(records).select("path", *numbers), path)
+
+
+def car_records_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The checked car files as typed records; the job fails at the first value that is not a number."""
+    return typed_records(_data_records(spark, tables_dir, "car_files_clean"), fresh_dir(spark, "car_records_strict"))
+
+
 def car_csv_infer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data records with each column as whole numbers, numbers or text, whichever fits all its values."""
     scan = car_csv_scan(spark, tables_dir)

@@ -11,6 +11,7 @@ from csv_brute_force import NUMBER, car_records, car_scan, scanned_records, stri
 from pyspark.sql import functions as F
 
 from rillet.plans import cars
+from rillet.session import fresh_dir
 from rillet.sources.csv import csv_fields, csv_records
 
 
@@ -96,3 +97,23 @@ def test_only_records_that_begin_with_a_hash_are_comments(spark):
     content = "a,b\n#x,y\n1,two\u2028#three\n\"4\n#5\",6\r\n# last"
     found = cars.car_data_records(spark.createDataFrame([("f", content)], "path string, content string"))
     assert sorted(r["fields"] for r in found.collect()) == [["1", "two\u2028#three"], ["4\n#5", "6"]]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_strict_records_are_the_numbers_of_the_checked_files(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    clean = duckdb.connect().execute(f"SELECT path, content FROM '{tables_dir}/car_files_clean.parquet'").fetchall()
+    expected = [(path, *[float(strip_control(x)) for x in fields]) for path, fields in scanned_records(clean)]
+    assert rows(cars.car_records_strict(spark, tables_dir)) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("value", ["NA", "", "1d", "NaN", "1,5", "0x1"])
+def test_one_bad_value_fails_the_whole_load(spark, value):
+    # Made-up files, one of them with a value that is no number.
+    good = ",".join(["1", " +.5e1 ", "2."] + ["3"] * 8)
+    files = [("good", f"h\n{good}\n"), ("bad", f"h\n{good}\n" + good.replace("2.", f'"{value}"') + "\n")]
+    records = cars.car_data_records(spark.createDataFrame(files, "path string, content string"))
+    with pytest.raises(Exception, match="not a number: "):
+        cars.typed_records(records, fresh_dir(spark, "test_strict"))
+    kept = cars.typed_records(records.where("path = 'good'"), fresh_dir(spark, "test_strict"))
+    assert [tuple(r) for r in kept.collect()] == [("good", 1.0, 5.0, 2.0, *[3.0] * 8)]
