@@ -32,10 +32,11 @@ from rillet.functions.text import (
     split_on_whitespace,
 )
 from rillet.operators.aggregates import count_approx, count_rows
+from rillet.operators.deadline import total_by_deadline
 from rillet.operators.extend import map_column, observed_count, pipe_through
 from rillet.operators.layout import largest_part_chars, part_profile, write_resized
 from rillet.operators.ordering import sample_fraction, top_rows, top_rows_by_key
-from rillet.session import fresh_dir, read_table
+from rillet.session import fresh_dir, read_table, table_path
 from rillet.sources.published import output_root, publish
 from rillet.sources.sinks import format_pair, materialize, write_text_lines
 
@@ -374,6 +375,12 @@ def count_approx_lines(spark: SparkSession, tables_dir: str, fraction: float = 1
     return count_approx(read_table(spark, tables_dir, "corpus_lines"), fraction=fraction)
 
 
+def word_total_by_deadline(spark: SparkSession, tables_dir: str, seconds: float = 0.1) -> DataFrame:
+    """The number of words in the corpus, or bounds for it from what can be counted within ``seconds``."""
+    words = F.size(non_empty(split_on_whitespace("value")))
+    return total_by_deadline(spark, table_path(tables_dir, "corpus_lines"), words, seconds)
+
+
 # ---------------------------------------------------------------- layout and sampling
 
 

@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from rillet.functions.urls import url_host
 from rillet.operators.layout import with_host_bucket, write_buckets
+from rillet.operators.ordering import top_rows_by_key
 from rillet.session import fresh_dir, read_table
+from rillet.sources.bucketed import write_bucketed
 from rillet.sources.sinks import materialize
 
 
@@ -385,3 +387,53 @@ def click_depths(adjacency: DataFrame, start: str, work_dir: str) -> DataFrame:
 def link_click_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fewest clicks from the portal's home page to every page that can be reached from it."""
     return click_depths(_links(spark, tables_dir), HOME_PAGE, fresh_dir(spark, "link_click_depth"))
+
+
+# ---------------------------------------------------------------- crawl queue
+
+
+def store_fetched_pages(adjacency: DataFrame, path: str, n_buckets: int) -> DataFrame:
+    """Every fetched page once, stored by host: a bucketed table ``host, url``.
+
+    Pages whose URL has no host are left out, as nothing is ever fetched for them again.
+    """
+    pages = adjacency.select(url_host("src").alias("host"), F.col("src").alias("url")).where("host is not null")
+    return write_bucketed(pages.distinct(), path, ["host", "url"], n_buckets)
+
+
+def next_pages(adjacency: DataFrame, fetched: DataFrame, per_host: int = 10) -> DataFrame:
+    """For every host, the web pages that most fetched pages link to and that aren't fetched themselves.
+
+    Links are reduced to one row per target before they meet ``fetched``. That table
+    has the layout of the join, so only the targets are shuffled. Returns ``host, rank,
+    url, n_sources``; ties go to the URL that comes first in code-point order.
+    """
+    targets = adjacency.select("src", F.explode("dsts").alias("url")).where(F.col("url").rlike("^(?i)https?://")).distinct()
+    linked = targets.withColumn("host", url_host("url")).where("host is not null")
+    counted = linked.groupBy("host", "url").agg(F.count(F.lit(1)).alias("n_sources"))
+    waiting = counted.join(fetched, ["host", "url"], "left_anti")
+    best = top_rows_by_key(waiting, "host", [F.desc("n_sources"), F.asc("url")], per_host)
+    return best.select("host", "rank", "url", "n_sources")
+
+
+def crawl_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the list of fetched pages and plan the next crawl from it, ten pages per host."""
+    links = _links(spark, tables_dir)
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return next_pages(links, store_fetched_pages(links, fresh_dir(spark, "fetched_pages"), n_buckets))
+
+
+CRAWL_QUEUE_SQL = f"""
+WITH counted AS (
+    SELECT url, count(DISTINCT src)::BIGINT AS n_sources
+    FROM (SELECT src, unnest(dsts) AS url FROM link_rows)
+    WHERE regexp_matches(url, '^https?://', 'i') AND url NOT IN (SELECT src FROM link_rows)
+    GROUP BY url
+),
+ranked AS (
+    SELECT host, row_number() OVER (PARTITION BY host ORDER BY n_sources DESC, url)::INTEGER AS rank, url, n_sources
+    FROM (SELECT *, {_sql_host('url')} AS host FROM counted)
+    WHERE host IS NOT NULL
+)
+SELECT * FROM ranked WHERE rank <= 10
+"""

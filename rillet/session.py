@@ -15,9 +15,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    """Where a Parquet table lies: ``<tables_dir>/<name>.parquet``."""
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table of ``tables_dir``."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def shared_root(spark: SparkSession) -> str:
