@@ -9,13 +9,15 @@ conversation can be read back exactly. Everything runs as Spark expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURN, TEXT, PART, END = "<|turn|>", "<|text|>", "<|part|>", "<|end|>"
 
-_MERGED = "array<struct<role:string,parts:array<string>>>"
-_SPANS = "struct<at:int,spans:array<struct<start:int,end:int>>>"
+# Characters that are looked up, or numbers that are added up, together.
+_BLOCK = 512
 
 
 def format_conversations(
@@ -32,7 +34,7 @@ def format_conversations(
     with an exclusive end; control strings are never under the loss. Rows are
     ordered by turn, then role, then text, nulls first, so ties have a fixed order
     and repeated rows are kept. A null role or text counts as empty. Other columns
-    are ignored.
+    are ignored. Time grows with the length of a conversation, not with its square.
     """
     turns = F.array_sort(
         F.collect_list(F.struct(F.col(turn_col).alias("turn"), F.col(role_col).alias("role"), F.col(text_col).alias("text")))
@@ -60,7 +62,29 @@ def read_conversations(formatted: Column) -> Column:
 
 def read_spans(formatted: Column, spans: Column) -> Column:
     """The texts at the given places of a formatted conversation, as an array."""
-    return F.transform(spans, lambda s: _unescape(F.substr(formatted, s["start"] + 1, s["end"] - s["start"])))
+
+    def read(blocks: Column) -> Column:
+        def text(span: Column) -> Column:
+            def within(block: Column) -> Column:
+                begin = F.greatest(span["start"] - block * _BLOCK, F.lit(0))
+                return F.substr(F.get(blocks, block), begin + 1, span["end"] - block * _BLOCK - begin)
+
+            touched = F.sequence(_block_of(span["start"]), _block_of(span["end"]))
+            return _unescape(F.array_join(F.transform(touched, within), ""))
+
+        return F.transform(spans, text)
+
+    # A place in a long text is only found by counting from its beginning, so the text is cut up first.
+    return _once(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0)), read)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed a single time even if it stands inside a loop over an array."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _block_of(place: Column) -> Column:
+    return F.floor(place / _BLOCK).cast("int")
 
 
 def _escape(c: Column) -> Column:
@@ -74,31 +98,81 @@ def _unescape(c: Column) -> Column:
 def _merge(turns: Column) -> Column:
     """Escaped turns, those that follow one of the same role joined to it."""
 
-    def add(done: Column, turn: Column) -> Column:
-        role, text = _escape(turn["role"]), _escape(turn["text"])
-        last = F.get(done, F.size(done) - 1)
-        longer = F.struct(role.alias("role"), F.concat(last["parts"], F.array(text)).alias("parts"))
-        new = F.struct(role.alias("role"), F.array(text).alias("parts"))
-        return F.when(
-            last["role"] == role, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))
-        ).otherwise(F.concat(done, F.array(new))).cast(_MERGED)
+    def merge(rows: Column) -> Column:
+        def opens(i: Column) -> Column:
+            return (i == 0) | (F.get(rows, i)["role"] != F.get(rows, i - 1)["role"])
+
+        def join(openings: Column) -> Column:
+            def turn(first: Column, k: Column) -> Column:
+                last = F.coalesce(F.get(openings, k + 1), F.size(rows)) - 1
+                parts = F.transform(F.sequence(first, last), lambda i: F.get(rows, i)["text"])
+                return F.struct(F.get(rows, first)["role"].alias("role"), parts.alias("parts"))
 
-    return F.aggregate(turns, F.array().cast(_MERGED), add)
+            return F.transform(openings, turn)
+
+        return _once(F.filter(F.sequence(F.lit(0), F.size(rows) - 1), opens), join)
+
+    return _once(
+        F.transform(turns, lambda t: F.struct(_escape(t["role"]).alias("role"), _escape(t["text"]).alias("text"))), merge
+    )
 
 
 def _spans(turns: Column, learned_role: str) -> Column:
-    def over_turn(done: Column, turn: Column) -> Column:
-        begin = done["at"] + len(TURN) + F.length(turn["role"]) + len(TEXT)
+    """Where the parts of the turns of a role stand in the formatted conversation."""
+
+    def sizes(turn: Column) -> Column:
+        opening = F.length(turn["role"]) + len(TURN) + len(TEXT)
+        return F.transform(
+            turn["parts"],
+            lambda part, k: F.struct(
+                F.length(part).alias("own"),
+                F.when(k == 0, opening).otherwise(len(PART)).alias("before"),
+                F.when(k == F.size(turn["parts"]) - 1, len(END)).otherwise(0).alias("after"),
+                (turn["role"] == learned_role).alias("learned"),
+            ),
+        )
+
+    def place(parts: Column) -> Column:
+        def spans(totals: Column) -> Column:
+            def span(i: Column) -> Column:
+                end = F.get(totals, i) - F.get(parts, i)["after"]
+                return F.struct((end - F.get(parts, i)["own"]).alias("start"), end.alias("end"))
 
-        def over_part(state: Column, part: Column) -> Column:
-            end = state["at"] + F.length(part)
-            span = F.array(F.struct(state["at"].alias("start"), end.alias("end")))
-            spans = F.when(turn["role"] == learned_role, F.concat(state["spans"], span)).otherwise(state["spans"])
-            return F.struct((end + len(PART)).alias("at"), spans.alias("spans")).cast(_SPANS)
+            learned = F.filter(F.sequence(F.lit(0), F.size(parts) - 1), lambda i: F.get(parts, i)["learned"])
+            return F.transform(learned, span)
 
-        first = F.struct(begin.alias("at"), done["spans"].alias("spans")).cast(_SPANS)
-        after = F.aggregate(turn["parts"], first, over_part)
-        return F.struct((after["at"] - len(PART) + len(END)).alias("at"), after["spans"].alias("spans")).cast(_SPANS)
+        return _once(_running_totals(F.transform(parts, lambda p: p["before"] + p["own"] + p["after"])), spans)
+
+    return _once(F.flatten(F.transform(turns, sizes)), place)
+
+
+def _running_totals(numbers: Column) -> Column:
+    """The sum of a non-empty array up to each of its places.
+
+    Adding to an array copies it, so the sums are made in blocks, which then move up by what is before them.
+    """
 
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans")).cast(_SPANS)
-    return F.aggregate(turns, none, over_turn, lambda done: done["spans"])
+    def sums(values: Column) -> Column:
+        return F.aggregate(
+            values,
+            F.array().cast("array<int>"),
+            lambda done, x: F.concat(done, F.array(F.coalesce(F.get(done, F.size(done) - 1), F.lit(0)) + x)),
+        )
+
+    def in_blocks(values: Column) -> Column:
+        def block(k: Column) -> Column:
+            last = F.least((k + 1) * _BLOCK, F.size(values)) - 1
+            return sums(F.transform(F.sequence(k * _BLOCK, last), lambda i: F.get(values, i)))
+
+        return F.transform(F.sequence(F.lit(0), _block_of(F.size(values) - 1)), block)
+
+    def move_up(blocks: Column) -> Column:
+        ends = sums(F.transform(blocks, lambda b: F.get(b, F.size(b) - 1)))
+        return _once(
+            ends,
+            lambda before: F.flatten(
+                F.transform(blocks, lambda b, k: F.transform(b, lambda x: x + F.coalesce(F.get(before, k - 1), F.lit(0))))
+            ),
+        )
+
+    return _once(_once(numbers, in_blocks), move_up)

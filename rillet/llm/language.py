@@ -51,24 +51,29 @@ def train(
     reject_share: float = 0.001,
     seed: int = 5,
 ) -> LanguageModel:
-    """Fit a model on about ``per_language`` texts of each language, drawn by a hash of the text.
+    """Fit a model on about ``per_language`` different texts of each language, drawn by a hash of the text.
 
-    Rows with a null text or label are ignored. ``reject_share`` is the share of
+    All texts of a language that has fewer are taken, and copies of a text count once. Rows with a null text or label are ignored. ``reject_share`` is the share of
     the rightly labelled held-back texts that may fall under the rejection limit.
     With no labelled text at all the model knows no language and rejects everything.
     """
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("lang")).dropna()
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    different = F.approx_count_distinct(F.xxhash64("text"), 0.02)
+    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(different.alias("n")).collect()}
     if not counts:
         return LanguageModel((), np.zeros((BUCKETS, 0), np.float32), np.zeros(0), 1.0, 1.0)
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    sample = labelled.where(draw < share[F.col("lang")]).toPandas().sort_values(["lang", "text"])
+    sample = labelled.where(draw < share[F.col("lang")]).distinct().toPandas().sort_values(["lang", "text"])
     languages = tuple(sorted(counts))
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(sample))
-    texts, target = sample["text"].to_numpy()[order], np.searchsorted(languages, sample["lang"].to_numpy()[order])
-    held_back = len(texts) // 5
+    target = np.searchsorted(languages, sample["lang"].to_numpy()[order])
+    # One text of every language comes last, so that it is never held back.
+    last = np.unique(target, return_index=True)[1]
+    places = np.concatenate([np.delete(np.arange(len(order)), last), last])
+    texts, target = sample["text"].to_numpy()[order][places], target[places]
+    held_back = min(len(texts) // 5, len(texts) - len(last))
     pieces, labels = _pieces(texts[held_back:], target[held_back:], rng)
     table, bias = _descend(pieces, labels, len(languages), rng)
 

@@ -57,24 +57,39 @@ class BlockModel:
 
 
 def blocks(page: str) -> list[Block]:
-    """The non-empty leaf blocks of a page in order; white space is one space, references are decoded."""
+    """The non-empty leaf blocks of a page in order; white space is one space, references are decoded.
+
+    Names and features of the open elements are counted as elements open and close, so deep nesting
+    costs no more than the features that differ.
+    """
     found: list[Block] = []
     open_elements: list[tuple[str, tuple[str, ...]]] = []
+    # How many open elements have a name or feature, in the order in which the outermost of them opened.
+    names: dict[str, int] = {}
+    around: dict[str, int] = {}
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
     def close_block() -> None:
         nonlocal linked
-        if any(name in SKIPPED for name, _ in open_elements):
+        if not SKIPPED.isdisjoint(names):
             parts.clear()
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                around = tuple(dict.fromkeys(f for _, features in open_elements for f in features))
-                found.append(Block(around, text, min(1.0, linked / len(text))))
+                found.append(Block(tuple(around), text, min(1.0, linked / len(text))))
             parts.clear()
         linked = 0
 
+    def close_element() -> str:
+        name, features = open_elements.pop()
+        for counts, keys in ((names, (name,)), (around, features)):
+            for key in keys:
+                counts[key] -= 1
+                if not counts[key]:
+                    del counts[key]
+        return name
+
     for m in _MARKUP.finditer(page):
         if m.start() > at:
             parts.append(page[at : m.start()])
@@ -91,16 +106,18 @@ def blocks(page: str) -> list[Block]:
             continue
         close_block()
         if closes:
-            depth = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == name), None)
-            if depth is not None:
-                del open_elements[depth:]
+            while name in names and close_element() != name:
+                pass
             continue
         last = open_elements[-1][0] if open_elements else ""
         if last in OPEN_ENDED and name in OPEN_ENDED[last] or (last, name) == ("head", "body") or last == "p" and name in ENDS_PARAGRAPH:
-            open_elements.pop()
+            close_element()
         if name not in VOID and not m[4].endswith("/"):
-            words = [w for names in _NAMES.findall(m[4]) for w in _WORD.findall(" ".join(names).lower())]
+            words = [w for values in _NAMES.findall(m[4]) for w in _WORD.findall(" ".join(values).lower())]
             open_elements.append((name, (f"<{name}>", *(f".{w}" for w in words))))
+            names[name] = names.get(name, 0) + 1
+            for feature in open_elements[-1][1]:
+                around[feature] = around.get(feature, 0) + 1
     parts.append(page[at:])
     close_block()
     return found

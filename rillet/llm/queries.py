@@ -135,8 +135,8 @@ URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's URL with the rule or the word model's verdict on it."""
     table = read_table(spark, tables_dir, "pages")
-    title = F.regexp_extract("html", r"(?i)<title>([^<]*)", 1)
-    words = table.select(F.explode(F.split(F.lower(title), r"[^\p{L}]+")).alias("word")).where("word != ''")
+    shown = F.regexp_replace("html", "<[^<>]*>", " ")
+    words = table.select(F.explode(F.split(F.lower(shown), r"[^\p{L}]+")).alias("word")).where("word != ''")
     return urls.judge_urls(table, URL_RULES, words.groupBy("word").count())
 
 
