@@ -21,6 +21,9 @@ from rillet.session import shared_root
 # A table this small is sent to every executor instead of being shuffled.
 BROADCAST_ROWS = 500_000
 
+# Bits in one value of Spark's bitmap functions.
+_BITS_A_ROW = 1 << 15
+
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from there.
@@ -47,24 +50,54 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def meeting_rows(keyed: DataFrame, max_rows: int = 1024, max_broadcast: int = 0) -> DataFrame:
+def shared_keys(keyed: DataFrame) -> DataFrame:
+    """``key`` and the number ``n`` of its rows, for keys with more than one."""
+    return keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+
+
+def bits_of(values: DataFrame, n: int) -> np.ndarray:
+    """A filter for :func:`may_be_in` that knows the ``n`` values, evenly spread longs, of the only column.
+
+    It takes at most 32 MB, so it can be sent to every task; with more than some
+    fifty million values it lets more others pass.
+    """
+    size = 1 << min(max(32 * n, _BITS_A_ROW).bit_length(), 28)
+    value = F.col(values.columns[0])
+    places = F.array(*[v.bitwiseAND(F.lit(size - 1)) for v in (value, F.shiftrightunsigned(value, 32))])
+    rows = (
+        values.select(F.explode(places).alias("at"))
+        .select(F.shiftright("at", 15).alias("row"), F.col("at").bitwiseAND(F.lit(_BITS_A_ROW - 1)).alias("at"))
+        .repartition("row")
+        .groupBy("row")
+        .agg(F.bitmap_construct_agg("at").alias("bits"))
+    )
+    bits = np.zeros((size // _BITS_A_ROW, _BITS_A_ROW // 8), np.uint8)
+    for row in rows.toLocalIterator():
+        bits[row["row"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
+
+
+def may_be_in(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """False only for values that the filter doesn't know; of the others, a few are true as well."""
+    values, known = values.view(np.uint64), np.ones(values.shape, bool)
+    for at in (values, values >> np.uint64(32)):
+        at = at & np.uint64(8 * len(bits) - 1)
+        known &= (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    return known
+
+
+def meeting_rows(keyed: DataFrame, max_rows: int = 1024, shared: DataFrame | None = None) -> DataFrame:
     """Rows that share a key with another row, dealt into groups of at most ``2 * max_rows``.
 
     ``keyed`` has the columns ``key`` and ``id`` (both long, each pair once).
     The result has ``key, lo, hi, block, id``: a group is one (key, lo, hi), and
     it is there to compare the rows of block ``lo`` with those of block ``hi``,
     so that every pair of rows of a key meets in exactly one of its groups. Keys
-    with a single row vanish; if at most ``max_broadcast`` keys are left, their rows
-    are picked out before anything else of ``keyed`` is shuffled.
+    with a single row vanish. ``shared`` is the stored result of :func:`shared_keys`,
+    if that is known already.
     """
-    sizes = (
-        keyed.groupBy("key")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .select("key", F.ceil(F.col("n") / max_rows).cast("int").alias("blocks"))
-    )
-    if max_broadcast:
-        sizes = broadcast_if_small(cut_lineage(sizes), max_rows=max_broadcast)
+    sizes = shared_keys(keyed) if shared is None else broadcast_if_small(shared)
+    sizes = sizes.select("key", F.ceil(F.col("n") / max_rows).cast("int").alias("blocks"))
     dealt = keyed.join(sizes, "key").withColumn(
         "block", F.when(F.col("blocks") == 1, 0).otherwise(F.pmod(F.xxhash64("id"), F.col("blocks"))).cast("int")
     )

@@ -4,8 +4,8 @@ Lines are normalised to their words, and equal lines are counted once. A line ha
 SimHash of its words, and as keys the lowest hashes of its runs of three words: a few
 edits leave most of these runs whole, so two similar lines share a key, however
 many other lines there are. Lines that meet under a key stay candidates if
-their SimHashes differ in few bits. Only then the words of these lines are read,
-and lines are linked if the edit distance of their words is small enough. Of each
+their SimHashes differ in few bits and their lengths allow it. Only then the words of
+these lines are read, and lines are linked if the edit distance of their words is small enough. Of each
 connected group of lines, the first occurrence in the documents stays.
 """
 
@@ -21,12 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.groups import (
+    bits_of,
     broadcast_if_small,
     connected_groups,
     cut_lineage,
+    may_be_in,
     meeting_rows,
     over_groups,
     pairs_within_groups,
+    shared_keys,
 )
 from rillet.llm.tokens import mixed, sequence_hashes, shingles, word_hashes
 
@@ -34,11 +37,8 @@ from rillet.llm.tokens import mixed, sequence_hashes, shingles, word_hashes
 # similarity allows leave no common key in fewer than one of a thousand pairs.
 KEYS, KEY_WORDS = 6, 3
 
-# So many keys or lines, in at most 80 bytes each, are sent to every executor instead of shuffling what they meet.
-MAX_BROADCAST = 1_000_000
-
-# A line in a group of lines to compare; ``known`` is equal for lines that are linked already.
-_GROUPED = {"key": "long", "lo": "int", "hi": "int", "block": "int", "id": "long", "known": "long"}
+# Bytes of a word's hash that are kept to compare lines; two different words agree in them once in 10**12 times.
+_WORD_BYTES = 5
 
 # Word counts of a line, by the last bits of the words' hashes.
 _BINS = 128
@@ -93,13 +93,13 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int,
     keys = [f"key_{k}" for k in range(KEYS)]
     found = cut_lineage(
         docs.mapInArrow(
-            _lines(min_words), "doc long, line int, id long, again boolean, simhash long, " + ", ".join(f"{k} long" for k in keys)
+            _lines(min_words), "doc long, line int, id long, again boolean, words int, simhash long, " + ", ".join(f"{k} long" for k in keys)
         )
     )
     once = found.where("not again")
     distinct = cut_lineage(
         once.groupBy("id").agg(
-            F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc"), F.min_by("line", "doc").alias("line"), *[F.max(c).alias(c) for c in ("simhash", *keys)]
+            F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc"), F.min_by("line", "doc").alias("line"), *[F.max(c).alias(c) for c in ("words", "simhash", *keys)]
         )
     )
     similar = connected_groups(_similar_lines(docs, distinct, keys, similarity))
@@ -114,36 +114,42 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int,
 
 
 def _similar_lines(docs: DataFrame, distinct: DataFrame, keys: list[str], similarity: float) -> DataFrame:
-    """Links between distinct lines that connect those whose words are similar."""
-    keyed = distinct.select(F.explode(F.array(*keys)).alias("key"), F.struct("id", "simhash").alias("id"))
-    meeting = meeting_rows(keyed.where("key is not null"), max_broadcast=MAX_BROADCAST)
+    """Links between distinct lines that connect those whose words are similar.
+
+    Most lines share no key, and most others are like no line they meet. Small filters
+    tell tasks which lines to go on with, so neither all keys nor the texts are shuffled.
+    """
+    shared = cut_lineage(shared_keys(distinct.select(F.explode(F.array(*keys)).alias("key")).where("key is not null")))
+    keyed = distinct.select("doc", "line", "id", "words", "simhash", *keys).mapInArrow(
+        _rows_of_keys(bits_of(shared.select("key"), shared.count()), keys), "key long, id long, words int, simhash long, place long"
+    )
+    meeting = meeting_rows(keyed.select("key", F.struct("id", "words", "simhash", "place").alias("id")), shared=shared)
     group = ["key", "lo", "hi"]
     near = over_groups(
-        meeting.select(*group, "block", "id.id", "id.simhash"),
+        meeting.select(*group, "block", "id.*"),
         group,
         _near_rows(similarity),
-        "key long, lo int, hi int, block int, id long",
+        "key long, lo int, hi int, block int, id long, place long",
     )
     # Lines that share several keys form the same group again and again.
     near = cut_lineage(near.distinct())
+    places = near.select("place").distinct()
+    words = cut_lineage(docs.mapInArrow(_words_at(bits_of(places, places.count())), "id long, words binary"))
 
     def compared(rows: DataFrame) -> DataFrame:
-        rows = cut_lineage(rows.join(distinct.select("id", "doc", "line"), "id"))
-        lines = rows.groupBy("doc").agg(F.collect_list(F.struct("line", *_GROUPED)).alias("lines"))
-        read = docs.join(broadcast_if_small(lines, rows, MAX_BROADCAST), "doc").select("text", "lines")
-        words = read.mapInArrow(_words_of_lines, ", ".join(f"{c} {t}" for c, t in _GROUPED.items()) + ", words binary")
-        return cut_lineage(over_groups(words, group, _linker(similarity), "id long, peer long"))
+        return cut_lineage(over_groups(words.join(broadcast_if_small(rows), "id"), group, _linker(similarity), "id long, peer long"))
 
     # Most lines find all they are similar to in the first of their groups.
     first = near.groupBy("id").agg(F.min("key").alias("first"))
-    near = cut_lineage(near.join(first, "id").withColumn("done", F.col("key") == F.col("first")).drop("first"))
+    near = near.drop("place").join(first, "id").withColumn("done", F.col("key") == F.col("first")).drop("first")
+    near = cut_lineage(near)
     links = compared(near.where("done").withColumn("known", F.col("id")))
     known = near.join(broadcast_if_small(cut_lineage(connected_groups(links))), "id", "left").select(
         *group, "block", "id", "done", F.coalesce("group_id", "id").alias("known")
     )
     open_ = known.groupBy(*group).agg(F.min("known").alias("low"), F.max("known").alias("high"), F.min("done").alias("done"))
     open_ = open_.where("low < high and not done")
-    return links.union(compared(known.join(open_.select(*group), group)))
+    return links.union(compared(cut_lineage(known.join(open_.select(*group), group))))
 
 
 def _split(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -176,9 +182,9 @@ def _lines(min_words: int):
                 again = np.ones(len(ids), bool)
                 again[np.unique(mixed(ids + text[long].astype(np.uint64)), return_index=True)[1]] = False
                 columns = [batch["doc"].to_numpy()[text[long]], line[long].astype(np.int32), ids.view(np.int64), again]
-                columns = [pa.array(c) for c in [*columns, simhashes(words, begins).view(np.int64)]]
+                columns = [pa.array(c) for c in [*columns, np.diff(begins).astype(np.int32), simhashes(words, begins).view(np.int64)]]
                 columns += [pa.array(key.view(np.int64), mask=none) for key, none in _lowest(*shingles(words, begins, KEY_WORDS))]
-                names = ["doc", "line", "id", "again", "simhash", *[f"key_{k}" for k in range(KEYS)]]
+                names = ["doc", "line", "id", "again", "words", "simhash", *[f"key_{k}" for k in range(KEYS)]]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return run
@@ -227,15 +233,38 @@ def most_bits(similarity: float) -> int:
     return round(64 * share + 2.2 * sqrt(64 * share * (1 - share)))
 
 
+def _places(doc: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """A hash of where a line stands."""
+    return mixed(mixed(doc.view(np.uint64)) + line.astype(np.uint64)).view(np.int64)
+
+
+def _rows_of_keys(shared: np.ndarray, keys: list[str]):
+    """A row for every key of a line that other lines may have too."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = pa.array(_places(batch["doc"].to_numpy(), batch["line"].to_numpy()))
+            for name in keys:
+                key = batch[name]
+                wanted = may_be_in(shared, key.fill_null(0).to_numpy()) & key.is_valid().to_numpy(zero_copy_only=False)
+                rows = pa.array(np.flatnonzero(wanted))
+                columns = [c.take(rows) for c in (key, batch["id"], batch["words"], batch["simhash"], place)]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "id", "words", "simhash", "place"])
+
+    return run
+
+
 def _near_rows(similarity: float):
     """The lines of each group that have a partner there, with the group named after them."""
     limit = most_bits(similarity)
 
     def near(table: pa.Table, cuts: np.ndarray) -> pa.Table | None:
-        simhash = table["simhash"].to_numpy().view(np.uint64)
+        simhash, n = table["simhash"].to_numpy().view(np.uint64), table["words"].to_numpy()
         has_partner = np.zeros(len(simhash), bool)
         for a, b in pairs_within_groups(table, cuts):
             close = np.bitwise_count(simhash[a] ^ simhash[b]) <= limit
+            a, b = a[close], b[close]
+            close = np.abs(n[a] - n[b]) <= allowed_edits(np.maximum(n[a], n[b]), similarity)
             has_partner[a[close]] = has_partner[b[close]] = True
         if not has_partner.any():
             return None
@@ -244,25 +273,31 @@ def _near_rows(similarity: float):
         own = np.where(has_partner, mixed(ids.view(np.uint64) + block), np.uint64(0))
         names = np.repeat(np.add.reduceat(own, cuts[:-1]), np.diff(cuts)) + hi
         rows = np.flatnonzero(has_partner)
-        columns = {"key": names.view(np.int64), "lo": np.zeros(len(ids), np.int32), "hi": hi.astype(np.int32), "block": block.astype(np.int32), "id": ids}
+        columns = {"key": names.view(np.int64), "lo": np.zeros(len(ids), np.int32), "hi": hi.astype(np.int32), "block": block.astype(np.int32), "id": ids, "place": table["place"].to_numpy()}
         return pa.table({name: column[rows] for name, column in columns.items()})
 
     return near
 
 
-def _words_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines that come with each text, with the hashes of their words."""
-    for whole in batches:
-        for at in range(0, whole.num_rows, 256):
-            batch = whole.slice(at, 256)
-            wanted = batch["lines"].flatten()
-            lines = []
-            for text, own in zip(batch["text"].to_pylist(), batch["lines"]):
-                split = text.split("\n")
-                lines += [_spaced(split[i]) for i in own.values.field("line").to_pylist()]
-            words, begins = word_hashes(lines)
-            data = pa.array([words[a:b].tobytes() for a, b in zip(begins, begins[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([*[wanted.field(c) for c in _GROUPED], data], names=[*_GROUPED, "words"])
+def _words_at(places: np.ndarray):
+    """The lines at these places, and perhaps a few others, with the hashes of their words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 256):
+                batch = whole.slice(at, 256)
+                texts = [text.split("\n") for text in batch["text"].to_pylist()]
+                counts = np.array([len(own) for own in texts])
+                line = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                wanted = np.flatnonzero(may_be_in(places, _places(np.repeat(batch["doc"].to_numpy(), counts), line)))
+                lines = [line for own in texts for line in own]
+                words, begins = word_hashes([_spaced(lines[i]) for i in wanted])
+                short = words.view(np.uint8).reshape(-1, 8)[:, :_WORD_BYTES].tobytes()
+                data = [short[a * _WORD_BYTES : b * _WORD_BYTES] for a, b in zip(begins, begins[1:])]
+                ids = sequence_hashes(words, begins).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(data, pa.binary())], names=["id", "words"])
+
+    return run
 
 
 def allowed_edits(words: np.ndarray, similarity: float) -> np.ndarray:
@@ -276,7 +311,10 @@ def _linker(similarity: float):
     def links(table: pa.Table, cuts: np.ndarray) -> pa.Table | None:
         ids = table["id"].to_numpy()
         lines = table["words"].to_pylist()
-        words, begins = np.frombuffer(b"".join(lines), np.uint64), np.cumsum([0] + [len(line) // 8 for line in lines])
+        begins = np.cumsum([0] + [len(line) // _WORD_BYTES for line in lines])
+        words = np.zeros((begins[-1], 8), np.uint8)
+        words[:, :_WORD_BYTES] = np.frombuffer(b"".join(lines), np.uint8).reshape(-1, _WORD_BYTES)
+        words = words.view(np.uint64).ravel()
         n = np.diff(begins)
 
         def compared(root: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.llm import decontamination, language, line_dedup, ngram_join, packing, personal_data
+from rillet.llm import decontamination, groups, language, line_dedup, ngram_join, packing, personal_data
 
 SEPARATORS = "[\x00-\x2f\x3a-\x60\x7b-\x7f]+"
 
@@ -121,6 +121,13 @@ def test_similar_lines_are_found_at_the_limit_whatever_the_table_size(spark):
         assert len(left) - 600 - others <= 60
 
 
+def test_filters_know_all_their_values_and_few_others(spark):
+    values = np.random.default_rng(1).integers(-(1 << 63), 1 << 63, 20_000)
+    bits = groups.bits_of(spark.createDataFrame([(int(v),) for v in values[:5000]], "value long"), 5000)
+    known = groups.may_be_in(bits, values)
+    assert known[:5000].all() and known[5000:].mean() < 0.02
+
+
 def test_lines_that_differ_in_too_many_words_stay(spark):
     # Eight words allow one edit; the second line has two.
     lines = [sentence(600 + i, 8) for i in range(300)]
