@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from math import acos, pi, sqrt
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,7 +73,12 @@ def drop_repeated_lines(
     dropped = lines.groupBy(F.col("doc").alias(id_col)).agg(F.collect_set("line").alias("lines"))
     rest = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     # Column names of the documents can't clash with those of the lines inside a struct.
-    joined = docs.select(id_col, F.struct(*rest).alias("doc")).join(dropped, id_col, "left")
+    docs = docs.select(id_col, F.struct(*rest).alias("doc"))
+    # Only documents that may lose lines are shuffled to meet them.
+    bits = bits_of(lines.select(F.xxhash64("doc")), lines.count())
+    loses = F.pandas_udf(lambda id: pd.Series(may_be_in(bits, id.to_numpy())), "boolean")(F.xxhash64(F.col(id_col).cast("long")))
+    whole = docs.where(~loses).withColumn("lines", F.lit(None).cast("array<int>"))
+    joined = docs.where(loses).join(dropped, id_col, "left").union(whole)
     text = F.col("doc")[text_col]
     each = F.split(text, "\n", -1)
     kept = F.array_join(F.filter(each, lambda _, i: ~F.array_contains("lines", i)), "\n")

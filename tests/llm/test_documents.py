@@ -121,6 +121,24 @@ def test_similar_lines_are_found_at_the_limit_whatever_the_table_size(spark):
         assert len(left) - 600 - others <= 60
 
 
+def shuffled_files(spark) -> dict[str, int]:
+    """Bytes of every file that the session has shuffled."""
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    found = [files.apply(i) for i in range(files.size())]
+    return {f.getName(): f.length() for f in found if f.getName().startswith("shuffle_")}
+
+
+def test_texts_without_repeated_lines_are_not_shuffled(spark):
+    pick = random.Random(3)
+    lines = [" ".join(f"{pick.getrandbits(48):x}" for _ in range(300)) for _ in range(400)]
+    docs = spark.createDataFrame([*enumerate(lines), (400, lines[0])], "doc_id long, text string")
+    before = shuffled_files(spark)
+    left = line_dedup.drop_repeated_lines(docs).where("text != ''").count()
+    written = sum(size for name, size in shuffled_files(spark).items() if name not in before)
+    assert left == 400
+    assert written < sum(map(len, lines)) / 4
+
+
 def test_filters_know_all_their_values_and_few_others(spark):
     values = np.random.default_rng(1).integers(-(1 << 63), 1 << 63, 20_000)
     bits = groups.bits_of(spark.createDataFrame([(int(v),) for v in values[:5000]], "value long"), 5000)
