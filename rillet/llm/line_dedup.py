@@ -4,9 +4,10 @@ Lines are normalised to their words, and equal lines are counted once. A line ha
 SimHash of its words, and as keys the lowest hashes of its runs of three words: a few
 edits leave most of these runs whole, so two similar lines share a key, however
 many other lines there are. Lines that meet under a key stay candidates if
-their SimHashes differ in few bits and their lengths allow it. Only then the words of
-these lines are read, and lines are linked if the edit distance of their words is small enough. Of each
-connected group of lines, the first occurrence in the documents stays.
+their SimHashes differ in few bits and their lengths allow it. Only then the words
+of these lines are read, and lines are linked if the edit distance of their words
+is small enough. Of each connected group of lines, the first occurrence in the
+documents stays.
 """
 
 from __future__ import annotations
