@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,8 +31,11 @@ from rillet.session import fresh_dir
 
 CAPACITY = 2048
 
-# Tokenised words that a task remembers; most words of a text are among them.
-REMEMBERED = 500_000
+# Tokenised words that a task remembers, and as many older ones; most words of a text are among them.
+REMEMBERED = 100_000
+
+# Places to note which words have come once.
+SEEN = 1 << 21
 
 # Punctuation that a tokenizer sets apart from a word before it.
 PUNCTUATION = ".,;:!?*#$%&|"
@@ -177,7 +180,8 @@ def _encoder(definition: str):
     """Text to token ids as bytes, equal to the library's own, with a memory that outlives a task.
 
     The tokenizer splits at white space and between letters and punctuation, so
-    each word is encoded once and remembered.
+    each word can be encoded by itself. Words that recur are remembered, up to a bound,
+    as every Python worker of an executor keeps a memory of its own.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -185,36 +189,54 @@ def _encoder(definition: str):
     tokenizer = Tokenizer.from_str(definition)
     model, normalizer, splitter = tokenizer.model, tokenizer.normalizer, tokenizer.pre_tokenizer
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    remembered: dict[str, bytes] = {"": b""}
-    words: dict[str, bytes] = {"": b""}
     # How the tokenizer's vocabulary spells the Latin letters outside ASCII.
     spelling = {i: splitter.pre_tokenize_str(chr(i))[0][0] for i in range(0x80, LATIN_END) if chr(i).isalpha()}
 
-    def of_word(word: str) -> bytes:
-        if (ids := words.get(word)) is None:
-            ids = words[word] = pack_ids(model.tokenize(word.translate(spelling)))
-        return ids
+    packed = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
 
     def pack_ids(tokens) -> bytes:
-        return b"".join([t.id.to_bytes(4, "little") for t in tokens])
+        return b"".join([packed[t.id] for t in tokens])
 
     def of_stretch(stretch: str) -> bytes:
+        if stretch.isascii() and stretch.isalpha() and stretch.islower():
+            return pack_ids(model.tokenize(stretch))
         word = stretch.rstrip(PUNCTUATION)
         if not word or word.isalpha() and ord(max(word)) < LATIN_END:
-            return of_word(word.lower()) + of_word(stretch[len(word) :])
+            small = word.lower()
+            if not word or small == stretch:
+                return pack_ids(model.tokenize(stretch.translate(spelling)))
+            return remembered[small] + remembered[stretch[len(word) :]]
         if any(s in stretch for s in special):
             return np.array(tokenizer.encode(stretch, add_special_tokens=False).ids, "<u4").tobytes()
         pieces = splitter.pre_tokenize_str(normalizer.normalize_str(stretch))
         return b"".join([pack_ids(model.tokenize(piece)) for piece, _ in pieces])
 
+    remembered = _Remembered(of_stretch)
+
     def encode(text: str) -> bytes:
-        if len(remembered) > REMEMBERED or len(words) > REMEMBERED:
-            remembered.clear()
-            words.clear()
-        stretches = text.replace("\n", " ").split(" ")
-        for s in stretches:
-            if s not in remembered:
-                remembered[s] = of_stretch(s)
-        return b"".join([remembered[s] for s in stretches])
+        remembered.forget_unused()
+        return b"".join(map(remembered.__getitem__, text.replace("\n", " ").split(" ")))
 
     return encode
+
+
+class _Remembered(dict):
+    """Results of a function for texts that come again; most words of a language are rare, and would only take memory."""
+
+    def __init__(self, made: Callable[[str], bytes]):
+        self.made, self.older, self.seen = made, {}, bytearray(SEEN)
+
+    def __missing__(self, key: str) -> bytes:
+        if (found := self.older.get(key)) is None:
+            found = self.made(key)
+            if not self.seen[at := hash(key) % SEEN]:
+                self.seen[at] = 1
+                return found
+        self[key] = found
+        return found
+
+    def forget_unused(self) -> None:
+        """Make room when full; texts that are still in use come back from the older ones."""
+        if len(self) > REMEMBERED:
+            self.older, self.seen = dict(self), bytearray(SEEN)
+            self.clear()

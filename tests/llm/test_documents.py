@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -219,6 +220,33 @@ def test_words_are_encoded_as_the_library_does(text):
     assert packing._encoder(definition)(text) == b"".join(i.to_bytes(4, "little") for i in ids)
 
 
+def test_tokenizer_does_not_hold_on_to_words_that_came_once():
+    with open(packing.tokenizer_file(), encoding="utf-8") as f:
+        encode = packing._encoder(f.read())
+    letters = str.maketrans("0123456789", "abcdefghij")
+    encode("the word before")
+    tracemalloc.start()
+    try:
+        for at in range(0, 100_000, 1000):
+            # Words made up for the test, each of them different.
+            encode(" ".join(f"rare{i:06}".translate(letters) for i in range(at, at + 1000)))
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held < 4_000_000
+
+
+def test_tokenizer_gives_the_same_ids_after_it_forgot_words(monkeypatch):
+    tokenizers = pytest.importorskip("tokenizers")
+    monkeypatch.setattr(packing, "REMEMBERED", 3)
+    with open(packing.tokenizer_file(), encoding="utf-8") as f:
+        definition = f.read()
+    encode, tokenizer = packing._encoder(definition), tokenizers.Tokenizer.from_str(definition)
+    for text in ["One two, three. Über STRASSE", "two four five; six\nseven", "one Two three! über", "", "a  b ... x1"] * 4:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encode(text) == b"".join(i.to_bytes(4, "little") for i in ids)
+
+
 def test_languages_are_told_apart(spark):
     # Two made-up languages with their own syllables.
     def text(lang: str, i: int, n: int) -> str:
