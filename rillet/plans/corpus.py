corpus_file_keywords: shuffle each text and each word count once

Symptom: Finding the keywords of 38 MB of text wrote 551 MB of shuffle data and read 728 MB.
Evidence: The plan joined all lines twice with the list of repeated ones, split the texts into words twice, and spread the lines of a file over all tasks, so counts per file stayed large.
Fix: Remove copies in one shuffle that keeps neighbouring lines together, take the number of files per word from the counts already shuffled, and join them by hash without a sort.
Effect: at 1 GB of input CPU 1182 -> 613 s, shuffle 6.96 -> 3.43 GB, spill 0.45 -> 0.00 GB, read 0.78 -> 0.39 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 889 -> 705 MB; at 6 GB of input CPU 6167 -> 2865 s, shuffle 49.95 -> 24.63 GB, spill 7.80 -> 0.00 GB, read 4.73 -> 2.36 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 956 -> 906 MB; with hot keys, at 1 GB of input CPU 1085 -> 614 s, shuffle 6.96 -> 3.43 GB, spill 0.45 -> 0.00 GB, read 0.78 -> 0.39 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 889 -> 705 MB.

@@ -418,16 +418,22 @@ def pipe_command(spark: SparkSession, tables_dir: str, command=FIELD_COUNT_COMMA
 # ---------------------------------------------------------------- keywords and spellings
 
 
-def without_copies(lines: DataFrame) -> DataFrame:
+def without_copies(lines: DataFrame, lines_per_run: int = 1024) -> DataFrame:
     """``path, value`` of every line once, where rows that agree on ``path`` and ``line_no`` are copies.
 
-    Only the places of lines are counted; no text is moved but that of lines with copies.
+    Every text is shuffled once, by runs of neighbouring lines. The lines of a run stay
+    together, so that what is counted per file next is small before it is shuffled, and a
+    very large file is still spread. Rows without a path or a number are copies of no other.
     """
-    place = ["path", "line_no"]
-    repeated = lines.groupBy(*place).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*place)
-    single = lines.join(repeated, place, "left_anti")
-    copied = lines.join(repeated, place, "left_semi").groupBy(*place).agg(F.min("value").alias("value"))
-    return single.select("path", "value").union(copied.select("path", "value"))
+    unplaced = F.col("path").isNull() | F.col("line_no").isNull()
+    dealt = lines.select(
+        "path",
+        F.floor(F.col("line_no") / lines_per_run).alias("run"),
+        "line_no",
+        F.when(unplaced, F.monotonically_increasing_id()).alias("own_id"),
+        "value",
+    ).repartition("path", "run")
+    return dealt.groupBy("path", "run", "line_no", "own_id").agg(F.min("value").alias("value")).select("path", "value")
 
 
 def corpus_file_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -435,14 +441,18 @@ def corpus_file_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 
     A word's count in the file is weighted by the logarithm of the share of files
     that have it. Ties go to the word that comes first in code-point order.
+
+    The number of files with a word is taken from the shuffled counts, and looked up in
+    a hash table of one partition's distinct words, so the counts needn't be sorted.
     """
     lines = read_table(spark, tables_dir, "corpus_lines")
     n_files = lines.select("path").distinct().count()
     words = without_copies(lines).select("path", F.explode(non_empty(split_on_whitespace(F.lower("value")))).alias("word"))
     counts = words.groupBy("path", "word").agg(F.count(F.lit(1)).alias("n"))
-    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    # Both sides of the join need n, so they read the same shuffle instead of counting twice.
+    spread = counts.groupBy("word").agg(F.count_if(F.col("n") > 0).alias("files"))
     score = F.round(F.col("n") * F.log(F.lit(n_files) / F.col("files")), 6)
-    scored = counts.join(spread, "word").select("path", "word", "n", score.alias("score"))
+    scored = counts.join(spread.hint("shuffle_hash"), "word").select("path", "word", "n", score.alias("score"))
     return top_rows_by_key(scored, "path", [F.desc("score"), F.asc("word")], k).select("path", "rank", "word", "n", "score")
 
 

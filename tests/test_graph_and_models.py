@@ -82,6 +82,34 @@ def test_copies_of_lines_count_once(spark):
     assert sorted(map(tuple, corpus.without_copies(lines).collect())) == [("a", "x y"), ("a", "x y"), ("b", "z")]
 
 
+def test_lines_without_a_place_are_no_copies(spark):
+    rows = [("a", None, "x"), ("a", None, "x"), (None, 1, "y"), (None, 1, "y"), ("a", 1, None), ("a", 1, "z"), ("b", 1, None)]
+    lines = spark.createDataFrame(rows, "path string, line_no long, value string")
+    kept = Counter(map(tuple, corpus.without_copies(lines).collect()))
+    assert kept == {("a", "x"): 2, (None, "y"): 2, ("a", "z"): 1, ("b", None): 1}
+    assert corpus.without_copies(lines.limit(0)).count() == 0
+
+
+def test_copies_meet_in_every_run_of_a_file(spark):
+    lines = spark.range(50).selectExpr("'a' AS path", "id AS line_no", "string(id) AS value")
+    kept = corpus.without_copies(lines.union(lines), lines_per_run=8)
+    assert sorted(int(r.value) for r in kept.collect()) == list(range(50))
+
+
+def test_keywords_shuffle_texts_and_counts_once(spark, sf001, capsys):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = corpus.corpus_file_keywords(spark, sf001)
+        found.collect()
+        capsys.readouterr()
+        found.explain()
+        plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan, plan
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_mail_scores_follow_the_formula(spark, request, which):
     tables_dir = request.getfixturevalue(which)
