mail_word_counts: count the words of a mail within its row

Symptom: Counting the words of 15 MB of mail wrote and read 56 MB of shuffle data.
Evidence: Every pair of path and word was shuffled to be counted, although a mail is one row and no other row adds to its words.
Fix: Sort the words of a row and count the runs of equal ones; only paths are shuffled, to see whether a mail has several rows, and counts are then added up by path as before.
Effect: at 1 GB of input CPU 247 -> 177 s, shuffle 0.67 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 436 -> 42 MB; at 6 GB of input CPU 1169 -> 802 s, shuffle 3.81 -> 0.02 GB, spill 2.89 -> 0.00 GB, read 0.93 -> 0.97 GB, longest task 52 -> 40 s, peak JVM execution memory of a task 1074 -> 42 MB; with hot keys, at 1 GB of input CPU 220 -> 200 s, shuffle 0.67 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 436 -> 42 MB.

@@ -61,11 +61,33 @@ FROM (SELECT path, {_SQL_LINE_TOKENS} AS t FROM mail_files)
 """
 
 
+def count_in_files(tokens: DataFrame) -> DataFrame:
+    """``path, word, count`` of every distinct token in the array of each row (``path, tokens``).
+
+    Equal tokens are neighbours once they are sorted, so a word's count is the distance
+    from where it starts to where the next one does. Nothing is shuffled.
+    """
+    words = tokens.select("path", F.sort_array("tokens").alias("words"))
+    first = F.transform("words", lambda word, i: F.when((i == 0) | (word != F.get("words", i - 1)), i))
+    starts = words.select("path", "words", F.array_compact(first).alias("starts"))
+
+    def counted(start: Column, k: Column) -> Column:
+        end = F.coalesce(F.get("starts", k + 1), F.size("words"))
+        return F.struct(F.get("words", start).alias("word"), (end - start).cast("bigint").alias("count"))
+
+    return starts.select("path", F.inline(F.transform("starts", counted)))
+
+
 def mail_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per e-mail file, the count of each distinct whitespace token."""
+    """Per e-mail file, the count of each distinct whitespace token.
+
+    Counts are added up by path only if a file has several rows, which takes a shuffle.
+    """
     mail = read_table(spark, tables_dir, "mail_files")
-    words = mail.select("path", F.explode(line_tokens("content")).alias("word"))
-    return words.groupBy("path", "word").agg(F.count(F.lit(1)).alias("count"))
+    counts = count_in_files(mail.select("path", line_tokens("content").alias("tokens")))
+    if mail.groupBy("path").count().where("count > 1").isEmpty():
+        return counts
+    return counts.groupBy("path", "word").agg(F.sum("count").alias("count"))
 
 
 MAIL_WORD_COUNTS_SQL = f"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from conftest import assert_same_bag, duck_for, duck_rows, spark_rows
+from pyspark.sql import Row
 
 from rillet.plans import files, wordlists
 
@@ -50,6 +51,28 @@ def test_mail_lines_and_tokens(spark):
     assert got == [want for _, want in cases]
 
 
+def test_mail_words_are_counted_within_each_file(spark, sf001, capsys):
+    capsys.readouterr()
+    files.mail_word_counts(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Exchange" not in plan, plan
+
+
+def test_mail_word_counts_of_odd_files(spark, tmp_path):
+    # Made-up message bodies; "a" has two rows, and so has the file without a path.
+    rows = [("a", "x y\nx"), ("a", "x"), ("b", None), ("c", ""), ("d", "\n"), (None, "x"), (None, "x z"), ("e", "B b b")]
+    single = [r for i, r in enumerate(rows) if r[0] not in [path for path, _ in rows[:i]]]
+    expected = {("d", "", 1), ("e", "B", 1), ("e", "b", 2)}
+    for name, mail, more in (
+        ("repeated", rows, {("a", "x", 3), ("a", "y", 1), (None, "x", 2), (None, "z", 1)}),
+        ("single", single, {("a", "x", 2), ("a", "y", 1), (None, "x", 1)}),
+    ):
+        spark.createDataFrame(mail, "path string, content string").write.parquet(f"{tmp_path}/{name}/mail_files.parquet")
+        found = files.mail_word_counts(spark, f"{tmp_path}/{name}")
+        assert found.dtypes == [("path", "string"), ("word", "string"), ("count", "bigint")]
+        assert sorted(map(str, found.collect())) == sorted(str(Row(path=p, word=w, count=n)) for p, w, n in expected | more)
+
+
 def test_amount_parsing(spark):
     from rillet.plans.files import parse_amount_files
 
