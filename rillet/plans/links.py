@@ -401,6 +401,24 @@ def store_fetched_pages(adjacency: DataFrame, path: str, n_buckets: int) -> Data
     return write_bucketed(pages.distinct(), path, ["host", "url"], n_buckets)
 
 
+def distinct_web_links(adjacency: DataFrame) -> DataFrame:
+    """``src, url`` of every link to a web page, once however often ``src`` was fetched.
+
+    The rows of a page are shuffled whole, which moves its own URL once and not with every
+    link. The links of pages with more than a thousandth of all rows are shuffled one by
+    one, so that none of them fills a task; there are at most a thousand such pages.
+    """
+
+    def web_links(rows: DataFrame) -> DataFrame:
+        return rows.select("src", F.explode("dsts").alias("url")).where(F.col("url").rlike("^(?i)https?://")).distinct()
+
+    n_parts = int(adjacency.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = adjacency.stat.freqItems(["src"], 0.001).first()[0]
+    is_frequent = F.coalesce(F.col("src").isin(frequent), F.lit(False))
+    rare = adjacency.where(~is_frequent).repartition(n_parts, "src")
+    return web_links(rare).union(web_links(adjacency.where(is_frequent)))
+
+
 def next_pages(adjacency: DataFrame, fetched: DataFrame, per_host: int = 10) -> DataFrame:
     """For every host, the web pages that most fetched pages link to and that aren't fetched themselves.
 
@@ -408,8 +426,7 @@ def next_pages(adjacency: DataFrame, fetched: DataFrame, per_host: int = 10) ->
     has the layout of the join, so only the targets are shuffled. Returns ``host, rank,
     url, n_sources``; ties go to the URL that comes first in code-point order.
     """
-    targets = adjacency.select("src", F.explode("dsts").alias("url")).where(F.col("url").rlike("^(?i)https?://")).distinct()
-    linked = targets.withColumn("host", url_host("url")).where("host is not null")
+    linked = distinct_web_links(adjacency).withColumn("host", url_host("url")).where("host is not null")
     counted = linked.groupBy("host", "url").agg(F.count(F.lit(1)).alias("n_sources"))
     waiting = counted.join(fetched, ["host", "url"], "left_anti")
     best = top_rows_by_key(waiting, "host", [F.desc("n_sources"), F.asc("url")], per_host)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from conftest import assert_same_bag, duck_for, duck_rows, spark_rows
+from pyspark.sql import Row
 
 from rillet.plans import links
 from rillet.session import fresh_dir
@@ -32,6 +35,25 @@ def test_queue_rules(spark):
     assert links.next_pages(adjacency.limit(0), fetched).count() == 0
 
 
+def test_links_of_often_fetched_pages_count_once(spark):
+    often = [("http://a/home", [f"http://b/{i % 7}", "http://b/0", None]) for i in range(300)]
+    rare = [(f"http://a/{i}", ["http://b/0", "http://b/0", "mailto:x"]) for i in range(3000)]
+    rows = [*often, *rare, *rare[:5], (None, ["http://b/1"]), (None, ["http://b/1", "http://b/2"]), ("http://a/none", None)]
+    adjacency = spark.createDataFrame(rows, "src string, dsts array<string>").repartition(5)
+    found = links.distinct_web_links(adjacency)
+    expected = {(src, url) for src, urls in rows for url in urls or [] if url and url.startswith("http")}
+    assert sorted(map(str, found.collect())) == sorted(str(Row(src=src, url=url)) for src, url in expected)
+    assert links.distinct_web_links(adjacency.limit(0)).count() == 0
+
+
+def test_rows_of_a_page_are_shuffled_whole(spark, sf001, capsys):
+    adjacency = spark.read.parquet(f"{sf001}/link_rows.parquet").select("src", "dsts")
+    capsys.readouterr()
+    links.distinct_web_links(adjacency).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"Exchange hashpartitioning\(src#\d+, \d+\)", plan), plan
+
+
 def test_stored_pages_are_joined_as_they_lie(spark, sf001, capsys):
     adjacency = spark.read.parquet(f"{sf001}/link_rows.parquet").select("src", "dsts")
     path = fresh_dir(spark, "test_layout")
